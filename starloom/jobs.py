@@ -16,7 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import kpis
+from starloom.plans import kpis, views
 from starloom.plans.refresh import refresh_warehouse
 from starloom.schemas import PROCESSES
 from starloom.session import ensure_checkpoint_dir
@@ -123,3 +123,15 @@ def kpi_quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame
     """Quarterly figures with share of year and seasonality index."""
     wh = prepared_warehouse(spark, source_dir)
     return kpis.quarterly_seasonality(wh.read(FACT), wh.read("dim_date"))
+
+
+# ---------------------------------------------------------------- loads
+def _dims(wh: Warehouse) -> dict[str, DataFrame]:
+    return {t: wh.read(t) for t in ["dim_date", "dim_territory", "dim_promotion", "dim_product",
+                                    "dim_customer", "dim_salesperson"]}
+
+
+def sales_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line fact after a full refresh, with natural ids in place of links."""
+    wh = prepared_warehouse(spark, source_dir)
+    return views.fact_with_natural_ids(wh.read(FACT), _dims(wh))
