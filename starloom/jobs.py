@@ -16,9 +16,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import kpis, views
-from starloom.plans.refresh import refresh_warehouse
-from starloom.schemas import PROCESSES
+from functools import reduce
+
+from starloom.operators.constraints import violations
+from starloom.plans import audits, kpis, views
+from starloom.plans.refresh import refresh_warehouse, table_rules
+from starloom.schemas import PROCESSES, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources.warehouse import FACT, Warehouse
 
@@ -135,3 +138,117 @@ def sales_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line fact after a full refresh, with natural ids in place of links."""
     wh = prepared_warehouse(spark, source_dir)
     return views.fact_with_natural_ids(wh.read(FACT), _dims(wh))
+
+
+def _current(table: DataFrame, columns: list[str]) -> DataFrame:
+    return table.filter(F.col("is_current")).select(*columns)
+
+
+def calendar_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily calendar covering the order period."""
+    return prepared_warehouse(spark, source_dir).read("dim_date")
+
+
+def territory_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 1 territory dimension."""
+    return prepared_warehouse(spark, source_dir).read("dim_territory")
+
+
+def promotion_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The promotion dimension."""
+    return prepared_warehouse(spark, source_dir).read("dim_promotion")
+
+
+def product_dimension_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rows of the Type 2 product dimension."""
+    wh = prepared_warehouse(spark, source_dir)
+    return _current(wh.read("dim_product"), DIMENSION_OUTPUT["dim_product"])
+
+
+def customer_dimension_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rows of the Type 2 customer dimension."""
+    wh = prepared_warehouse(spark, source_dir)
+    return _current(wh.read("dim_customer"), DIMENSION_OUTPUT["dim_customer"])
+
+
+def salesperson_dimension_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rows of the Type 2 salesperson dimension."""
+    wh = prepared_warehouse(spark, source_dir)
+    return _current(wh.read("dim_salesperson"), DIMENSION_OUTPUT["dim_salesperson"])
+
+
+# Published columns of the Type 2 dimensions (the applied source change time is internal).
+DIMENSION_OUTPUT = {t: [c for c, _ in WAREHOUSE_COLUMNS[t] if c != "source_modified_at"]
+                    for t in ["dim_product", "dim_customer", "dim_salesperson"]}
+
+LOAD_STATE_OUTPUT = ["process", "last_run_at", "watermark", "rows_inserted", "rows_updated", "status"]
+
+
+def full_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load state after one complete refresh from an empty warehouse."""
+    return prepared_warehouse(spark, source_dir).read("load_state").select(*LOAD_STATE_OUTPUT)
+
+
+# ---------------------------------------------------------------- source audits
+def source_schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared type, row count and null count of every landed column."""
+    return audits.schema_profile(spark, source_dir)
+
+
+def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-row copies and captured versions per landed table."""
+    return audits.duplicate_deliveries(spark, source_dir)
+
+
+def source_state_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines as they stood at the packaged state time."""
+    return audits.order_detail_as_of(spark, source_dir, STATE_AS_OF)
+
+
+def changed_order_lines_since(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines changed after the packaged mark, as seen at the report time."""
+    return audits.changed_order_lines(spark, source_dir, CHANGE_MARK, REPORT_TIME)
+
+
+def load_state_advance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each process's mark advanced from the packaged starting mark at the report time."""
+    return audits.advance_marks(spark, source_dir, ADVANCE_FROM_MARK, REPORT_TIME)
+
+
+def order_line_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-line revenue, cost, profit, margin and allocations at the report time."""
+    return audits.line_measures_at(spark, source_dir, REPORT_TIME)
+
+
+def freight_tax_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, how far line allocations miss the header's freight and tax."""
+    return audits.allocation_gaps(spark, source_dir, REPORT_TIME)
+
+
+def subtotal_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose stored subtotal differs from their lines' net revenue."""
+    return audits.subtotal_drift(spark, source_dir, REPORT_TIME)
+
+
+def late_change_month_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order months an incremental load from the packaged mark must rewrite."""
+    return audits.late_change_months(spark, source_dir, LATE_CHANGE_MARK, REPORT_TIME)
+
+
+def orphan_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines the fact load drops, written as a quarantine table and read back."""
+    wh = prepared_warehouse(spark, source_dir)
+    path = f"{wh.root}/quarantine/order_lines-{REPORT_TIME:%Y%m%d%H%M%S}"
+    orphans = audits.orphan_lines(spark, source_dir, REPORT_TIME)
+    orphans.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def constraint_violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violations of the eight warehouse tables (a correct build has none)."""
+    wh = prepared_warehouse(spark, source_dir)
+    dims = _dims(wh)
+    rules = table_rules()
+    tables = dict(dims, fact_sales=wh.read(FACT), load_state=wh.read("load_state"))
+    parts = [violations(tables[t], rules[t], parents=dims) for t in rules]
+    return reduce(DataFrame.unionByName, parts)

@@ -9,40 +9,13 @@ compare with the Spark jobs.  Exact rounding uses scaled HUGEINT values and
 
 from __future__ import annotations
 
-_R = "TIMESTAMP '2026-01-01 00:00:00'"
-
-
-def _state(table: str, key: str) -> str:
-    return (f"SELECT * FROM {table} WHERE modifieddate <= {_R} "
-            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY modifieddate DESC) = 1")
-
-
-def _hdiv(a: str, b: str) -> str:
-    """Half-away-from-zero integer division of HUGEINT expressions; null when b is 0."""
-    return (f"(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) // nullif(2 * abs({b}), 0)))")
-
-
-def _dec4(q: str) -> str:
-    return f"(CAST({q} AS DECIMAL(34,0)) * 0.0001::DECIMAL(4,4))"
-
-
-def _dec2(q: str) -> str:
-    return f"(CAST({q} AS DECIMAL(36,0)) * 0.01::DECIMAL(2,2))"
-
-
-def _pct(num: str, den: str) -> str:
-    """num ÷ den × 100 rounded to 2 places; num and den are DECIMAL(…,4) values."""
-    n = f"(CAST(({num}) * 10000 AS HUGEINT) * 10000)"
-    d = f"CAST(({den}) * 10000 AS HUGEINT)"
-    return f"CAST({_dec2(_hdiv(n, d))} AS DECIMAL(38,2))"
-
-
-def _avg2(total: str, count: str) -> str:
-    """total ÷ count rounded to 2 places; total is DECIMAL(…,4), count an integer."""
-    n = f"CAST(({total}) * 10000 AS HUGEINT)"
-    d = f"(CAST({count} AS HUGEINT) * 100)"
-    return f"CAST({_dec2(_hdiv(n, d))} AS DECIMAL(38,2))"
-
+from starloom.plans.sqltext import R as _R
+from starloom.plans.sqltext import avg2 as _avg2
+from starloom.plans.sqltext import dec2 as _dec2
+from starloom.plans.sqltext import dec4 as _dec4
+from starloom.plans.sqltext import hdiv as _hdiv
+from starloom.plans.sqltext import pct as _pct
+from starloom.plans.sqltext import state as _state
 
 _MONTHS = ("['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', "
            "'Agosto', 'Setembro', 'Outubro', 'Novembro', 'Dezembro']")
