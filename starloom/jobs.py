@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from functools import reduce
 
 from starloom.operators.constraints import violations
-from starloom.plans import audits, kpis, views
+from starloom.plans import audits, integrity, kpis, views
 from starloom.plans.refresh import refresh_warehouse, table_rules
-from starloom.schemas import PROCESSES, WAREHOUSE_COLUMNS
+from starloom.schemas import PROCESSES, SCD2_DIMENSIONS, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources.warehouse import FACT, Warehouse
 
@@ -252,3 +252,92 @@ def constraint_violation_report(spark: SparkSession, source_dir: str) -> DataFra
     tables = dict(dims, fact_sales=wh.read(FACT), load_state=wh.read("load_state"))
     parts = [violations(tables[t], rules[t], parents=dims) for t in rules]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- multi-run loads
+def _first_run_time(wh: Warehouse) -> datetime | None:
+    if not wh.exists("load_state"):
+        return None
+    return min(r["last_run_at"] for r in wh.read("load_state").collect())
+
+
+def run_refreshes(spark: SparkSession, source_dir: str, root: str, run_times: list[datetime],
+                  stop_before_last_fact: bool = False) -> Warehouse:
+    """Bring the warehouse at ``root`` through refreshes at ``run_times`` in order.
+
+    Runs already recorded in the load state are not repeated; a run that
+    stopped before moving the marks is simply run again, which is safe.
+    With ``stop_before_last_fact`` the last run first stops after writing the
+    dimensions and is then started again, as after an interruption.
+    """
+    for i, run_ts in enumerate(run_times):
+        wh = Warehouse(spark, root)
+        done = _first_run_time(wh)
+        if done is not None and done >= run_ts:
+            continue
+        if stop_before_last_fact and i == len(run_times) - 1:
+            refresh_warehouse(spark, source_dir, root, run_ts, stop_after_dimensions=True)
+        refresh_warehouse(spark, source_dir, root, run_ts)
+    return Warehouse(spark, root)
+
+
+def incremental_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A warehouse loaded at the first run time and then incrementally at the report time."""
+    root = _warehouse_root(spark, source_dir, f"incremental@{FIRST_RUN_TIME}|{REPORT_TIME}")
+    return run_refreshes(spark, source_dir, root, [FIRST_RUN_TIME, REPORT_TIME])
+
+
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after two refreshes, the second loading only changes, with audit times."""
+    wh = incremental_warehouse(spark, source_dir)
+    return views.fact_with_natural_ids(wh.read(FACT), _dims(wh), audit=True)
+
+
+def refresh_replay_no_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load state after a refresh rerun the next day over unchanged sources."""
+    root = _warehouse_root(spark, source_dir, f"replay@{REPORT_TIME}|{NEXT_DAY_TIME}")
+    wh = run_refreshes(spark, source_dir, root, [REPORT_TIME, NEXT_DAY_TIME])
+    return wh.read("load_state").select(*LOAD_STATE_OUTPUT)
+
+
+def refresh_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version counts per Type 2 key after a second refresh that stopped and was restarted."""
+    root = _warehouse_root(spark, source_dir, f"restart@{FIRST_RUN_TIME}|{REPORT_TIME}")
+    wh = run_refreshes(spark, source_dir, root, [FIRST_RUN_TIME, REPORT_TIME],
+                       stop_before_last_fact=True)
+    parts = [integrity.version_counts(t, wh.read(t)) for t in SCD2_DIMENSIONS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension rows and their keys after the two refreshes."""
+    wh = incremental_warehouse(spark, source_dir)
+    return wh.read("dim_product").select("product_id", "is_current", "valid_from", "valid_to",
+                                         "product_key")
+
+
+def _snapshot_before(wh: Warehouse, table: str, run_ts: datetime) -> DataFrame | None:
+    """The table as committed by the refresh at ``run_ts`` (before any later refresh wrote it)."""
+    history = wh.commits()
+    state_seq = None
+    for t, path, seq in history:
+        if t == "load_state":
+            rows = wh.read_committed("load_state", path).collect()
+            if rows and all(r["last_run_at"] == run_ts for r in rows):
+                state_seq = seq
+    if state_seq is None:
+        return None
+    paths = [path for t, path, seq in history if t == table and seq < state_seq]
+    return wh.read_committed(table, paths[-1]) if paths else None
+
+
+def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed Type 2 history after the two refreshes; raises when there is any."""
+    wh = incremental_warehouse(spark, source_dir)
+    parts = [integrity.scd2_problems(t, wh.read(t), _snapshot_before(wh, t, FIRST_RUN_TIME))
+             for t in SCD2_DIMENSIONS]
+    problems = reduce(DataFrame.unionByName, parts)
+    found = problems.limit(20).collect()
+    if found:
+        raise integrity.IntegrityError(f"Type 2 history problems, e.g. {found}")
+    return problems

@@ -53,6 +53,20 @@ class Warehouse:
                 self._pointers = {}
         return self._pointers
 
+    def commits(self) -> list[tuple[str, str, int]]:
+        """Every commit as (table, path, sequence), oldest first (one row per table write)."""
+        try:
+            log = self.spark.read.schema("table string, path string, seq long").parquet(self._log_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return []
+        return sorted(((r["table"], r["path"], r["seq"]) for r in log.collect()), key=lambda x: x[2])
+
+    def read_committed(self, table: str, path: str) -> DataFrame:
+        """An earlier committed version of a dimension or state table."""
+        return self.spark.read.schema(warehouse_schema(table)).parquet(path)
+
     def commit(self, table: str, path: str) -> None:
         row = [(table, path, time.time_ns())]
         (self.spark.createDataFrame(row, "table string, path string, seq long")
