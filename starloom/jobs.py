@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from functools import reduce
 
 from starloom.operators.constraints import violations
-from starloom.plans import audits, integrity, kpis, views
+from starloom.plans import analytics, approx, audits, integrity, kpis, views
 from starloom.plans.refresh import refresh_warehouse, table_rules
 from starloom.schemas import PROCESSES, SCD2_DIMENSIONS, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
@@ -341,3 +341,79 @@ def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     if found:
         raise integrity.IntegrityError(f"Type 2 history problems, e.g. {found}")
     return problems
+
+
+# ---------------------------------------------------------------- dashboards and analytics
+def approx_monthly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact monthly revenue with estimated distinct orders."""
+    wh = prepared_warehouse(spark, source_dir)
+    return approx.monthly_distinct_orders(wh.read(FACT), wh.read("dim_date"))
+
+
+def approx_quarterly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quarterly revenue with estimated distinct orders."""
+    wh = prepared_warehouse(spark, source_dir)
+    return approx.quarterly_distinct_orders(wh.read(FACT), wh.read("dim_date"))
+
+
+def approx_territory_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact revenue per territory and year with estimated distinct orders."""
+    wh = prepared_warehouse(spark, source_dir)
+    return approx.territory_distinct_orders(wh.read(FACT), wh.read("dim_territory"),
+                                            wh.read("dim_date"))
+
+
+def approx_discount_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact discount given per promotion with estimated distinct orders."""
+    wh = prepared_warehouse(spark, source_dir)
+    return approx.discount_distinct_orders(wh.read(FACT), wh.read("dim_promotion"))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling product-name groups found in one bounded-memory pass."""
+    wh = prepared_warehouse(spark, source_dir)
+    return approx.top_product_groups(wh.read(FACT), wh.read("dim_product"))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue forecast for the twelve months after the last month with sales."""
+    wh = prepared_warehouse(spark, source_dir)
+    return analytics.revenue_forecast(wh.read(FACT), wh.read("dim_date"))
+
+
+def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segments learned from recency, frequency and value."""
+    wh = prepared_warehouse(spark, source_dir)
+    return analytics.value_clusters(wh.read(FACT), wh.read("dim_customer"), wh.read("dim_date"),
+                                    RFM_AS_OF)
+
+
+def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all ten KPI reports in one job, publish each as a table and list them.
+
+    Each report is written under the warehouse's ``reports`` folder; the
+    result names every report with its row count and location.
+    """
+    wh = prepared_warehouse(spark, source_dir)
+    fact, dims = wh.read(FACT), _dims(wh)
+    reports = {
+        "kpi_monthly_revenue": kpis.monthly_revenue(fact, dims["dim_date"]),
+        "kpi_average_order_value": kpis.average_order_value(fact, dims["dim_date"]),
+        "kpi_category_margin": kpis.category_margin(fact, dims["dim_product"]),
+        "kpi_top_products": kpis.top_products(fact, dims["dim_product"]),
+        "kpi_quota_attainment": kpis.quota_attainment(fact, dims["dim_salesperson"], dims["dim_date"]),
+        "kpi_territory_revenue": kpis.territory_revenue(fact, dims["dim_territory"], dims["dim_date"]),
+        "kpi_discount_impact": kpis.discount_impact(fact, dims["dim_promotion"]),
+        "kpi_yearly_growth": kpis.yearly_growth(fact, dims["dim_date"]),
+        "kpi_customer_rfm": kpis.customer_rfm(fact, dims["dim_customer"], dims["dim_date"], RFM_AS_OF),
+        "kpi_quarterly_seasonality": kpis.quarterly_seasonality(fact, dims["dim_date"]),
+    }
+    run_dir = f"{wh.root}/reports/run={REPORT_TIME:%Y%m%d%H%M%S}"
+    listed = []
+    for name, report in reports.items():
+        path = f"{run_dir}/{name}"
+        report.coalesce(1).write.mode("overwrite").parquet(path)
+        listed.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("report"), F.col("rows").cast("bigint"),
+                              F.lit(path).alias("location")))
+    return reduce(DataFrame.unionByName, listed)
