@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from functools import reduce
 
 from starloom.operators.constraints import violations
-from starloom.plans import analytics, approx, audits, integrity, kpis, views
+from starloom.plans import analytics, approx, audits, history, integrity, kpis, views
 from starloom.plans.refresh import refresh_warehouse, table_rules
 from starloom.schemas import PROCESSES, SCD2_DIMENSIONS, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
+from starloom.sources.landed import read_sources
 from starloom.sources.warehouse import FACT, Warehouse
 
 # Packaged parameters of the jobs.
@@ -417,3 +418,30 @@ def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
                       .select(F.lit(name).alias("report"), F.col("rows").cast("bigint"),
                               F.lit(path).alias("location")))
     return reduce(DataFrame.unionByName, listed)
+
+
+# ---------------------------------------------------------------- daily replays
+REPLAY_FIRST_DAY = date(2021, 1, 1)
+REPLAY_LAST_DAY = date(2026, 1, 1)
+
+
+def product_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version after one dimension load per day over the change log."""
+    src = read_sources(spark, source_dir, ["product", "product_subcategory"])
+    return history.product_history(src["product"], src["product_subcategory"],
+                                   REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+
+
+def customer_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer version after one dimension load per day over the change log."""
+    src = read_sources(spark, source_dir, ["customer_account", "person", "retail_store",
+                                           "sales_territory"])
+    return history.customer_history(src["customer_account"], src["person"], src["retail_store"],
+                                    src["sales_territory"], REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+
+
+def salesperson_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every representative version after one dimension load per day over the change log."""
+    src = read_sources(spark, source_dir, ["sales_person", "person", "sales_territory"])
+    return history.salesperson_history(src["sales_person"], src["person"], src["sales_territory"],
+                                       REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
