@@ -24,6 +24,8 @@ from starloom.plans.refresh import refresh_warehouse, table_rules
 from starloom.schemas import PROCESSES, SCD2_DIMENSIONS, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources.landed import read_sources
+from starloom.streaming import customers, marks, order_lines
+from starloom.streaming.sources import landed_stream, run_until_caught_up
 from starloom.sources.warehouse import FACT, Warehouse
 
 # Packaged parameters of the jobs.
@@ -445,3 +447,57 @@ def salesperson_history_replay(spark: SparkSession, source_dir: str) -> DataFram
     src = read_sources(spark, source_dir, ["sales_person", "person", "sales_territory"])
     return history.salesperson_history(src["sales_person"], src["person"], src["sales_territory"],
                                        REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+
+
+# ---------------------------------------------------------------- streams
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return _warehouse_root(spark, source_dir, f"stream:{name}")
+
+
+def streaming_order_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact kept current from order-line and header streams, upserted by line id."""
+    wh = prepared_warehouse(spark, source_dir)
+    root = _stream_root(spark, source_dir, "order_lines")
+    events = order_lines.order_events(landed_stream(spark, source_dir, "order_detail"),
+                                      landed_stream(spark, source_dir, "order_header"))
+    run_until_caught_up(order_lines.start_fact_ingest(events, _dims(wh), f"{root}/fact_log",
+                                                      f"{root}/checkpoint"))
+    return order_lines.fact_view(spark, f"{root}/fact_log")
+
+
+def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net revenue and line count kept current from the order streams."""
+    wh = prepared_warehouse(spark, source_dir)
+    root = _stream_root(spark, source_dir, "monthly_revenue")
+    products = wh.read("dim_product").filter(F.col("is_current")).select("product_id")
+    customers = wh.read("dim_customer").filter(F.col("is_current")).select("customer_id")
+    events = order_lines.qualified_order_events(landed_stream(spark, source_dir, "order_detail"),
+                                                landed_stream(spark, source_dir, "order_header"),
+                                                products, customers)
+    run_until_caught_up(order_lines.start_monthly_revenue(events, f"{root}/deltas",
+                                                          f"{root}/checkpoint"))
+    return order_lines.monthly_revenue_view(spark, f"{root}/deltas")
+
+
+def streaming_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customer rows kept up to date from account, person and store streams."""
+    root = _stream_root(spark, source_dir, "customers")
+    static = read_sources(spark, source_dir, ["contact_point", "entity_address", "sales_territory"],
+                          visible_at=REPORT_TIME)
+    events = customers.customer_change_events(landed_stream(spark, source_dir, "customer_account"),
+                                              landed_stream(spark, source_dir, "person"),
+                                              landed_stream(spark, source_dir, "retail_store"))
+    run_until_caught_up(customers.start_customer_changes(spark, events, static, root,
+                                                         f"{root}/checkpoint"))
+    return customers.current_customers(spark, root)
+
+
+def streaming_load_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each load process's high-water mark tracked over the change-log streams."""
+    root = _stream_root(spark, source_dir, "marks")
+    names = ["sales_territory", "special_offer", "product", "customer_account", "person",
+             "retail_store", "sales_person", "order_header", "order_detail"]
+    streams = {n: landed_stream(spark, source_dir, n) for n in names}
+    run_until_caught_up(marks.start_load_marks(spark, marks.mark_events(streams), root,
+                                               f"{root}/checkpoint"))
+    return marks.current_marks(spark, root)

@@ -63,7 +63,7 @@ def upsert(target: DataFrame, incoming: DataFrame, natural_key: str, key_col: st
 
 
 def scd2_merge(target: DataFrame, changes: DataFrame, natural_key: str, key_col: str,
-               run_date: date, change_col: str = "source_modified_at") -> MergeResult:
+               run_date: date | None, change_col: str = "source_modified_at") -> MergeResult:
     """Type 2 merge: close the current version of each changed key and add a new one.
 
     ``changes`` has one row per natural key with the new attribute values,
@@ -72,6 +72,8 @@ def scd2_merge(target: DataFrame, changes: DataFrame, natural_key: str, key_col:
     skipped, so rerunning a load that stopped after writing this table adds no
     second version.  Closed versions get ``valid_to`` = run date and lose the
     current flag; history is unlimited and each key keeps one current row.
+    Without a ``run_date`` (continuous loads) a closed version ends where its
+    successor's ``valid_from`` starts.
     """
     columns = target.columns
     applied = (target.filter(F.col("is_current"))
@@ -82,11 +84,13 @@ def scd2_merge(target: DataFrame, changes: DataFrame, natural_key: str, key_col:
     new_versions = (effective.withColumn("valid_to", F.lit(None).cast("date"))
                     .withColumn("is_current", F.lit(True)))
     inserted = assign_keys(new_versions, key_col, max_key(target, key_col)).select(*columns)
-    closing = inserted.select(F.col(natural_key).alias("_nk"), F.lit(True).alias("_close"))
+    closing = inserted.select(F.col(natural_key).alias("_nk"), F.lit(True).alias("_close"),
+                              F.col("valid_from").alias("_close_on"))
+    close_date = date_lit(run_date) if run_date is not None else F.col("_close_on")
     joined = target.join(closing, target[natural_key] == closing["_nk"], "left")
     close_now = F.coalesce(F.col("_close"), F.lit(False)) & F.col("is_current")
     kept = joined.select(*[
-        F.when(close_now, date_lit(run_date)).otherwise(F.col("valid_to")).alias("valid_to")
+        F.when(close_now, close_date).otherwise(F.col("valid_to")).alias("valid_to")
         if c == "valid_to" else
         F.when(close_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
         if c == "is_current" else F.col(c)

@@ -88,6 +88,19 @@ class Warehouse:
             reader = reader.option("basePath", path)
         return reader.parquet(path)
 
+    def read_table(self, name: str, schema) -> DataFrame:
+        """Committed contents of a table outside the star schema (empty before its first write)."""
+        path = self.pointers().get(name)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def replace_table(self, name: str, df: DataFrame) -> None:
+        """Write a new version of a table outside the star schema and publish it."""
+        path = self._new_path(name)
+        df.write.parquet(path)
+        self.commit(name, path)
+
     # -- writing ----------------------------------------------------------
     def _new_path(self, table: str) -> str:
         return f"{self.root}/{table}/snapshot={time.time_ns()}-{uuid.uuid4().hex[:8]}"
