@@ -63,7 +63,8 @@ def upsert(target: DataFrame, incoming: DataFrame, natural_key: str, key_col: st
 
 
 def scd2_merge(target: DataFrame, changes: DataFrame, natural_key: str, key_col: str,
-               run_date: date | None, change_col: str = "source_modified_at") -> MergeResult:
+               run_date: date | None, change_col: str = "source_modified_at",
+               skip_applied: bool = True) -> MergeResult:
     """Type 2 merge: close the current version of each changed key and add a new one.
 
     ``changes`` has one row per natural key with the new attribute values,
@@ -73,14 +74,17 @@ def scd2_merge(target: DataFrame, changes: DataFrame, natural_key: str, key_col:
     second version.  Closed versions get ``valid_to`` = run date and lose the
     current flag; history is unlimited and each key keeps one current row.
     Without a ``run_date`` (continuous loads) a closed version ends where its
-    successor's ``valid_from`` starts.
+    successor's ``valid_from`` starts.  With ``skip_applied`` off every change
+    makes a version (the caller has already decided what changed).
     """
     columns = target.columns
     applied = (target.filter(F.col("is_current"))
                .select(F.col(natural_key).alias("_nk"), F.col(change_col).alias("_applied")))
-    effective = (changes.join(applied, changes[natural_key] == applied["_nk"], "left")
-                 .filter(F.col("_applied").isNull() | (F.col(change_col) > F.col("_applied")))
-                 .drop("_nk", "_applied"))
+    effective = changes
+    if skip_applied:
+        effective = (changes.join(applied, changes[natural_key] == applied["_nk"], "left")
+                     .filter(F.col("_applied").isNull() | (F.col(change_col) > F.col("_applied")))
+                     .drop("_nk", "_applied"))
     new_versions = (effective.withColumn("valid_to", F.lit(None).cast("date"))
                     .withColumn("is_current", F.lit(True)))
     inserted = assign_keys(new_versions, key_col, max_key(target, key_col)).select(*columns)

@@ -68,8 +68,13 @@ class Warehouse:
         return self.spark.read.schema(warehouse_schema(table)).parquet(path)
 
     def commit(self, table: str, path: str) -> None:
-        row = [(table, path, time.time_ns())]
-        (self.spark.createDataFrame(row, "table string, path string, seq long")
+        self.commit_many({table: path})
+
+    def commit_many(self, paths: dict[str, str]) -> None:
+        """Publish several written tables at once: one log file, so all or none become visible."""
+        seq = time.time_ns()
+        rows = [(table, path, seq) for table, path in paths.items()]
+        (self.spark.createDataFrame(rows, "table string, path string, seq long")
          .coalesce(1).write.mode("append").parquet(self._log_path))
         self._pointers = None
 
@@ -97,9 +102,13 @@ class Warehouse:
 
     def replace_table(self, name: str, df: DataFrame) -> None:
         """Write a new version of a table outside the star schema and publish it."""
+        self.commit(name, self.write_unpublished(name, df))
+
+    def write_unpublished(self, name: str, df: DataFrame) -> str:
+        """Write a new version of a table without publishing it; returns its folder."""
         path = self._new_path(name)
         df.write.parquet(path)
-        self.commit(name, path)
+        return path
 
     # -- writing ----------------------------------------------------------
     def _new_path(self, table: str) -> str:

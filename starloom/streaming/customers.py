@@ -38,17 +38,28 @@ def customer_change_events(account: DataFrame, person: DataFrame, store: DataFra
 
 def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
                          static: dict[str, DataFrame]) -> None:
-    """Fold one micro-batch into the state tables and the customer dimension."""
+    """Fold one micro-batch into the state tables and the customer dimension.
+
+    A key changed when the batch brought a version newer than the one held;
+    each customer whose account, person or store changed gets a new version.
+    The new state tables and dimension are published in one commit.
+    """
     wh = Warehouse(spark, store_root)
     batch = batch.persist()
-    states, changed = {}, {}
+    written, states, changed = {}, {}, {}
     for kind, (table, key) in _TABLES.items():
+        schema = struct_type(SOURCE_COLUMNS[table])
         cols = [c for c, _ in SOURCE_COLUMNS[table]]
-        rows = batch.filter(F.col("kind") == kind).select(*cols)
-        held = wh.read_table(f"{table}_state", struct_type(SOURCE_COLUMNS[table]))
-        wh.replace_table(f"{table}_state", latest_state(held.unionByName(rows), key))
-        states[table] = wh.read_table(f"{table}_state", struct_type(SOURCE_COLUMNS[table]))
-        changed[kind] = rows.select(F.col(key).alias("_id")).distinct()
+        held = wh.read_table(f"{table}_state", schema)
+        merged = latest_state(held.unionByName(batch.filter(F.col("kind") == kind).select(*cols)), key)
+        path = wh.write_unpublished(f"{table}_state", merged)
+        written[f"{table}_state"] = path
+        states[table] = spark.read.schema(schema).parquet(path)
+        before = held.select(F.col(key).alias("_id"), F.col("modifieddate").alias("_held"))
+        now = states[table].select(F.col(key).alias("_id"), "modifieddate")
+        changed[kind] = (now.join(before, "_id", "left")
+                         .filter(F.col("_held").isNull() | (F.col("modifieddate") != F.col("_held")))
+                         .select("_id"))
     acct = states["customer_account"]
     affected = (changed["A"].withColumnRenamed("_id", "customerid")
                 .unionByName(acct.join(changed["P"], acct["personid"] == F.col("_id"), "left_semi")
@@ -61,9 +72,11 @@ def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
                          static["sales_territory"], static["entity_address"])
     changes = rows.withColumn("valid_from", F.to_date("source_modified_at"))
     dim = wh.read_table("dim_customer", warehouse_schema("dim_customer"))
-    merged = scd2_merge(dim, changes, "customer_id", "customer_key", run_date=None)
+    merged = scd2_merge(dim, changes, "customer_id", "customer_key", run_date=None,
+                        skip_applied=False)
     if merged.inserted.count():
-        wh.replace_table("dim_customer", merged.table)
+        written["dim_customer"] = wh.write_unpublished("dim_customer", merged.table)
+    wh.commit_many(written)
     batch.unpersist()
 
 
