@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import date_key, month_key
 from starloom.functions.exact import INT38, from_scaled, half_up_div, scaled_int
 from starloom.functions.literals import ts_lit
-from starloom.operators.keys import assign_keys, lookup_keys
+from starloom.operators.keys import lookup_keys
 from starloom.operators.state import change_time, latest_state
 from starloom.schemas import EPOCH, WAREHOUSE_COLUMNS
 
@@ -160,12 +160,13 @@ class FactMerge:
     updated: DataFrame
 
 
-def merge_fact(existing: DataFrame, incoming: DataFrame, run_ts: datetime, start_after: int,
+def merge_fact(existing: DataFrame, incoming: DataFrame, run_ts: datetime,
                update_cols: list[str] | None = None) -> FactMerge:
     """Upsert resolved fact rows by line id, touching only the affected order months.
 
     New lines are inserted whole with ``loaded_at`` = ``updated_at`` = run
-    time.  Lines already stored, in whatever month, have only
+    time.  A fact row's surrogate key is its source line id: unique, never
+    reused and never changed, so it needs no central numbering.  Lines already stored, in whatever month, have only
     ``update_cols`` rewritten, so a stored row never moves.  The result holds
     the complete new contents of every month that gained or changed a row.
     """
@@ -177,7 +178,7 @@ def merge_fact(existing: DataFrame, incoming: DataFrame, run_ts: datetime, start
     tagged = incoming.join(stored_ids, "line_id", "left")
     new_rows = tagged.filter(F.col("_stored_month").isNull()).drop("_stored_month")
     updates = tagged.filter(F.col("_stored_month").isNotNull())
-    inserted = assign_keys(new_rows, "sale_key", start_after).select(*columns)
+    inserted = new_rows.withColumn("sale_key", F.col("line_id")).select(*columns)
 
     # Months to rewrite: one row per month, bounded by the calendar.
     touched = (updates.select(F.col("_stored_month").alias("order_month"))

@@ -11,6 +11,10 @@ time and not added twice, and the fact upsert is idempotent.
 
 from __future__ import annotations
 
+import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +24,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.literals import ts_lit
 from starloom.operators.constraints import TableRules, enforce
-from starloom.operators.keys import max_key
 from starloom.plans import dimensions as D
 from starloom.plans import facts as FCT
 from starloom.schemas import (EPOCH, PROCESS_CUSTOMER, PROCESS_DATE, PROCESS_FACT,
@@ -29,6 +32,16 @@ from starloom.schemas import (EPOCH, PROCESS_CUSTOMER, PROCESS_DATE, PROCESS_FAC
 from starloom.sources.landed import read_sources
 from starloom.sources.warehouse import FACT, Warehouse
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str):
+    start = time.perf_counter()
+    yield
+    log.info("%s took %.2fs", name, time.perf_counter() - start)
+
+
 _DIM_LENGTHS = {
     "dim_date": {"month_name": 20, "day_name": 10},
     "dim_territory": {"territory_name": 100, "country": 10, "region": 100},
@@ -90,13 +103,12 @@ def table_rules() -> dict[str, TableRules]:
 
 
 def setup_warehouse(wh: Warehouse) -> None:
-    """Create absent tables and seed one state row per process; existing marks stay."""
+    """Seed one state row per process that lacks one; existing marks stay.
+
+    Tables that were never written read as empty tables of their declared
+    schema, so nothing else has to be created up front.
+    """
     spark = wh.spark
-    for table in ["dim_date", "dim_territory", "dim_promotion", "dim_product",
-                  "dim_customer", "dim_salesperson"]:
-        if not wh.exists(table):
-            path, _ = wh.stage_snapshot(table, spark.createDataFrame([], warehouse_schema(table)))
-            wh.commit(table, path)
     state = wh.read("load_state")
     known = {r["process"] for r in state.select("process").collect()}
     missing = [p for p in PROCESSES if p not in known]
@@ -131,6 +143,18 @@ def _extracted_mark(extracted: DataFrame) -> datetime | None:
     return extracted.agg(F.max("source_modified_at")).first()[0]
 
 
+def _run_dimension(wh: Warehouse, process: str, table: str, load_fn, rules: TableRules,
+                   moves_mark: bool = True) -> ProcessOutcome:
+    """Load, check and publish one dimension; returns its counts and new mark."""
+    with _step(table):
+        load = load_fn(wh.read(table))
+        extracted = load.extracted.persist(StorageLevel.MEMORY_AND_DISK)
+        ins, upd = _publish_dimension(wh, table, load, rules)
+        mark = _extracted_mark(extracted) if moves_mark else None
+        extracted.unpersist()
+    return ProcessOutcome(process, mark, ins, upd)
+
+
 def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root: str,
                       run_ts: datetime, stop_after_dimensions: bool = False) -> DataFrame:
     """Run one daily refresh at ``run_ts`` and return the load-state table after it.
@@ -140,7 +164,8 @@ def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root:
     before the fact and before any mark moves (used to rehearse restarts).
     """
     wh = Warehouse(spark, warehouse_root)
-    setup_warehouse(wh)
+    with _step("setup"):
+        setup_warehouse(wh)
     rules = table_rules()
     state = {r["process"]: r for r in wh.read("load_state").collect()}
     marks = {p: state[p]["watermark"] for p in PROCESSES}
@@ -148,11 +173,9 @@ def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root:
     src = read_sources(spark, source_location, visible_at=run_ts)
     outcomes: dict[str, ProcessOutcome] = {}
 
-    cal = D.load_calendar(wh.read("dim_date"), src["order_header"])
-    ins, upd = _publish_dimension(wh, "dim_date", cal, rules["dim_date"])
-    outcomes[PROCESS_DATE] = ProcessOutcome(PROCESS_DATE, None, ins, upd)
-
     dimension_loads = [
+        (PROCESS_DATE, "dim_date",
+         lambda t: D.load_calendar(t, src["order_header"])),
         (PROCESS_TERRITORY, "dim_territory",
          lambda t: D.load_territory(t, src["sales_territory"], marks[PROCESS_TERRITORY])),
         (PROCESS_PROMOTION, "dim_promotion",
@@ -165,16 +188,21 @@ def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root:
         (PROCESS_SALESPERSON, "dim_salesperson",
          lambda t: D.load_salesperson(t, src, marks[PROCESS_SALESPERSON], run_date)),
     ]
-    for process, table, load_fn in dimension_loads:
-        load = load_fn(wh.read(table))
-        ins, upd = _publish_dimension(wh, table, load, rules[table])
-        outcomes[process] = ProcessOutcome(process, _extracted_mark(load.extracted), ins, upd)
+    # The six dimensions are independent: their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(dimension_loads)) as pool:
+        futures = {process: pool.submit(_run_dimension, wh, process, table, load_fn, rules[table],
+                                        process != PROCESS_DATE)
+                   for process, table, load_fn in dimension_loads}
+        for process, future in futures.items():
+            outcomes[process] = future.result()
 
     if stop_after_dimensions:
         return wh.read("load_state")
 
-    outcomes[PROCESS_FACT] = load_fact(wh, src, marks[PROCESS_FACT], run_ts, rules)
-    return _advance_marks(wh, state, outcomes, run_ts)
+    with _step("fact_sales"):
+        outcomes[PROCESS_FACT] = load_fact(wh, src, marks[PROCESS_FACT], run_ts, rules)
+    with _step("load_state"):
+        return _advance_marks(wh, state, outcomes, run_ts)
 
 
 def load_fact(wh: Warehouse, src: dict[str, DataFrame], mark: datetime, run_ts: datetime,
@@ -182,24 +210,32 @@ def load_fact(wh: Warehouse, src: dict[str, DataFrame], mark: datetime, run_ts:
     """Load changed order lines into the fact and report counts and the new mark."""
     extracted = FCT.changed_lines(src["order_detail"], src["order_header"], mark)
     extracted = extracted.persist(StorageLevel.MEMORY_AND_DISK)
+    t0 = time.perf_counter()
     stats = extracted.agg(F.max("change_time").alias("mark"), F.count(F.lit(1)).alias("n")).first()
+    log.info("fact extract of %s lines took %.2fs", stats["n"], time.perf_counter() - t0)
     dims = {t: wh.read(t) for t in ["dim_date", "dim_product", "dim_customer", "dim_salesperson",
                                     "dim_territory", "dim_promotion"]}
     inserted = updated = 0
     if stats["n"]:
         measured = FCT.line_measures(FCT.with_product_cost(extracted, src["product"]))
         resolved = FCT.resolve_fact_rows(measured, dims)
-        existing = wh.read(FACT)
-        merged = FCT.merge_fact(existing, resolved, run_ts, max_key(existing, "sale_key"))
-        path, staged = wh.stage_fact_months(merged.months)
-        enforce(staged, rules["fact_sales"], parents=dims)
+        merged = FCT.merge_fact(wh.read(FACT), resolved, run_ts)
+        # The month range shuffle samples its input first; keep the merged rows
+        # so sampling does not recompute the joins.
+        months = merged.months.persist(StorageLevel.MEMORY_AND_DISK)
+        with _step("fact staging"):
+            path, staged = wh.stage_fact_months(months)
+        with _step("fact checks"):
+            enforce(staged, rules["fact_sales"], parents=dims)
         now = ts_lit(run_ts)
         counts = staged.agg(
             F.count_if(F.col("loaded_at") == now).alias("ins"),
             F.count_if((F.col("updated_at") == now) & (F.col("loaded_at") < now)).alias("upd"),
         ).first()
         inserted, updated = int(counts["ins"]), int(counts["upd"])
-        wh.publish_fact_months(path)
+        with _step("fact publish"):
+            wh.publish_fact_months(path)
+        months.unpersist()
     extracted.unpersist()
     dropped = int(stats["n"]) - inserted - updated
     message = f"{dropped} changed lines dropped for a missing product or customer" if dropped else None

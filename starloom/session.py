@@ -24,6 +24,7 @@ def local_session(app: str = "starloom", cores: int = 8, shuffle_partitions: int
     """A local session with the warehouse settings, the UI off and a checkpoint folder."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for key, value in RECOMMENDED_CONF.items():

@@ -18,6 +18,7 @@ take the newest entry per table.  One writer per warehouse is assumed.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -34,6 +35,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pointers: dict[str, str] | None = None
+        self._lock = threading.RLock()
 
     # -- commit log -------------------------------------------------------
     @property
@@ -42,6 +44,10 @@ class Warehouse:
 
     def pointers(self) -> dict[str, str]:
         """Newest committed location of every table (a handful of rows)."""
+        with self._lock:
+            return dict(self._load_pointers())
+
+    def _load_pointers(self) -> dict[str, str]:
         if self._pointers is None:
             try:
                 log = self.spark.read.schema("table string, path string, seq long").parquet(self._log_path)
@@ -72,11 +78,13 @@ class Warehouse:
 
     def commit_many(self, paths: dict[str, str]) -> None:
         """Publish several written tables at once: one log file, so all or none become visible."""
-        seq = time.time_ns()
-        rows = [(table, path, seq) for table, path in paths.items()]
-        (self.spark.createDataFrame(rows, "table string, path string, seq long")
-         .coalesce(1).write.mode("append").parquet(self._log_path))
-        self._pointers = None
+        with self._lock:
+            seq = time.time_ns()
+            rows = [(table, path, seq) for table, path in paths.items()]
+            (self.spark.createDataFrame(rows, "table string, path string, seq long")
+             .coalesce(1).write.mode("append").parquet(self._log_path))
+            if self._pointers is not None:
+                self._pointers.update(paths)
 
     def exists(self, table: str) -> bool:
         return table in self.pointers()
@@ -128,10 +136,15 @@ class Warehouse:
     def stage_fact_months(self, df: DataFrame) -> tuple[str, DataFrame]:
         """Write the new contents of the touched order months to a staging folder.
 
-        Rows are range-partitioned by month, day and line, so a large month is
-        split over many tasks and each task writes few, sorted files.
+        Before the fact's first publication nobody reads its folder, so the
+        first load writes there directly.  Rows are range-partitioned by
+        month, day and line, so a large month is split over many tasks and
+        each task writes few, sorted files.
         """
-        path = f"{self.root}/staging/{FACT}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        if self.exists(FACT):
+            path = f"{self.root}/staging/{FACT}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        else:
+            path = f"{self.root}/{FACT}"
         columns = [c for c, _ in WAREHOUSE_COLUMNS[FACT]]
         (df.select(*columns)
          .repartitionByRange("order_month", "date_key", "line_id")
@@ -144,6 +157,9 @@ class Warehouse:
     def publish_fact_months(self, staged_path: str) -> None:
         """Replace exactly the staged months in the fact table."""
         path = f"{self.root}/{FACT}"
+        if staged_path == path:
+            self.commit(FACT, path)
+            return
         staged = (self.spark.read.schema(warehouse_schema(FACT)).option("basePath", staged_path)
                   .parquet(staged_path))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
