@@ -70,3 +70,29 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         except Exception:
             # Static settings cannot change on a running session; keep the cluster's value.
             pass
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Pandas-based steps (streaming state, heavy-hitter summaries) run this
+    package's functions on executors.  When the package is not installed
+    there, it is zipped on the driver and distributed with ``addPyFile``,
+    once per Spark application.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="starloom-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "starloom"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="starloom")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
