@@ -501,3 +501,9 @@ def streaming_load_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     run_until_caught_up(marks.start_load_marks(spark, marks.mark_events(streams), root,
                                                f"{root}/checkpoint"))
     return marks.current_marks(spark, root)
+
+
+def fact_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after one full refresh per day over the whole change log."""
+    src = read_sources(spark, source_dir)
+    return history.fact_history(src, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)

@@ -23,8 +23,18 @@ from starloom.operators.state import first_per_key
 from starloom.schemas import CHANGE_COLUMN
 
 
-def seen_day(ts: Column, first_run: date) -> Column:
-    """Day of the first daily run (at midnight) that sees a row changed at ``ts``."""
+def seen_day(ts: Column, first_run: date, runs: list[date] | None = None) -> Column:
+    """Day of the first run (at midnight) that sees a row changed at ``ts``.
+
+    Runs are daily from ``first_run`` unless ``runs`` lists the run days
+    explicitly (a short schedule); rows after the last listed run give null.
+    """
+    if runs:
+        expr = None
+        for run in sorted(runs):
+            cond = ts <= date_lit(run).cast("timestamp_ntz")
+            expr = F.when(cond, date_lit(run)) if expr is None else expr.when(cond, date_lit(run))
+        return expr
     day = F.to_date(ts)
     at_midnight = ts == day.cast("timestamp_ntz")
     first = F.when(at_midnight, day).otherwise(F.date_add(day, 1))
@@ -32,14 +42,14 @@ def seen_day(ts: Column, first_run: date) -> Column:
 
 
 def daily_states(df: DataFrame, key: str, first_run: date, last_run: date,
-                 change_col: str = CHANGE_COLUMN) -> DataFrame:
+                 change_col: str = CHANGE_COLUMN, runs: list[date] | None = None) -> DataFrame:
     """One row per (key, run day on which its state changed) with that state.
 
     Adds ``day`` (first run day showing this state) and ``next_day`` (first
     run day showing the next state, null for the last).  Rows first seen
     after ``last_run`` are ignored; repeated rows count once.
     """
-    seen = df.withColumn("day", seen_day(F.col(change_col), first_run)).filter(
+    seen = df.withColumn("day", seen_day(F.col(change_col), first_run, runs)).filter(
         F.col("day") <= date_lit(last_run))
     states = first_per_key(seen, [key, "day"], [F.col(change_col).desc()])
     nxt = F.lead("day").over(Window.partitionBy(key).orderBy("day"))

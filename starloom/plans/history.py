@@ -45,9 +45,11 @@ def product_history(product: DataFrame, product_subcategory: DataFrame, first_ru
     )
 
 
-def _event_days(changes: DataFrame, key: str, first_run: date, last_run: date) -> DataFrame:
+def _event_days(changes: DataFrame, key: str, first_run: date, last_run: date,
+                runs: list[date] | None = None) -> DataFrame:
     """Distinct (key, run day) pairs on which a row of ``key`` was first seen."""
-    return (changes.select(F.col(key).alias("_ek"), seen_day(F.col("modifieddate"), first_run).alias("_d"))
+    return (changes.select(F.col(key).alias("_ek"),
+                           seen_day(F.col("modifieddate"), first_run, runs).alias("_d"))
             .filter(F.col("_d") <= F.lit(last_run)).distinct())
 
 
@@ -98,16 +100,16 @@ def customer_history(customer_account: DataFrame, person: DataFrame, retail_stor
 
 
 def salesperson_history(sales_person: DataFrame, person: DataFrame, sales_territory: DataFrame,
-                        first_run: date, last_run: date) -> DataFrame:
+                        first_run: date, last_run: date, runs: list[date] | None = None) -> DataFrame:
     """Every representative version: one per run day on which the representative or its person changed.
 
     A day counts only when the representative has a person state then; it
     adds a version only when that day's state has a job title (otherwise the
     change is skipped for good).
     """
-    reps = daily_states(sales_person, "businessentityid", first_run, last_run)
-    ppl = daily_states(person, "businessentityid", first_run, last_run)
-    terr = daily_states(sales_territory, "territoryid", first_run, last_run)
+    reps = daily_states(sales_person, "businessentityid", first_run, last_run, runs=runs)
+    ppl = daily_states(person, "businessentityid", first_run, last_run, runs=runs)
+    terr = daily_states(sales_territory, "territoryid", first_run, last_run, runs=runs)
     rep_ids = reps.select(F.col("businessentityid").alias("_rid")).distinct()
     person_days = (ppl.join(rep_ids, ppl["businessentityid"] == rep_ids["_rid"], "left_semi")
                    .select(F.col("businessentityid").alias("_r"), F.col("day").alias("_d")))
@@ -128,3 +130,103 @@ def salesperson_history(sales_person: DataFrame, person: DataFrame, sales_territ
     return close_versions(versions, "salesperson_id").select(
         "salesperson_id", "valid_from", "valid_to", "is_current", "full_name", "job_title",
         "territory", "annual_quota", "bonus")
+
+
+def _first_days(states: DataFrame, key: str, alias: str) -> DataFrame:
+    """First run day on which each key has a state."""
+    return states.groupBy(F.col(key).alias(alias)).agg(F.min("day").alias(f"{alias}_from"))
+
+
+def fact_history(src: dict[str, DataFrame], first_run: date, last_run: date,
+                 runs: list[date] | None = None) -> DataFrame:
+    """The sales fact after one full refresh per day from ``first_run`` to ``last_run``.
+
+    A run extracts a line when its line or header row was first seen that
+    day and both have a state.  The first such day on which the line's product
+    and customer are known inserts it: its links, discount rate, unit cost and
+    allocated freight and tax are taken from that day.  Every later change
+    day rewrites quantity, price, revenue, cost, profit and margin (with the
+    product cost of that day), so the final row carries the last change day's
+    measures.  ``loaded_at`` and ``updated_at`` are those run days.  ``runs``
+    replaces the daily schedule by an explicit list of run days.
+    """
+    from starloom.plans.facts import line_measures
+
+    lines = daily_states(src["order_detail"], "salesorderdetailid", first_run, last_run, runs=runs)
+    heads = daily_states(src["order_header"], "salesorderid", first_run, last_run, runs=runs)
+    products = daily_states(src["product"], "productid", first_run, last_run, runs=runs)
+
+    orders_of_lines = lines.select("salesorderdetailid", "salesorderid").distinct()
+    header_days = orders_of_lines.join(heads.select("salesorderid", "day"), "salesorderid").select(
+        "salesorderdetailid", "day")
+    days = (lines.select("salesorderdetailid", "day").unionByName(header_days).distinct()
+            .withColumnRenamed("salesorderdetailid", "_line").withColumnRenamed("day", "_d"))
+
+    ln = prefixed(lines, "l_").withColumnRenamed("l_day", "day").withColumnRenamed("l_next_day", "next_day")
+    c = state_on(days, days["_line"], days["_d"], ln, "l_salesorderdetailid", "inner").drop("day", "next_day")
+    hd = prefixed(heads, "h_").withColumnRenamed("h_day", "day").withColumnRenamed("h_next_day", "next_day")
+    c = state_on(c, c["l_salesorderid"], c["_d"], hd, "h_salesorderid", "inner").drop("day", "next_day")
+
+    known_products = F.broadcast(_first_days(products, "productid", "_p"))
+    known_customers = _first_days(
+        daily_states(src["customer_account"], "customerid", first_run, last_run, runs=runs),
+        "customerid", "_c")
+    c = (c.join(known_products, c["l_productid"] == known_products["_p"], "left")
+         .join(known_customers, c["h_customerid"] == known_customers["_c"], "left"))
+    loadable = F.col("_p_from").isNotNull() & (F.col("_p_from") <= F.col("_d")) & \
+        F.col("_c_from").isNotNull() & (F.col("_c_from") <= F.col("_d"))
+    per_line = Window.partitionBy("_line")
+    c = c.withColumn("_ins", F.min(F.when(loadable, F.col("_d"))).over(per_line))
+    c = c.filter(F.col("_ins").isNotNull() & (F.col("_d") >= F.col("_ins")))
+    c = c.withColumn("_last", F.max("_d").over(per_line))
+
+    pr = prefixed(products, "p_").withColumnRenamed("p_day", "day").withColumnRenamed("p_next_day", "next_day")
+
+    def measured(rows: DataFrame) -> DataFrame:
+        with_cost = state_on(rows, rows["l_productid"], rows["_d"], pr, "p_productid").drop("day", "next_day")
+        return line_measures(with_cost.select(
+            "*", F.col("l_orderqty").alias("orderqty"), F.col("l_unitprice").alias("unitprice"),
+            F.col("l_unitpricediscount").alias("unitpricediscount"),
+            F.col("p_standardcost").alias("standardcost"), F.col("h_freight").alias("freight"),
+            F.col("h_taxamt").alias("taxamt"), F.col("h_subtotal").alias("subtotal")))
+
+    inserted = measured(c.filter(F.col("_d") == F.col("_ins")))
+    latest = measured(c.filter(F.col("_d") == F.col("_last"))).select(
+        F.col("_line").alias("_u_line"), F.col("orderqty").alias("_u_qty"),
+        F.col("unitprice").alias("_u_price"), F.col("gross_revenue").alias("_u_gross"),
+        F.col("net_revenue").alias("_u_net"), F.col("total_cost").alias("_u_cost"),
+        F.col("gross_profit").alias("_u_profit"), F.col("margin").alias("_u_margin"),
+        F.col("_d").alias("_u_day"))
+
+    reps = salesperson_history(src["sales_person"], src["person"], src["sales_territory"],
+                               first_run, last_run, runs)
+    rep_from = F.broadcast(reps.groupBy(F.col("salesperson_id").alias("_s"))
+                           .agg(F.min("valid_from").alias("_s_from")))
+    terr_from = F.broadcast(_first_days(daily_states(src["sales_territory"], "territoryid", first_run,
+                                                     last_run, runs=runs), "territoryid", "_t"))
+    offer_from = F.broadcast(_first_days(daily_states(src["special_offer"], "specialofferid", first_run,
+                                                      last_run, runs=runs), "specialofferid", "_o"))
+    j = (inserted.join(latest, inserted["_line"] == latest["_u_line"])
+         .join(rep_from, F.col("h_salespersonid") == F.col("_s"), "left")
+         .join(terr_from, F.col("h_territoryid") == F.col("_t"), "left")
+         .join(offer_from, F.col("l_specialofferid") == F.col("_o"), "left"))
+
+    def linked(id_col: str, since: str) -> F.Column:
+        return F.when(F.col(since) <= F.col("_ins"), F.col(id_col))
+
+    return j.select(
+        F.col("_line").alias("line_id"), F.col("l_salesorderid").alias("order_id"),
+        F.to_date("h_orderdate").alias("order_date"), F.col("l_productid").alias("product_id"),
+        F.col("h_customerid").alias("customer_id"),
+        linked("h_salespersonid", "_s_from").alias("salesperson_id"),
+        linked("h_territoryid", "_t_from").alias("territory_id"),
+        linked("l_specialofferid", "_o_from").alias("promotion_id"),
+        F.col("_u_qty").alias("quantity"), F.col("_u_price").alias("unit_price"),
+        F.col("unitpricediscount").cast("decimal(19,4)").alias("discount_rate"),
+        F.col("standardcost").alias("standard_cost"),
+        F.col("_u_gross").alias("gross_revenue"), F.col("_u_net").alias("net_revenue"),
+        F.col("_u_cost").alias("total_cost"), F.col("_u_profit").alias("gross_profit"),
+        F.col("_u_margin").alias("margin"),
+        F.col("freight_allocated").alias("freight"), F.col("tax_allocated").alias("tax"),
+        F.col("_ins").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("_u_day").cast("timestamp_ntz").alias("updated_at"))

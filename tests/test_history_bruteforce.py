@@ -166,3 +166,29 @@ def test_salesperson_history_matches_daily_loads(spark):
 def _quiet_pandas():
     with pd.option_context("mode.chained_assignment", None):
         yield
+
+
+def test_fact_history_of_a_single_run_equals_the_full_load(spark):
+    """With one run day the replayed fact is exactly the fact of one full refresh at that time."""
+    from starloom.plans.history import fact_history
+    from starloom.sources.landed import read_sources
+
+    location = data_dir("sf0.01")
+    single = fact_history(read_sources(spark, location), LAST.date(), LAST.date()).drop(
+        "loaded_at", "updated_at")
+    full = jobs.sales_fact_load(spark, location)
+    assert single.count() == full.count()
+    assert single.exceptAll(full).count() == 0
+
+
+def test_fact_history_of_two_runs_equals_the_incremental_refresh(spark):
+    """Derived from change days, two runs give the fact that two real incremental refreshes store."""
+    from starloom.plans.history import fact_history
+    from starloom.sources.landed import read_sources
+
+    location = data_dir("sf0.01")
+    runs = [jobs.FIRST_RUN_TIME.date(), jobs.REPORT_TIME.date()]
+    derived = fact_history(read_sources(spark, location), runs[0], runs[1], runs=runs)
+    stored = jobs.incremental_warehouse_refresh(spark, location)
+    assert derived.count() == stored.count()
+    assert derived.exceptAll(stored.select(*derived.columns)).count() == 0
