@@ -25,7 +25,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.schemas import WAREHOUSE_COLUMNS, warehouse_schema
+from starloom.operators.conform import conform
+from starloom.schemas import warehouse_schema
 
 FACT = "fact_sales"
 
@@ -129,8 +130,7 @@ class Warehouse:
         stored rows instead of recomputing the plan.
         """
         path = self._new_path(table)
-        columns = [c for c, _ in WAREHOUSE_COLUMNS[table]]
-        df.select(*columns).write.parquet(path)
+        conform(df, warehouse_schema(table)).write.parquet(path)
         return path, self.spark.read.schema(warehouse_schema(table)).parquet(path)
 
     def stage_fact_months(self, df: DataFrame) -> tuple[str, DataFrame]:
@@ -145,8 +145,7 @@ class Warehouse:
             path = f"{self.root}/staging/{FACT}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         else:
             path = f"{self.root}/{FACT}"
-        columns = [c for c, _ in WAREHOUSE_COLUMNS[FACT]]
-        (df.select(*columns)
+        (conform(df, warehouse_schema(FACT))
          .repartitionByRange("order_month", "date_key", "line_id")
          .sortWithinPartitions("order_month", "date_key", "line_id")
          .write.partitionBy("order_month").parquet(path))
