@@ -100,7 +100,8 @@ def process_extracts(src: dict[str, DataFrame], mark: datetime) -> dict[str, Dat
         PROCESS_PRODUCT: D.product_rows(src["product"], src["product_subcategory"]),
         PROCESS_CUSTOMER: D.customer_rows(src["customer_account"], src["person"],
                                           src["retail_store"], src["contact_point"],
-                                          src["sales_territory"], src["entity_address"]),
+                                          src["sales_territory"], src["entity_address"],
+                                          changed_after=mark),
         PROCESS_SALESPERSON: D.salesperson_rows(src["sales_person"], src["person"],
                                                 src["sales_territory"]),
     }

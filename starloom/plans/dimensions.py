@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import calendar_columns
+from starloom.functions.literals import ts_lit
 from starloom.operators.merge import MergeResult, changed_since, insert_missing, scd2_merge, upsert
 from starloom.operators.state import change_time, first_per_key, latest_state
+from starloom.schemas import EPOCH
 
 # Labels the dimensions use for missing values, as shown in reports.
 NOT_AVAILABLE = "N/A"
@@ -156,14 +158,50 @@ def first_address(entity_address: DataFrame) -> DataFrame:
         "businessentityid", "city", "postalcode", "stateprovince")
 
 
+def _touched_accounts(customer_account: DataFrame, person: DataFrame, retail_store: DataFrame,
+                      after: datetime) -> DataFrame:
+    """Accounts with a row changed after ``after``, directly or through their person or store.
+
+    The mark is applied as a plain filter that Parquet pushes into each scan;
+    only the touched ids are shuffled.
+    """
+    mark = ts_lit(after)
+    persons = person.filter(F.col("modifieddate") > mark).select(F.col("businessentityid").alias("_p"))
+    stores = retail_store.filter(F.col("modifieddate") > mark).select(F.col("businessentityid").alias("_s"))
+    links = customer_account.select("customerid", "personid", "storeid")
+    return (customer_account.filter(F.col("modifieddate") > mark).select("customerid")
+            .unionByName(links.join(persons.distinct(), links["personid"] == F.col("_p"), "left_semi")
+                         .select("customerid"))
+            .unionByName(links.join(stores.distinct(), links["storeid"] == F.col("_s"), "left_semi")
+                         .select("customerid"))
+            .distinct())
+
+
 def customer_rows(customer_account: DataFrame, person: DataFrame, retail_store: DataFrame,
                   contact_point: DataFrame, sales_territory: DataFrame,
-                  entity_address: DataFrame) -> DataFrame:
+                  entity_address: DataFrame, changed_after: datetime | None = None) -> DataFrame:
     """One row per customer account built from its person, store, contacts, territory and address.
 
     The address is the one registered under the customer's own id.  The
-    change time is the latest of the account, person and store states.
+    change time is the latest of the account, person and store states.  With
+    ``changed_after`` only accounts that may have changed since then are
+    built (a superset; callers still filter on the change time), and person,
+    store, contact and address rows are narrowed to those accounts first, so
+    a daily load does work in proportion to the day's changes.
     """
+    if changed_after is not None and changed_after > EPOCH:
+        touched = _touched_accounts(customer_account, person, retail_store, changed_after)
+        customer_account = customer_account.join(touched, "customerid", "left_semi")
+        people = customer_account.select(F.col("personid").alias("_p")).distinct()
+        shops = customer_account.select(F.col("storeid").alias("_s")).distinct()
+        ids = customer_account.select(F.col("customerid").alias("_c")).distinct()
+        person = person.join(people, person["businessentityid"] == F.col("_p"), "left_semi")
+        contact_point = contact_point.join(people, contact_point["businessentityid"] == F.col("_p"),
+                                           "left_semi")
+        retail_store = retail_store.join(shops, retail_store["businessentityid"] == F.col("_s"),
+                                         "left_semi")
+        entity_address = entity_address.join(ids, entity_address["businessentityid"] == F.col("_c"),
+                                             "left_semi")
     acct = latest_state(customer_account, "customerid")
     ppl = latest_state(person, "businessentityid").select(
         F.col("businessentityid").alias("_pid"), "firstname", "lastname",
@@ -204,7 +242,8 @@ def load_customer(target: DataFrame, src: dict[str, DataFrame], mark: datetime,
                   run_date: date) -> DimensionLoad:
     """Type 2 on account, person and store changes; versions start on the run date."""
     rows = customer_rows(src["customer_account"], src["person"], src["retail_store"],
-                         src["contact_point"], src["sales_territory"], src["entity_address"])
+                         src["contact_point"], src["sales_territory"], src["entity_address"],
+                         changed_after=mark)
     extracted = changed_since(rows, "source_modified_at", mark)
     changes = extracted.withColumn("valid_from", F.lit(run_date))
     return _as_load(scd2_merge(target, changes, "customer_id", "customer_key", run_date), extracted)
