@@ -1,11 +1,13 @@
 """Fast dashboard figures with bounded error.
 
-Distinct order counts use Spark's HyperLogLog++ sketch
-(``approx_count_distinct``): with relative standard deviation 0.005 an
-estimate is off by more than 2% only beyond four standard deviations, far
-less often than 1 time in 100.  Each aggregation buffer is a fixed-size
-sketch, so a month with a third of all orders costs no more memory than any
-other.  Revenue stays an exact decimal sum.
+Distinct order counts use the HyperLogLog sketch built into Spark
+(``hll_sketch_agg``, Apache DataSketches) with 2^16 buckets: its relative
+standard error is about 0.3%, so an estimate is off by more than 2% only
+beyond six standard errors, far less often than 1 time in 100.  Small groups
+stay in its exact sparse modes, large ones in a fixed-size array, so a month
+holding a third of all orders costs no more memory than any other; the
+sketches merge, so partial aggregation happens map-side.  Revenue stays an
+exact decimal sum.
 
 The best-selling product groups come from a weighted Misra–Gries summary: a
 single pass keeps at most ``capacity`` counters per partition; summaries
@@ -24,11 +26,13 @@ from pyspark.sql import types as T
 
 from starloom.plans.kpis import REV
 
-DISTINCT_RSD = 0.005
+# log2 of the sketch's bucket count.
+SKETCH_LG_K = 16
 
 
 def _orders_estimate() -> F.Column:
-    return F.approx_count_distinct("order_id", DISTINCT_RSD).cast("double").alias("orders_estimate")
+    sketch = F.hll_sketch_agg("order_id", SKETCH_LG_K)
+    return F.hll_sketch_estimate(sketch).cast("double").alias("orders_estimate")
 
 
 def monthly_distinct_orders(fact: DataFrame, dates: DataFrame) -> DataFrame:
