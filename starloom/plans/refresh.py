@@ -188,31 +188,44 @@ def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root:
         (PROCESS_SALESPERSON, "dim_salesperson",
          lambda t: D.load_salesperson(t, src, marks[PROCESS_SALESPERSON], run_date)),
     ]
-    # The six dimensions are independent: their Spark jobs run side by side.
-    with ThreadPoolExecutor(max_workers=len(dimension_loads)) as pool:
+    # The six dimensions are independent of each other, and extracting the
+    # changed order lines needs none of them: all run side by side.
+    extracted = None
+    with ThreadPoolExecutor(max_workers=len(dimension_loads) + 1) as pool:
         futures = {process: pool.submit(_run_dimension, wh, process, table, load_fn, rules[table],
                                         process != PROCESS_DATE)
                    for process, table, load_fn in dimension_loads}
+        fact_lines = None
+        if not stop_after_dimensions:
+            fact_lines = pool.submit(extract_fact_lines, src, marks[PROCESS_FACT])
         for process, future in futures.items():
             outcomes[process] = future.result()
+        if fact_lines is not None:
+            extracted = fact_lines.result()
 
     if stop_after_dimensions:
         return wh.read("load_state")
 
     with _step("fact_sales"):
-        outcomes[PROCESS_FACT] = load_fact(wh, src, marks[PROCESS_FACT], run_ts, rules)
+        outcomes[PROCESS_FACT] = load_fact(wh, src, extracted, run_ts, rules)
     with _step("load_state"):
         return _advance_marks(wh, state, outcomes, run_ts)
 
 
-def load_fact(wh: Warehouse, src: dict[str, DataFrame], mark: datetime, run_ts: datetime,
-              rules: dict[str, TableRules]) -> ProcessOutcome:
-    """Load changed order lines into the fact and report counts and the new mark."""
+def extract_fact_lines(src: dict[str, DataFrame], mark: datetime) -> tuple[DataFrame, dict]:
+    """Changed order lines (kept for the load) with their count and latest change time."""
     extracted = FCT.changed_lines(src["order_detail"], src["order_header"], mark)
     extracted = extracted.persist(StorageLevel.MEMORY_AND_DISK)
     t0 = time.perf_counter()
     stats = extracted.agg(F.max("change_time").alias("mark"), F.count(F.lit(1)).alias("n")).first()
     log.info("fact extract of %s lines took %.2fs", stats["n"], time.perf_counter() - t0)
+    return extracted, {"mark": stats["mark"], "n": stats["n"]}
+
+
+def load_fact(wh: Warehouse, src: dict[str, DataFrame], extract: tuple[DataFrame, dict],
+              run_ts: datetime, rules: dict[str, TableRules]) -> ProcessOutcome:
+    """Load the extracted order lines into the fact and report counts and the new mark."""
+    extracted, stats = extract
     dims = {t: wh.read(t) for t in ["dim_date", "dim_product", "dim_customer", "dim_salesperson",
                                     "dim_territory", "dim_promotion"]}
     inserted = updated = 0
