@@ -63,7 +63,3 @@ def percent(numerator: Column, numerator_scale: int, denominator: Column,
     """``numerator ÷ denominator × 100`` rounded once to ``places`` (null on a zero denominator)."""
     return ratio(numerator * F.lit(100), numerator_scale, denominator, denominator_scale, places)
 
-
-def round_money(col: Column, scale: int = 4, precision: int = 19) -> Column:
-    """Round an exact decimal half away from zero and store it as ``decimal(precision, scale)``."""
-    return F.round(col, scale).cast(f"decimal({precision},{scale})")

@@ -28,7 +28,7 @@ from starloom.plans import dimensions as D
 from starloom.plans import facts as FCT
 from starloom.schemas import (EPOCH, PROCESS_CUSTOMER, PROCESS_DATE, PROCESS_FACT,
                               PROCESS_PRODUCT, PROCESS_PROMOTION, PROCESS_SALESPERSON,
-                              PROCESS_TERRITORY, PROCESSES, WAREHOUSE_COLUMNS, warehouse_schema)
+                              PROCESS_TERRITORY, PROCESSES, warehouse_schema)
 from starloom.sources.landed import read_sources
 from starloom.sources.warehouse import FACT, Warehouse
 
@@ -271,7 +271,3 @@ def _advance_marks(wh: Warehouse, state: dict, outcomes: dict[str, ProcessOutcom
     enforce(staged, table_rules()["load_state"])
     wh.commit("load_state", path)
     return wh.read("load_state")
-
-
-def load_state_columns() -> list[str]:
-    return [c for c, _ in WAREHOUSE_COLUMNS["load_state"]]

@@ -205,9 +205,5 @@ def struct_type(columns: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(c, data_type(t), True) for c, t in columns])
 
 
-def ddl(columns: list[tuple[str, str]]) -> str:
-    return ", ".join(f"{c} {t}" for c, t in columns)
-
-
 def warehouse_schema(table: str) -> T.StructType:
     return struct_type(WAREHOUSE_COLUMNS[table])
