@@ -13,12 +13,9 @@ from starloom.functions.exact import INT38, from_scaled, half_up_div, scaled_int
 from starloom.functions.literals import ts_lit
 from starloom.operators.keys import lookup_keys
 from starloom.operators.state import change_time, latest_state
-from starloom.schemas import EPOCH, WAREHOUSE_COLUMNS
+from starloom.schemas import EPOCH, FACT_UPDATE_COLUMNS, WAREHOUSE_COLUMNS
 
-# Columns an update of an existing fact row rewrites; links, discount rate,
-# unit cost and allocated freight and tax keep their first loaded values.
-UPDATE_COLUMNS = ["quantity", "unit_price", "gross_revenue", "net_revenue", "total_cost",
-                  "gross_profit", "margin", "updated_at"]
+UPDATE_COLUMNS = FACT_UPDATE_COLUMNS
 
 _HEADER_COLUMNS = ["orderdate", "customerid", "salespersonid", "territoryid", "subtotal",
                    "taxamt", "freight"]
@@ -153,43 +150,31 @@ def resolve_fact_rows(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
 
 @dataclass
 class FactMerge:
-    """New contents of the touched months and the inserted and updated line ids."""
+    """Whole rows of new lines and update rows of lines already stored."""
 
-    months: DataFrame
     inserted: DataFrame
-    updated: DataFrame
+    updates: DataFrame
 
 
-def merge_fact(existing: DataFrame, incoming: DataFrame, run_ts: datetime,
+def merge_fact(stored: DataFrame, incoming: DataFrame, run_ts: datetime,
                update_cols: list[str] | None = None) -> FactMerge:
-    """Upsert resolved fact rows by line id, touching only the affected order months.
-
-    New lines are inserted whole with ``loaded_at`` = ``updated_at`` = run
-    time.  A fact row's surrogate key is its source line id: unique, never
-    reused and never changed, so it needs no central numbering.  Lines already stored, in whatever month, have only
-    ``update_cols`` rewritten, so a stored row never moves.  The result holds
-    the complete new contents of every month that gained or changed a row.
+    """Split resolved fact rows into inserts and updates by line id.
+
+    ``stored`` holds the line id and order month of every stored row.  New
+    lines are inserted whole with ``loaded_at`` = ``updated_at`` = run time;
+    a fact row's surrogate key is its source line id, unique and never
+    reused, so no central numbering is needed.  Lines already stored, in
+    whatever month, get an update of ``update_cols`` only, so a stored row
+    never moves and its links, discount rate, unit cost, freight and tax stay.
     """
     update_cols = update_cols or UPDATE_COLUMNS
     columns = [c for c, _ in WAREHOUSE_COLUMNS["fact_sales"]]
     now = ts_lit(run_ts)
     incoming = incoming.withColumns({"loaded_at": now, "updated_at": now})
-    stored_ids = existing.select("line_id", F.col("order_month").alias("_stored_month"))
+    stored_ids = stored.select("line_id", F.col("order_month").alias("_stored_month"))
     tagged = incoming.join(stored_ids, "line_id", "left")
-    new_rows = tagged.filter(F.col("_stored_month").isNull()).drop("_stored_month")
-    updates = tagged.filter(F.col("_stored_month").isNotNull())
-    inserted = new_rows.withColumn("sale_key", F.col("line_id")).select(*columns)
-
-    # Months to rewrite: one row per month, bounded by the calendar.
-    touched = (updates.select(F.col("_stored_month").alias("order_month"))
-               .unionByName(inserted.select("order_month")).distinct())
-    old = existing.join(F.broadcast(touched), "order_month", "left_semi")
-    new_values = updates.select(F.col("line_id").alias("_uid"), F.lit(True).alias("_hit"),
-                                *[F.col(c).alias(f"_new_{c}") for c in update_cols])
-    rewritten = old.join(new_values, old["line_id"] == new_values["_uid"], "left").select(*[
-        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-        if c in update_cols else F.col(c)
-        for c in columns
-    ])
-    return FactMerge(rewritten.unionByName(inserted), inserted.select("line_id"),
-                     updates.select("line_id"))
+    inserted = (tagged.filter(F.col("_stored_month").isNull())
+                .withColumn("sale_key", F.col("line_id")).select(*columns))
+    updates = tagged.filter(F.col("_stored_month").isNotNull()).select(
+        "line_id", F.col("_stored_month").alias("order_month"), *update_cols)
+    return FactMerge(inserted, updates)

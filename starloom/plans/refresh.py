@@ -222,8 +222,26 @@ def extract_fact_lines(src: dict[str, DataFrame], mark: datetime) -> tuple[DataF
     return extracted, {"mark": stats["mark"], "n": stats["n"]}
 
 
+# Pending fact updates are folded into their months once they reach this
+# share of the stored rows.
+COMPACT_RATIO = 0.2
+
+FACT_UPDATE_RULES = TableRules(
+    "fact_sales", keys=[(["line_id"], None)],
+    not_null=["line_id", "order_month", "quantity", "unit_price", "gross_revenue", "net_revenue"])
+
+
+def _maybe_compact(wh: Warehouse, ratio: float) -> None:
+    pending = wh.pending_fact_updates()
+    if pending is None:
+        return
+    if pending.count() > ratio * wh.read_fact_base().count():
+        wh.compact_fact()
+
+
 def load_fact(wh: Warehouse, src: dict[str, DataFrame], extract: tuple[DataFrame, dict],
-              run_ts: datetime, rules: dict[str, TableRules]) -> ProcessOutcome:
+              run_ts: datetime, rules: dict[str, TableRules],
+              compact_ratio: float = COMPACT_RATIO) -> ProcessOutcome:
     """Load the extracted order lines into the fact and report counts and the new mark."""
     extracted, stats = extract
     dims = {t: wh.read(t) for t in ["dim_date", "dim_product", "dim_customer", "dim_salesperson",
@@ -232,23 +250,28 @@ def load_fact(wh: Warehouse, src: dict[str, DataFrame], extract: tuple[DataFrame
     if stats["n"]:
         measured = FCT.line_measures(FCT.with_product_cost(extracted, src["product"]))
         resolved = FCT.resolve_fact_rows(measured, dims)
-        merged = FCT.merge_fact(wh.read(FACT), resolved, run_ts)
-        # The month range shuffle samples its input first; keep the merged rows
-        # so sampling does not recompute the joins.
-        months = merged.months.persist(StorageLevel.MEMORY_AND_DISK)
-        with _step("fact staging"):
-            path, staged = wh.stage_fact_months(months)
+        merged = FCT.merge_fact(wh.read_fact_base().select("line_id", "order_month"), resolved, run_ts)
+        # Checks, counts and the month range shuffle (which samples first) all
+        # reuse the computed rows instead of recomputing the joins.
+        new_rows = merged.inserted.persist(StorageLevel.MEMORY_AND_DISK)
+        changes = merged.updates.persist(StorageLevel.MEMORY_AND_DISK)
         with _step("fact checks"):
-            enforce(staged, rules["fact_sales"], parents=dims)
-        now = ts_lit(run_ts)
-        counts = staged.agg(
-            F.count_if(F.col("loaded_at") == now).alias("ins"),
-            F.count_if((F.col("updated_at") == now) & (F.col("loaded_at") < now)).alias("upd"),
-        ).first()
-        inserted, updated = int(counts["ins"]), int(counts["upd"])
-        with _step("fact publish"):
-            wh.publish_fact_months(path)
-        months.unpersist()
+            enforce(new_rows, rules["fact_sales"], parents=dims)
+            enforce(changes, FACT_UPDATE_RULES)
+            inserted, updated = new_rows.count(), changes.count()
+        with _step("fact write"):
+            # Both frames were derived from the stored line ids.  Writing into
+            # the fact folder makes Spark recompute cached plans that read it,
+            # so the updates are written first and neither frame is used after
+            # the new rows are appended.
+            if updated:
+                wh.append_fact_updates(changes)
+            if inserted:
+                wh.append_fact_rows(new_rows)
+        new_rows.unpersist()
+        changes.unpersist()
+        with _step("fact compaction"):
+            _maybe_compact(wh, compact_ratio)
     extracted.unpersist()
     dropped = int(stats["n"]) - inserted - updated
     message = f"{dropped} changed lines dropped for a missing product or customer" if dropped else None

@@ -171,6 +171,18 @@ WAREHOUSE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Columns an update of an existing fact row rewrites; links, discount rate,
+# unit cost and allocated freight and tax keep their first loaded values.
+FACT_UPDATE_COLUMNS = ["quantity", "unit_price", "gross_revenue", "net_revenue", "total_cost",
+                       "gross_profit", "margin", "updated_at"]
+
+# One pending update of a stored fact row, kept until the month is compacted.
+FACT_UPDATE_SCHEMA = (
+    [("line_id", "bigint"), ("order_month", "int")]
+    + [(c, t) for c, t in WAREHOUSE_COLUMNS["fact_sales"] if c in FACT_UPDATE_COLUMNS]
+    + [("seq", "bigint")]
+)
+
 DIMENSIONS = ["dim_date", "dim_territory", "dim_promotion", "dim_product",
               "dim_customer", "dim_salesperson"]
 SCD2_DIMENSIONS = ["dim_product", "dim_customer", "dim_salesperson"]

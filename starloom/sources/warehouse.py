@@ -8,9 +8,15 @@ reader may be scanning:
   folders (``<table>/snapshot=<n>``).  A snapshot becomes visible only when a
   row naming it is appended to the commit log, so a job that stops halfway
   leaves the previous snapshot in force.
-* The fact is one table partitioned by order month.  New contents of the
-  touched months are first written to a staging folder and then swapped in
-  with a dynamic partition overwrite, so only those months are rewritten.
+* The fact is one table partitioned by order month and read merge-on-read:
+  new lines are appended to their month, and updates of stored lines (only
+  the few columns a load may rewrite) are appended to a small update set
+  that readers apply on the fly, newest update per line winning.  A load
+  therefore never rewrites stored months, however late its changes arrive.
+  Compaction folds pending updates into exactly the months they touch, by
+  writing those months to a staging folder and swapping them in with a
+  dynamic partition overwrite; until it is recorded, re-applying the same
+  updates is harmless, so readers always see one consistent fact.
 
 The commit log is itself a tiny Parquet table (one row per commit); readers
 take the newest entry per table.  One writer per warehouse is assumed.
@@ -26,9 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform
-from starloom.schemas import warehouse_schema
+from starloom.operators.state import first_per_key
+from starloom.schemas import (FACT_UPDATE_COLUMNS, FACT_UPDATE_SCHEMA, struct_type,
+                              warehouse_schema)
 
 FACT = "fact_sales"
+_UPDATE_ENTRY = "fact_updates@"
+_COMPACTED = "fact_compacted"
 
 
 class Warehouse:
@@ -92,15 +102,89 @@ class Warehouse:
 
     # -- reading ----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """The committed contents of a table; an empty typed frame before its first write."""
+        """The committed contents of a table; an empty typed frame before its first write.
+
+        The fact is returned with its pending updates applied.
+        """
+        if table == FACT:
+            return self._reconciled_fact()
         schema = warehouse_schema(table)
         path = self.pointers().get(table)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        if table == FACT:
-            reader = reader.option("basePath", path)
-        return reader.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    # -- the fact ------------------------------------------------------------
+    def read_fact_base(self) -> DataFrame:
+        """Stored fact rows as appended or last compacted, without pending updates."""
+        schema = warehouse_schema(FACT)
+        path = self.pointers().get(FACT)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+
+    def _pending_update_entries(self) -> list[tuple[str, int]]:
+        cutoff = int(self.pointers().get(_COMPACTED, "0"))
+        return [(path, seq) for table, path, seq in self.commits()
+                if table.startswith(_UPDATE_ENTRY) and seq > cutoff]
+
+    def pending_fact_updates(self) -> DataFrame | None:
+        """Update rows not yet folded into the stored months (None when there are none)."""
+        entries = self._pending_update_entries()
+        if not entries:
+            return None
+        return self.spark.read.schema(struct_type(FACT_UPDATE_SCHEMA)).parquet(*[p for p, _ in entries])
+
+    def _reconciled_fact(self) -> DataFrame:
+        base = self.read_fact_base()
+        updates = self.pending_fact_updates()
+        if updates is None:
+            return base
+        newest = first_per_key(updates, ["line_id"], [F.col("updated_at").desc(), F.col("seq").desc()])
+        newest = newest.select(F.col("line_id").alias("_uid"), F.lit(True).alias("_hit"),
+                               *[F.col(c).alias(f"_new_{c}") for c in FACT_UPDATE_COLUMNS])
+        joined = base.join(newest, base["line_id"] == newest["_uid"], "left")
+        return joined.select(*[
+            F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+            if c in FACT_UPDATE_COLUMNS else F.col(c)
+            for c in base.columns])
+
+    def append_fact_rows(self, df: DataFrame) -> None:
+        """Append new fact rows to their order months.
+
+        Rows are range-partitioned by month, day and line, so a large month is
+        split over many tasks and each task writes few, sorted files.  Files
+        become visible when the write job commits.
+        """
+        path = f"{self.root}/{FACT}"
+        (conform(df, warehouse_schema(FACT))
+         .repartitionByRange("order_month", "date_key", "line_id")
+         .sortWithinPartitions("order_month", "date_key", "line_id")
+         .write.mode("append").partitionBy("order_month").parquet(path))
+        if not self.exists(FACT):
+            self.commit(FACT, path)
+
+    def append_fact_updates(self, df: DataFrame) -> None:
+        """Record updates of stored fact rows and publish them."""
+        seq = time.time_ns()
+        path = f"{self.root}/fact_updates/batch={seq}-{uuid.uuid4().hex[:8]}"
+        conform(df.withColumn("seq", F.lit(seq)), struct_type(FACT_UPDATE_SCHEMA)).write.parquet(path)
+        self.commit(f"{_UPDATE_ENTRY}{seq}", path)
+
+    def compact_fact(self) -> int:
+        """Fold all pending updates into the months they touch; returns the months rewritten."""
+        entries = self._pending_update_entries()
+        if not entries:
+            return 0
+        cutoff = max(seq for _, seq in entries)
+        months = self.pending_fact_updates().select("order_month").distinct()
+        # One row per touched month: bounded by the calendar.
+        rewritten = self._reconciled_fact().join(F.broadcast(months), "order_month", "left_semi")
+        path, staged = self.stage_fact_months(rewritten)
+        count = staged.select("order_month").distinct().count()
+        self.publish_fact_months(path)
+        self.commit(_COMPACTED, str(cutoff))
+        return count
 
     def read_table(self, name: str, schema) -> DataFrame:
         """Committed contents of a table outside the star schema (empty before its first write)."""
@@ -134,17 +218,12 @@ class Warehouse:
         return path, self.spark.read.schema(warehouse_schema(table)).parquet(path)
 
     def stage_fact_months(self, df: DataFrame) -> tuple[str, DataFrame]:
-        """Write the new contents of the touched order months to a staging folder.
+        """Write the new contents of some order months to a staging folder.
 
-        Before the fact's first publication nobody reads its folder, so the
-        first load writes there directly.  Rows are range-partitioned by
-        month, day and line, so a large month is split over many tasks and
-        each task writes few, sorted files.
+        Rows are range-partitioned by month, day and line, so a large month is
+        split over many tasks and each task writes few, sorted files.
         """
-        if self.exists(FACT):
-            path = f"{self.root}/staging/{FACT}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        else:
-            path = f"{self.root}/{FACT}"
+        path = f"{self.root}/staging/{FACT}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         (conform(df, warehouse_schema(FACT))
          .repartitionByRange("order_month", "date_key", "line_id")
          .sortWithinPartitions("order_month", "date_key", "line_id")
@@ -156,9 +235,6 @@ class Warehouse:
     def publish_fact_months(self, staged_path: str) -> None:
         """Replace exactly the staged months in the fact table."""
         path = f"{self.root}/{FACT}"
-        if staged_path == path:
-            self.commit(FACT, path)
-            return
         staged = (self.spark.read.schema(warehouse_schema(FACT)).option("basePath", staged_path)
                   .parquet(staged_path))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

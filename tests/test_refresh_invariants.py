@@ -73,3 +73,18 @@ def test_marks_never_fall(spark, location):
         old = {r["process"]: r["watermark"] for r in earlier}
         for r in later:
             assert r["watermark"] >= old.get(r["process"], r["watermark"])
+
+
+def test_compaction_folds_updates_without_changing_the_fact(spark, location):
+    root = tempfile.mkdtemp(prefix="compact-")
+    for run in (jobs.FIRST_RUN_TIME, jobs.REPORT_TIME):
+        refresh_warehouse(spark, location, root, run)
+    wh = Warehouse(spark, root)
+    assert wh.pending_fact_updates() is not None
+    before = wh.read(FACT).cache()
+    before.count()
+    months = wh.compact_fact()
+    after = Warehouse(spark, root)
+    assert months > 0 and after.pending_fact_updates() is None
+    assert _same(before, after.read(FACT))
+    assert _same(after.read(FACT), after.read_fact_base())
