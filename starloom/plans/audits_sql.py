@@ -6,7 +6,8 @@ Each runs over the landed tables registered as views under their own names.
 from __future__ import annotations
 
 from starloom.plans.sqltext import dec4, hdiv, state
-from starloom.schemas import CHANGE_COLUMN, SOURCE_KEYS, SOURCE_TABLES, has_change_time
+from starloom.schemas import (CHANGE_COLUMN, SOURCE_COLUMNS, SOURCE_KEYS, SOURCE_TABLES,
+                              has_change_time)
 
 _LINES = f"""
 WITH d AS ({state('order_detail', 'salesorderdetailid')}),
@@ -124,3 +125,54 @@ AUDIT_SQL = {
     "orphan_line_quarantine": ORPHAN_LINE_QUARANTINE_SQL,
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
 }
+
+
+def _profile(table: str) -> str:
+    parts = []
+    for order, (column, type_name) in enumerate(SOURCE_COLUMNS[table]):
+        parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{type_name}' AS data_type, "
+                     f"CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({column}) AS BIGINT) AS nulls "
+                     f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(_profile(t) for t in SOURCE_TABLES)
+
+
+def process_change_times_sql(as_of: str) -> str:
+    """CTEs ending in ``ev(process, t)``: each process's change times over the states at ``as_of``."""
+    return f"""
+WITH st AS ({state('sales_territory', 'territoryid', as_of)}),
+so AS ({state('special_offer', 'specialofferid', as_of)}),
+p AS ({state('product', 'productid', as_of)}),
+ca AS ({state('customer_account', 'customerid', as_of)}),
+pe AS ({state('person', 'businessentityid', as_of)}),
+rs AS ({state('retail_store', 'businessentityid', as_of)}),
+sp AS ({state('sales_person', 'businessentityid', as_of)}),
+d AS ({state('order_detail', 'salesorderdetailid', as_of)}),
+h AS ({state('order_header', 'salesorderid', as_of)}),
+ev AS (
+  SELECT 'dim_territorio' AS process, modifieddate AS t FROM st
+  UNION ALL SELECT 'dim_promocao', modifieddate FROM so
+  UNION ALL SELECT 'dim_produto', modifieddate FROM p
+  UNION ALL SELECT 'dim_cliente', greatest(ca.modifieddate, pe.modifieddate, rs.modifieddate)
+    FROM ca LEFT JOIN pe ON ca.personid = pe.businessentityid
+    LEFT JOIN rs ON ca.storeid = rs.businessentityid
+  UNION ALL SELECT 'dim_vendedor', greatest(sp.modifieddate, pe.modifieddate)
+    FROM sp JOIN pe ON sp.businessentityid = pe.businessentityid
+  UNION ALL SELECT 'fato_vendas', greatest(d.modifieddate, h.modifieddate)
+    FROM d JOIN h ON d.salesorderid = h.salesorderid)
+"""
+
+
+_M = "TIMESTAMP '2025-06-01 00:00:00'"
+
+LOAD_STATE_ADVANCE_SQL = process_change_times_sql("TIMESTAMP '2026-01-01 00:00:00'") + f"""
+SELECT process, greatest(coalesce(max(t) FILTER (WHERE t > {_M}), {_M}), {_M}) AS watermark,
+       TIMESTAMP '2026-01-01 00:00:00' AS last_run_at,
+       CAST(count(*) FILTER (WHERE t > {_M}) AS BIGINT) AS extracted
+FROM ev GROUP BY process
+"""
+
+AUDIT_SQL["source_schema_profile"] = SOURCE_SCHEMA_PROFILE_SQL
+AUDIT_SQL["load_state_advance"] = LOAD_STATE_ADVANCE_SQL
