@@ -139,6 +139,21 @@ def _profile(table: str) -> str:
 SOURCE_SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(_profile(t) for t in SOURCE_TABLES)
 
 
+# Each process's change times over the source states named st, so, p, ca, pe,
+# rs, sp, d and h (as the full-refresh statements define them).
+PROCESS_CHANGE_TIMES = """ev AS (
+  SELECT 'dim_territorio' AS process, modifieddate AS t FROM st
+  UNION ALL SELECT 'dim_promocao', modifieddate FROM so
+  UNION ALL SELECT 'dim_produto', modifieddate FROM p
+  UNION ALL SELECT 'dim_cliente', greatest(ca.modifieddate, pe.modifieddate, rs.modifieddate)
+    FROM ca LEFT JOIN pe ON ca.personid = pe.businessentityid
+    LEFT JOIN rs ON ca.storeid = rs.businessentityid
+  UNION ALL SELECT 'dim_vendedor', greatest(sp.modifieddate, pe.modifieddate)
+    FROM sp JOIN pe ON sp.businessentityid = pe.businessentityid
+  UNION ALL SELECT 'fato_vendas', greatest(d.modifieddate, h.modifieddate)
+    FROM d JOIN h ON d.salesorderid = h.salesorderid)"""
+
+
 def process_change_times_sql(as_of: str) -> str:
     """CTEs ending in ``ev(process, t)``: each process's change times over the states at ``as_of``."""
     return f"""
@@ -151,17 +166,7 @@ rs AS ({state('retail_store', 'businessentityid', as_of)}),
 sp AS ({state('sales_person', 'businessentityid', as_of)}),
 d AS ({state('order_detail', 'salesorderdetailid', as_of)}),
 h AS ({state('order_header', 'salesorderid', as_of)}),
-ev AS (
-  SELECT 'dim_territorio' AS process, modifieddate AS t FROM st
-  UNION ALL SELECT 'dim_promocao', modifieddate FROM so
-  UNION ALL SELECT 'dim_produto', modifieddate FROM p
-  UNION ALL SELECT 'dim_cliente', greatest(ca.modifieddate, pe.modifieddate, rs.modifieddate)
-    FROM ca LEFT JOIN pe ON ca.personid = pe.businessentityid
-    LEFT JOIN rs ON ca.storeid = rs.businessentityid
-  UNION ALL SELECT 'dim_vendedor', greatest(sp.modifieddate, pe.modifieddate)
-    FROM sp JOIN pe ON sp.businessentityid = pe.businessentityid
-  UNION ALL SELECT 'fato_vendas', greatest(d.modifieddate, h.modifieddate)
-    FROM d JOIN h ON d.salesorderid = h.salesorderid)
+{PROCESS_CHANGE_TIMES}
 """
 
 

@@ -20,3 +20,12 @@ CASES = {
 def test_job_matches_sql(spark, name):
     location = data_dir("sf0.01")
     assert_same_rows(getattr(jobs, name)(spark, location), duck(location), CASES[name])
+
+
+def test_refresh_load_states_match_sql(spark):
+    from starloom.plans.refresh_sql import FULL_WAREHOUSE_REFRESH_SQL, REFRESH_REPLAY_NO_CHANGE_SQL
+
+    location = data_dir("sf0.01")
+    con = duck(location)
+    assert_same_rows(jobs.full_warehouse_refresh(spark, location), con, FULL_WAREHOUSE_REFRESH_SQL)
+    assert_same_rows(jobs.refresh_replay_no_change(spark, location), con, REFRESH_REPLAY_NO_CHANGE_SQL)
