@@ -4,7 +4,8 @@ import pytest
 
 from starloom import jobs
 from starloom.plans.audits_sql import LOAD_STATE_ADVANCE_SQL, SOURCE_SCHEMA_PROFILE_SQL
-from starloom.plans.history_sql import PRODUCT_HISTORY_REPLAY_SQL
+from starloom.plans.history_sql import (CUSTOMER_HISTORY_REPLAY_SQL, PRODUCT_HISTORY_REPLAY_SQL,
+                                        SALESPERSON_HISTORY_REPLAY_SQL)
 from starloom.streaming.marks_sql import LOAD_MARKS_SQL
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -12,6 +13,8 @@ CASES = {
     "source_schema_profile": SOURCE_SCHEMA_PROFILE_SQL,
     "load_state_advance": LOAD_STATE_ADVANCE_SQL,
     "product_history_replay": PRODUCT_HISTORY_REPLAY_SQL,
+    "salesperson_history_replay": SALESPERSON_HISTORY_REPLAY_SQL,
+    "customer_history_replay": CUSTOMER_HISTORY_REPLAY_SQL,
     "streaming_load_marks": LOAD_MARKS_SQL,
 }
 
