@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starloom.plans.audits_sql import PROCESS_CHANGE_TIMES
 from starloom.plans.kpis_sql import SALES_FACT_CTES
+from starloom.plans.sqltext import state
 
 
 def _load_state(last_run_at: str, inserted: bool) -> str:
@@ -33,3 +34,61 @@ FULL_WAREHOUSE_REFRESH_SQL = _load_state("TIMESTAMP '2026-01-01 00:00:00'", inse
 
 # The same refresh run again the next day over unchanged sources.
 REFRESH_REPLAY_NO_CHANGE_SQL = _load_state("TIMESTAMP '2026-01-02 00:00:00'", inserted=False)
+
+# A correct build breaks no rule, so the violation report is empty.
+CONSTRAINT_VIOLATION_REPORT_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS column_name,
+       CAST(NULL AS VARCHAR) AS rule, CAST(NULL AS BIGINT) AS violations WHERE false
+"""
+
+# Correct Type 2 history after the two refreshes shows no problem.
+SCD2_INTEGRITY_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS natural_id,
+       CAST(NULL AS VARCHAR) AS problem WHERE false
+"""
+
+
+def _versions(first: str, second: str) -> str:
+    """Version counts of the Type 2 dimensions after refreshes at ``first`` and ``second``."""
+    def states(at: str, n: str) -> str:
+        return f"""
+  p_{n} AS ({state('product', 'productid', at)}),
+  ca_{n} AS ({state('customer_account', 'customerid', at)}),
+  pe_{n} AS ({state('person', 'businessentityid', at)}),
+  rs_{n} AS ({state('retail_store', 'businessentityid', at)}),
+  sp_{n} AS ({state('sales_person', 'businessentityid', at)}),
+  cust_{n} AS (SELECT ca.customerid AS id,
+                          greatest(ca.modifieddate, pe.modifieddate, rs.modifieddate) AS t
+                   FROM ca_{n} ca LEFT JOIN pe_{n} pe ON ca.personid = pe.businessentityid
+                   LEFT JOIN rs_{n} rs ON ca.storeid = rs.businessentityid),
+  rep_{n} AS (SELECT sp.businessentityid AS id, greatest(sp.modifieddate, pe.modifieddate) AS t,
+                         sp.jobtitle FROM sp_{n} sp JOIN pe_{n} pe
+                         ON sp.businessentityid = pe.businessentityid)"""
+    return f"""
+WITH {states(first, "1")},
+{states(second, "2")},
+marks AS (SELECT (SELECT max(modifieddate) FROM p_1) AS prod,
+                 (SELECT max(t) FROM cust_1) AS cust,
+                 (SELECT max(t) FROM rep_1) AS rep)
+SELECT 'dim_product' AS dimension, p2.productid AS natural_id,
+       CAST(CASE WHEN p1.productid IS NOT NULL AND p2.modifieddate > (SELECT prod FROM marks)
+                 THEN 2 ELSE 1 END AS BIGINT) AS versions, CAST(1 AS BIGINT) AS current_versions
+FROM p_2 p2 LEFT JOIN p_1 p1 ON p1.productid = p2.productid
+UNION ALL
+SELECT 'dim_customer', c2.id,
+       CAST(CASE WHEN c1.id IS NOT NULL AND c2.t > (SELECT cust FROM marks) THEN 2 ELSE 1 END AS BIGINT),
+       CAST(1 AS BIGINT)
+FROM cust_2 c2 LEFT JOIN cust_1 c1 ON c1.id = c2.id
+UNION ALL
+SELECT 'dim_salesperson', r2.id,
+       CAST(CASE WHEN r1.id IS NOT NULL AND r2.t > (SELECT rep FROM marks) AND r2.jobtitle IS NOT NULL
+                 THEN 2 ELSE 1 END AS BIGINT),
+       CAST(1 AS BIGINT)
+FROM rep_2 r2 LEFT JOIN rep_1 r1 ON r1.id = r2.id AND r1.jobtitle IS NOT NULL
+WHERE r1.id IS NOT NULL OR r2.jobtitle IS NOT NULL
+"""
+
+
+# A second refresh at 2026-01-01 after one at 2024-01-01, stopped and restarted.
+REFRESH_RESTART_AFTER_STOP_SQL = _versions("TIMESTAMP '2024-01-01 00:00:00'",
+                                           "TIMESTAMP '2026-01-01 00:00:00'")

@@ -32,3 +32,23 @@ def test_refresh_load_states_match_sql(spark):
     con = duck(location)
     assert_same_rows(jobs.full_warehouse_refresh(spark, location), con, FULL_WAREHOUSE_REFRESH_SQL)
     assert_same_rows(jobs.refresh_replay_no_change(spark, location), con, REFRESH_REPLAY_NO_CHANGE_SQL)
+
+
+def test_streams_and_empty_reports_match_sql(spark):
+    from starloom.plans.refresh_sql import (CONSTRAINT_VIOLATION_REPORT_SQL,
+                                            REFRESH_RESTART_AFTER_STOP_SQL, SCD2_INTEGRITY_CHECK_SQL)
+    from starloom.streaming.streams_sql import (CUSTOMER_CHANGES_SQL, MONTHLY_REVENUE_SQL,
+                                                ORDER_LINE_INGEST_SQL)
+
+    location = data_dir("sf0.01")
+    con = duck(location)
+    cases = {
+        "streaming_order_line_ingest": ORDER_LINE_INGEST_SQL,
+        "streaming_monthly_revenue": MONTHLY_REVENUE_SQL,
+        "streaming_customer_changes": CUSTOMER_CHANGES_SQL,
+        "constraint_violation_report": CONSTRAINT_VIOLATION_REPORT_SQL,
+        "scd2_integrity_check": SCD2_INTEGRITY_CHECK_SQL,
+        "refresh_restart_after_stop": REFRESH_RESTART_AFTER_STOP_SQL,
+    }
+    for name, sql in cases.items():
+        assert_same_rows(getattr(jobs, name)(spark, location), con, sql)
