@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starloom.plans.audits_sql import PROCESS_CHANGE_TIMES
 from starloom.plans.kpis_sql import SALES_FACT_CTES
-from starloom.plans.sqltext import state
+from starloom.plans.sqltext import dec4, hdiv, state
 
 
 def _load_state(last_run_at: str, inserted: bool) -> str:
@@ -92,3 +92,96 @@ WHERE r1.id IS NOT NULL OR r2.jobtitle IS NOT NULL
 # A second refresh at 2026-01-01 after one at 2024-01-01, stopped and restarted.
 REFRESH_RESTART_AFTER_STOP_SQL = _versions("TIMESTAMP '2024-01-01 00:00:00'",
                                            "TIMESTAMP '2026-01-01 00:00:00'")
+
+
+def _measures(line: str, head: str, cost: str) -> str:
+    """Exact measures of a line state with its header and product cost (HUGEINT arithmetic)."""
+    q = f"CAST({line}.orderqty AS HUGEINT)"
+    g4 = f"({q} * CAST({line}.unitprice * 10000 AS HUGEINT))"
+    n8 = f"({g4} * (10000 - CAST({line}.unitpricediscount * 10000 AS HUGEINT)))"
+    c4 = f"({q} * CAST({cost} * 10000 AS HUGEINT))"
+    fr = f"CAST({head}.freight * 10000 AS HUGEINT)"
+    tx = f"CAST({head}.taxamt * 10000 AS HUGEINT)"
+    st = f"CAST({head}.subtotal * 10000 AS HUGEINT)"
+    ten = "CAST(10000 AS HUGEINT)"
+    return f"""{line}.orderqty AS quantity, {line}.unitprice AS unit_price,
+       CAST({dec4(g4)} AS DECIMAL(19,4)) AS gross_revenue,
+       CAST({dec4(hdiv(n8, ten))} AS DECIMAL(19,4)) AS net_revenue,
+       CAST({dec4(c4)} AS DECIMAL(19,4)) AS total_cost,
+       CAST({dec4(hdiv(f'{n8} - {c4} * 10000', ten))} AS DECIMAL(19,4)) AS gross_profit,
+       CAST(CASE WHEN {n8} > 0 THEN {dec4(hdiv(f'({n8} - {c4} * 10000) * 10000', n8))} ELSE 0 END
+            AS DECIMAL(10,4)) AS margin,
+       CAST({dec4(hdiv(f'{fr} * {n8}', f'{st} * 10000'))} AS DECIMAL(19,4)) AS freight,
+       CAST({dec4(hdiv(f'{tx} * {n8}', f'{st} * 10000'))} AS DECIMAL(19,4)) AS tax"""
+
+
+def _run_tables(at: str, n: str) -> str:
+    return ",\n".join([
+        f"d{n} AS ({state('order_detail', 'salesorderdetailid', at)})",
+        f"h{n} AS ({state('order_header', 'salesorderid', at)})",
+        f"p{n} AS ({state('product', 'productid', at)})",
+        f"ca{n} AS ({state('customer_account', 'customerid', at)})",
+        f"pe{n} AS ({state('person', 'businessentityid', at)})",
+        f"sp{n} AS ({state('sales_person', 'businessentityid', at)})",
+        f"st{n} AS ({state('sales_territory', 'territoryid', at)})",
+        f"so{n} AS ({state('special_offer', 'specialofferid', at)})",
+        f"rep{n} AS (SELECT sp.businessentityid AS id, greatest(sp.modifieddate, pe.modifieddate) AS t, "
+        f"sp.jobtitle FROM sp{n} sp JOIN pe{n} pe ON sp.businessentityid = pe.businessentityid)",
+        f"lines{n} AS (SELECT d.*, h.orderdate, h.customerid, h.salespersonid, h.territoryid, h.subtotal, "
+        f"h.taxamt, h.freight, greatest(d.modifieddate, h.modifieddate) AS change_time "
+        f"FROM d{n} d JOIN h{n} h ON d.salesorderid = h.salesorderid)",
+    ])
+
+
+def _insert_rows(n: str, lines: str, reps: str, run_at: str) -> str:
+    """Whole fact rows inserted by run ``n`` for the given line states."""
+    return f"""
+  SELECT l.salesorderdetailid AS line_id, l.salesorderid AS order_id, CAST(l.orderdate AS DATE) AS order_date,
+         l.productid AS product_id, l.customerid AS customer_id, r.id AS salesperson_id,
+         t.territoryid AS territory_id, o.specialofferid AS promotion_id,
+         {_measures('l', 'l', 'p.standardcost')},
+         CAST(l.unitpricediscount AS DECIMAL(19,4)) AS discount_rate, p.standardcost AS standard_cost,
+         {run_at} AS loaded_at, {run_at} AS updated_at
+  FROM {lines} l JOIN p{n} p ON l.productid = p.productid JOIN ca{n} c ON l.customerid = c.customerid
+  LEFT JOIN {reps} r ON l.salespersonid = r.id
+  LEFT JOIN st{n} t ON l.territoryid = t.territoryid
+  LEFT JOIN so{n} o ON l.specialofferid = o.specialofferid"""
+
+
+_R1 = "TIMESTAMP '2024-01-01 00:00:00'"
+_R2 = "TIMESTAMP '2026-01-01 00:00:00'"
+
+# A refresh at 2024-01-01 on rows seen by then, then one at 2026-01-01 loading changes since its mark.
+INCREMENTAL_WAREHOUSE_REFRESH_SQL = f"""
+WITH {_run_tables(_R1, '1')},
+{_run_tables(_R2, '2')},
+mark AS (SELECT max(change_time) AS m FROM lines1),
+rep_mark AS (SELECT max(t) AS m FROM rep1),
+dimrep1 AS (SELECT id FROM rep1 WHERE jobtitle IS NOT NULL),
+dimrep2 AS (SELECT id FROM dimrep1
+            UNION SELECT id FROM rep2 WHERE jobtitle IS NOT NULL AND t > (SELECT m FROM rep_mark)),
+run1 AS ({_insert_rows('1', 'lines1', 'dimrep1', _R1)}),
+changed AS (SELECT * FROM lines2 WHERE change_time > (SELECT m FROM mark)),
+updated AS (
+  SELECT r.line_id, r.order_id, r.order_date, r.product_id, r.customer_id, r.salesperson_id,
+         r.territory_id, r.promotion_id,
+         {_measures('c', 'c', 'p.standardcost')},
+         r.discount_rate, r.standard_cost, r.loaded_at, {_R2} AS updated_at,
+         r.freight AS kept_freight, r.tax AS kept_tax
+  FROM run1 r JOIN changed c ON c.salesorderdetailid = r.line_id
+  JOIN p2 p ON c.productid = p.productid JOIN ca2 a ON c.customerid = a.customerid),
+fresh AS ({_insert_rows('2', 'changed', 'dimrep2', _R2)}
+  WHERE l.salesorderdetailid NOT IN (SELECT line_id FROM run1)),
+merged AS (
+  SELECT * EXCLUDE (freight, tax, kept_freight, kept_tax), kept_freight AS freight, kept_tax AS tax
+  FROM updated
+  UNION ALL
+  SELECT r.* EXCLUDE (freight, tax), r.freight, r.tax FROM run1 r
+  WHERE r.line_id NOT IN (SELECT line_id FROM updated)
+  UNION ALL
+  SELECT * EXCLUDE (freight, tax), freight, tax FROM fresh)
+SELECT line_id, order_id, order_date, product_id, customer_id, salesperson_id, territory_id,
+       promotion_id, quantity, unit_price, discount_rate, standard_cost, gross_revenue, net_revenue,
+       total_cost, gross_profit, margin, freight, tax, loaded_at, updated_at
+FROM merged
+"""

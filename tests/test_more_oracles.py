@@ -52,3 +52,11 @@ def test_streams_and_empty_reports_match_sql(spark):
     }
     for name, sql in cases.items():
         assert_same_rows(getattr(jobs, name)(spark, location), con, sql)
+
+
+def test_incremental_refresh_matches_sql(spark):
+    from starloom.plans.refresh_sql import INCREMENTAL_WAREHOUSE_REFRESH_SQL
+
+    location = data_dir("sf0.01")
+    assert_same_rows(jobs.incremental_warehouse_refresh(spark, location), duck(location),
+                     INCREMENTAL_WAREHOUSE_REFRESH_SQL)
