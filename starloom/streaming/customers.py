@@ -51,7 +51,13 @@ def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
         schema = struct_type(SOURCE_COLUMNS[table])
         cols = [c for c, _ in SOURCE_COLUMNS[table]]
         held = wh.read_table(f"{table}_state", schema)
-        merged = latest_state(held.unionByName(batch.filter(F.col("kind") == kind).select(*cols)), key)
+        arrived = batch.filter(F.col("kind") == kind).select(*cols)
+        if arrived.isEmpty():
+            # Nothing of this table in the batch: its state stays as published.
+            states[table] = held
+            changed[kind] = held.select(F.col(key).alias("_id")).limit(0)
+            continue
+        merged = latest_state(held.unionByName(arrived), key)
         path = wh.write_unpublished(f"{table}_state", merged)
         written[f"{table}_state"] = path
         states[table] = spark.read.schema(schema).parquet(path)
@@ -76,7 +82,8 @@ def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
                         skip_applied=False)
     if merged.inserted.count():
         written["dim_customer"] = wh.write_unpublished("dim_customer", merged.table)
-    wh.commit_many(written)
+    if written:
+        wh.commit_many(written)
     batch.unpersist()
 
 
