@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from functools import reduce
 
 from starloom.operators.constraints import violations
-from starloom.plans import analytics, approx, audits, history, integrity, kpis, views
+from starloom.plans import analytics, approx, audits, compaction, history, integrity, kpis, views
 from starloom.plans.refresh import refresh_warehouse, table_rules
 from starloom.schemas import PROCESSES, SCD2_DIMENSIONS, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
@@ -507,3 +507,13 @@ def fact_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after one full refresh per day over the whole change log."""
     src = read_sources(spark, source_dir)
     return history.fact_history(src, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+
+
+def fact_update_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: stored fact rows, pending updates and the share of lines they touch.
+
+    Read after the two packaged refreshes; it shows where compaction would
+    rewrite and how much, so it can be scheduled before reads slow down.
+    """
+    wh = incremental_warehouse(spark, source_dir)
+    return compaction.update_backlog(wh)

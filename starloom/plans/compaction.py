@@ -1,0 +1,26 @@
+"""Planning compaction of the merge-on-read fact."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.exact import percent
+from starloom.sources.warehouse import Warehouse
+
+
+def update_backlog(wh: Warehouse) -> DataFrame:
+    """Per order month: stored rows, pending update rows, updated lines and their share in percent."""
+    stored = wh.read_fact_base().groupBy("order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
+    pending = wh.pending_fact_updates()
+    if pending is None:
+        counts = stored.select("order_month").limit(0).withColumns(
+            {"pending_updates": F.lit(0).cast("bigint"), "updated_lines": F.lit(0).cast("bigint")})
+    else:
+        counts = pending.groupBy("order_month").agg(
+            F.count(F.lit(1)).cast("bigint").alias("pending_updates"),
+            F.count_distinct("line_id").cast("bigint").alias("updated_lines"))
+    j = stored.join(counts, "order_month", "left").fillna(0, ["pending_updates", "updated_lines"])
+    share = percent(F.col("updated_lines"), 0, F.col("stored_rows"), 0).alias("updated_share_pct")
+    return j.select("order_month", "stored_rows", "pending_updates", "updated_lines", share).orderBy("order_month")

@@ -88,3 +88,11 @@ def test_compaction_folds_updates_without_changing_the_fact(spark, location):
     assert months > 0 and after.pending_fact_updates() is None
     assert _same(before, after.read(FACT))
     assert _same(after.read(FACT), after.read_fact_base())
+
+
+def test_update_backlog_counts_the_second_runs_updates(spark, location):
+    backlog = jobs.fact_update_backlog(spark, location).collect()
+    state = {r["process"]: r for r in jobs.incremental_warehouse(spark, location).read("load_state").collect()}
+    assert sum(r["pending_updates"] for r in backlog) == state["fato_vendas"]["rows_updated"]
+    stored = jobs.incremental_warehouse(spark, location).read_fact_base().count()
+    assert sum(r["stored_rows"] for r in backlog) == stored
