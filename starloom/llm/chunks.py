@@ -8,9 +8,12 @@ character.  Chunks cut there can be encoded apart and their ids joined.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 
+from starloom.llm.common import Memo
+
 # A space before more white space or at the end of a run needs the general cut.
 _LONG_GAP = re.compile(r" \s")
 _CUT = re.compile(r"(?= \S)")
@@ -64,27 +67,29 @@ class ChunkDictionary:
         return np.array(slots, np.uint32)
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
 class ChunkMemo:
-    """Encodes texts chunk by chunk, remembering the ids of up to ``limit`` chunks.
+    """Encodes texts chunk by chunk, remembering the ids of chunks that come again.
 
-    ``encode`` maps a string to its ids; ``special`` gives the strings that a
-    vocabulary treats as one id.  The memory is emptied when full, so it stays
-    bounded however many texts a worker sees.
+    ``encode`` maps a string to its ids, as bytes; ``special`` gives the strings that a
+    vocabulary treats as one id.
     """
 
-    def __init__(self, encode, special: dict[str, int], limit: int = 500_000):
-        self._limit, self._ids_of = limit, special
+    def __init__(self, encode, special: dict[str, int]):
+        self._ids_of = special
         self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._whole, self._after_space = _Encoded(encode, ""), _Encoded(encode, " ")
+        self._whole = Memo(encode)
+        self._after_space = Memo(lambda part: encode(" " + part))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        if len(self._after_space) + len(self._whole) > self._limit:
-            self._whole.clear()
-            self._after_space.clear()
         if self._special and self._special.search(text):
             pieces = self._special.split(text)
-            return b"".join(np.array([self._ids_of[piece]], "<u4").tobytes() if k % 2 else self._ordinary(piece)
+            return b"".join(id_bytes([self._ids_of[piece]]) if k % 2 else self._ordinary(piece)
                             for k, piece in enumerate(pieces))
         return self._ordinary(text)
 
@@ -95,13 +100,3 @@ class ChunkMemo:
             return b"".join(map(self._whole.__getitem__, cut(text)))
         first, *rest = text.split(" ")
         return (self._whole[first] if first else b"") + b"".join(map(self._after_space.__getitem__, rest))
-
-
-class _Encoded(dict):
-    def __init__(self, encode, prefix: str):
-        super().__init__()
-        self.encode, self.prefix = encode, prefix
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self[part] = np.array(self.encode(self.prefix + part), "<u4").tobytes()
-        return ids

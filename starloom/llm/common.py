@@ -67,3 +67,25 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     sizes = sizes.astype(np.int64)
     index = np.arange(int(sizes.sum())) + np.repeat(starts - starts_of(sizes), sizes)
     return values[index]
+
+
+class Memo(dict):
+    """Results of a function of short strings, kept for the strings that come again.
+
+    Holds at most twice ``limit`` results.  When full, it forgets those that no
+    text asked for since it was full before, so frequent words stay.
+    """
+
+    def __init__(self, function, limit: int = 450_000):
+        super().__init__()
+        self._function, self._limit, self._older = function, limit, {}
+
+    def __missing__(self, key: str):
+        if len(self) >= self._limit:
+            self._older = dict(self)
+            self.clear()
+        value = self._older.get(key)
+        if value is None:
+            value = self._function(key)
+        self[key] = value
+        return value

@@ -17,25 +17,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import documents_text
+from starloom.llm.common import Memo, documents_text
 
 BITS = 128
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
 class Fingerprinter:
-    """Fingerprints texts, remembering the hashes of up to ``limit`` words."""
+    """Fingerprints texts, remembering the hashes of words."""
 
-    def __init__(self, limit: int = 700_000):
-        self._hashes, self._limit = _WordHashes(), limit
+    def __init__(self):
+        self._hashes = Memo(lambda word: xxhash.xxh3_64_intdigest(word) & ~255 | min(len(word), 255))
 
     def fingerprint(self, text: str) -> bytes:
         """The 128 bits of a text; all zero for one without words."""
         words = text.split()
         if not words:
             return bytes(BITS // 8)
-        if len(self._hashes) > self._limit:
-            self._hashes.clear()
         hashes = np.fromiter(map(self._hashes.__getitem__, words), np.uint64, len(words))
         # The low byte of a word's hash holds its length.
         lengths = (hashes & np.uint64(255)).astype(np.float32)
@@ -51,12 +49,6 @@ class Fingerprinter:
         return np.packbits(votes > 0).tobytes()
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word) & ~255 | min(len(word), 255)
-        return value
-
-
 def _scramble(values: np.ndarray) -> np.ndarray:
     """Spread the differences of 64-bit values over all their bits."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import documents_text, starts_of, stored
+from starloom.llm.common import Memo, documents_text, starts_of, stored
 from starloom.llm.components import connected_components
 
 WORDS, THRESHOLD = 5, 0.8
@@ -43,15 +43,7 @@ def shingles(text: str, size: int = WORDS) -> np.ndarray:
     return np.unique(out)
 
 
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 700_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hash = _Hashes().__getitem__
+_word_hash = Memo(xxhash.xxh3_64_intdigest).__getitem__
 
 
 @lru_cache

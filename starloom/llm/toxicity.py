@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.common import documents_text
+from starloom.llm.common import Memo, documents_text
 
 # Most labelled documents of each class that the fit reads, and terms that the model keeps.
 EXAMPLES_PER_CLASS = 4000
@@ -37,20 +37,6 @@ def terms_of(chunk: str) -> list[int]:
     return out
 
 
-class _Memo(dict):
-    """Results of a function of short strings, forgotten when there are too many."""
-
-    def __init__(self, function):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, chunk: str):
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[chunk] = self.function(chunk)
-        return value
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The kept term hashes, ascending, with weights and vectors, and the intercept."""
@@ -164,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             at = np.searchsorted(model.terms, hashes)
             return tuple(int(a) for a, h in zip(at, hashes) if a < len(model.terms) and model.terms[a] == h)
 
-        memo = _Memo(known)
+        memo = Memo(known)
         for batch in batches:
             scores = []
             for text in batch["text"]:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from starloom.llm.chunks import ChunkMemo
+from starloom.llm.chunks import ChunkMemo, id_bytes
+from starloom.llm.common import Memo
+
+# Characters that have no combining forms to normalize.
+_LATIN = regex.compile(r"[\x00-\u024f]*")
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,17 +60,29 @@ def byte_level_memo(data: bytes, pattern: str) -> ChunkMemo:
     """An encoder of whole texts for the JSON of a byte-level BPE tokenizer."""
     vocabulary = read_byte_level(data)
     encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return ChunkMemo(encoding.encode_ordinary, vocabulary.special)
+    return ChunkMemo(lambda chunk: id_bytes(encoding.encode_ordinary(chunk)), vocabulary.special)
 
 
 def word_level_memo(data: bytes) -> ChunkMemo:
-    """An encoder of whole texts for the JSON of a tokenizer that drops white space between words."""
-    tokenizer = Tokenizer.from_str(data.decode())
-    special = {t["content"]: t["id"] for t in json.loads(data)["added_tokens"]}
-    return ChunkMemo(_library_encode(tokenizer), special)
-
+    """An encoder of whole texts for the JSON of a tokenizer of lower-case words without white space.
 
-def _library_encode(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-    return encode
+    Such tokenizers normalize a text, find words by a pattern and merge the
+    letters of each.  For Latin letters Python normalizes and finds the words as
+    the library does, and only the merging is left to it; text in other scripts
+    goes through the whole tokenizer.
+    """
+    spec, tokenizer = json.loads(data), Tokenizer.from_str(data.decode())
+    steps = [step["type"] for step in spec["normalizer"]["normalizers"]]
+    if steps != ["NFC", "Replace", "Lowercase"]:
+        raise ValueError(f"not a tokenizer of lower-case words: it normalizes by {steps}")
+    words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    letters = {b: letter for letter, b in byte_letters().items()}
+    merge = tokenizer.model.tokenize
+    ids_of_word = Memo(lambda word: id_bytes([t.id for t in merge(word.encode().decode("latin-1").translate(letters))]))
+
+    def encode(chunk: str) -> bytes:
+        if _LATIN.fullmatch(chunk):
+            return b"".join(map(ids_of_word.__getitem__, words.findall(chunk.lower())))
+        return id_bytes(tokenizer.encode(chunk, add_special_tokens=False).ids)
+
+    return ChunkMemo(encode, {t["content"]: t["id"] for t in spec["added_tokens"]})
