@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.chunks import ChunkDictionary
-from starloom.llm.common import documents_text, gather, pack, starts_of, stored, unpack
+from starloom.llm.common import documents_text, gather, pack, pack_strings, starts_of, stored, unpack, unpack_strings
 
 # Where byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _BLOCK = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("slots", pa.binary()),
-                    ("words", pa.list_(pa.string())), ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary())])
+                    ("words", pa.binary()), ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary())])
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -55,8 +55,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
                      "doc_id": batch["doc_id"].to_pylist(), "sizes": pack(sizes)}]
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
-                    rows.append({"block": name, "bucket": int(bucket[part[0]]), "slots": pack(part),
-                                 "words": [words.chunks[k] for k in part]})
+                    rows.append({"block": name, "bucket": int(bucket[part[0]]), "slots": pack(np.diff(part, prepend=0)),
+                                 "words": pack_strings([words.chunks[k] for k in part])})
             yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK)
 
     def encode(batches):
@@ -65,10 +65,11 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                for word in row["words"]:
+                words = unpack_strings(row["words"])
+                for word in words:
                     if word not in known:
                         known[word] = encoding.encode_ordinary(word)
-                ids = [known[word] for word in row["words"]]
+                ids = [known[word] for word in words]
                 rows.append({"block": row["block"], "slots": row["slots"],
                              "sizes": pack(np.array([len(i) for i in ids])),
                              "ids": pack(np.array([i for word_ids in ids for i in word_ids]))})
@@ -80,6 +81,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
         count = sum(len(slots) for slots, _, _ in of_word)
         starts, sizes, ids, base = np.zeros(count, np.int64), np.zeros(count, np.int64), [], 0
         for slots, lengths, values in of_word:
+            slots = np.cumsum(slots)
             starts[slots], sizes[slots] = base + starts_of(lengths), lengths
             ids.append(values)
             base += len(values)
@@ -98,7 +100,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
                                  "ids": pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32()))}))
         return pa.concat_tables(out)
 
-    schema = "block string, bucket int, slots binary, words array<string>, doc_id array<bigint>, sizes binary"
+    schema = "block string, bucket int, slots binary, words binary, doc_id array<bigint>, sizes binary"
     parts = stored(documents_text(docs).mapInArrow(blocks, schema), "word-blocks")
     ids_of_words = (parts.where(F.col("bucket").isNotNull()).select("block", "bucket", "slots", "words")
                     .repartition(buckets, "bucket")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.session import scratch_root
 
+# Compression level of packed columns; they cross the network.
+LEVEL = 9
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
@@ -48,7 +52,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def pack(values: np.ndarray) -> bytes:
     """Compress 32-bit integers; their bytes are grouped by significance first, which packs small ones well."""
     planes = np.ascontiguousarray(values, dtype="<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes())
+    return zstandard.compress(planes.tobytes(), LEVEL)
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -57,6 +61,16 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
+def pack_strings(values: list[str]) -> bytes:
+    """Compress strings."""
+    return zstandard.compress(json.dumps(values, ensure_ascii=False).encode(), LEVEL)
+
+
+def unpack_strings(data: bytes) -> list[str]:
+    """The strings that ``pack_strings`` compressed."""
+    return json.loads(zstandard.decompress(data))
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Offset of each run when runs of these sizes lie end to end."""
     return np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64) if len(sizes) else np.zeros(0, np.int64)
