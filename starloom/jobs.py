@@ -10,23 +10,24 @@ functions in ``starloom.plans`` take them as arguments for other uses.
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from functools import reduce
-
 from starloom.operators.constraints import violations
-from starloom.plans import analytics, approx, audits, compaction, history, integrity, kpis, views
+from starloom.plans import analytics, approx, audits, history, integrity, kpis, views
 from starloom.plans.refresh import refresh_warehouse, table_rules
-from starloom.schemas import PROCESSES, SCD2_DIMENSIONS, WAREHOUSE_COLUMNS
+from starloom.schemas import SCD2_DIMENSIONS, SOURCE_TABLES, WAREHOUSE_COLUMNS
 from starloom.session import ensure_checkpoint_dir
-from starloom.sources.landed import read_sources
+from starloom.sources import files
+from starloom.sources.landed import read_sources, table_path
+from starloom.sources.warehouse import FACT, Warehouse
 from starloom.streaming import customers, marks, order_lines
 from starloom.streaming.sources import landed_stream, run_until_caught_up
-from starloom.sources.warehouse import FACT, Warehouse
 
 # Packaged parameters of the jobs.
 REPORT_TIME = datetime(2026, 1, 1)          # run time of the daily refresh the reports read
@@ -39,35 +40,34 @@ LATE_CHANGE_MARK = datetime(2025, 7, 1)     # mark of the late-change month repo
 ADVANCE_FROM_MARK = datetime(2025, 6, 1)    # starting mark of the mark-advance report
 
 # Bump when the stored layout or load rules change, so older warehouses are not reused.
-WAREHOUSE_FORMAT = "1"
-
+WAREHOUSE_FORMAT = "2"
 
-def _warehouse_root(spark: SparkSession, source_dir: str, label: str) -> str:
-    scratch = ensure_checkpoint_dir(spark)
-    digest = hashlib.sha1(f"{os.path.abspath(source_dir)}|{label}|{WAREHOUSE_FORMAT}".encode())
-    return f"{scratch}/starloom/warehouses/{digest.hexdigest()[:16]}"
 
+def _built(spark: SparkSession, source_dir: str, label: str, build: Callable[[str], object]) -> str:
+    """The folder that ``build`` filled from the source tables as they are now.
 
-def _is_complete(wh: Warehouse, run_ts: datetime) -> bool:
-    if not wh.exists("load_state"):
-        return False
-    rows = wh.read("load_state").collect()
-    done = {r["process"] for r in rows if r["last_run_at"] == run_ts and r["status"] == "OK"}
-    return set(PROCESSES) <= done
+    Its name depends on every source file's path, size and modification time,
+    so changed sources are loaded anew.  Each build works in a folder of its own
+    and is moved into place when complete; sessions that build at the same time
+    never mix, and a build that stopped is never read.
+    """
+    sources = files.fingerprint(spark, [table_path(source_dir, name) for name in SOURCE_TABLES])
+    digest = hashlib.sha256(f"{sources}|{label}|{WAREHOUSE_FORMAT}".encode()).hexdigest()[:16]
+    root = f"{ensure_checkpoint_dir(spark)}/starloom/{digest}"
+    if not files.exists(spark, root):
+        own = f"{root}.{uuid.uuid4().hex[:8]}"
+        build(own)
+        if files.exists(spark, root):
+            return own
+        files.rename(spark, own, root)
+    return root
 
 
 def prepared_warehouse(spark: SparkSession, source_dir: str,
                        run_ts: datetime = REPORT_TIME) -> Warehouse:
-    """A warehouse loaded from empty by one full refresh at ``run_ts`` (built once, then reused).
-
-    A build that stopped midway is simply resumed: the refresh is restart-safe.
-    """
-    root = _warehouse_root(spark, source_dir, f"full@{run_ts.isoformat()}")
-    wh = Warehouse(spark, root)
-    if not _is_complete(wh, run_ts):
-        refresh_warehouse(spark, source_dir, root, run_ts)
-        wh = Warehouse(spark, root)
-    return wh
+    """A warehouse loaded from empty by one full refresh at ``run_ts`` (built once, then reused)."""
+    return Warehouse(spark, _built(spark, source_dir, f"full@{run_ts.isoformat()}",
+                                   lambda root: refresh_warehouse(spark, source_dir, root, run_ts)))
 
 
 # ---------------------------------------------------------------- KPI reports
@@ -184,12 +184,14 @@ def salesperson_dimension_scd2(spark: SparkSession, source_dir: str) -> DataFram
 DIMENSION_OUTPUT = {t: [c for c, _ in WAREHOUSE_COLUMNS[t] if c != "source_modified_at"]
                     for t in ["dim_product", "dim_customer", "dim_salesperson"]}
 
-LOAD_STATE_OUTPUT = ["process", "last_run_at", "watermark", "rows_inserted", "rows_updated", "status"]
+def _load_state(wh: Warehouse) -> DataFrame:
+    return wh.read("load_state").select("process", "last_run_at", "watermark", F.col("rows_inserted").cast("int"),
+                                        F.col("rows_updated").cast("int"), "status")
 
 
 def full_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load state after one complete refresh from an empty warehouse."""
-    return prepared_warehouse(spark, source_dir).read("load_state").select(*LOAD_STATE_OUTPUT)
+    return _load_state(prepared_warehouse(spark, source_dir))
 
 
 # ---------------------------------------------------------------- source audits
@@ -248,8 +250,13 @@ def orphan_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def constraint_violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule violations of the eight warehouse tables (a correct build has none)."""
-    wh = prepared_warehouse(spark, source_dir)
+    """Every rule that the eight warehouse tables break, with its number of violations.
+
+    The tables are loaded without the check that normally stops a load at the
+    first table with a violation.
+    """
+    wh = Warehouse(spark, _built(spark, source_dir, f"unchecked@{REPORT_TIME}",
+                                 lambda root: refresh_warehouse(spark, source_dir, root, REPORT_TIME, checked=False)))
     dims = _dims(wh)
     rules = table_rules()
     tables = dict(dims, fact_sales=wh.read(FACT), load_state=wh.read("load_state"))
@@ -286,8 +293,9 @@ def run_refreshes(spark: SparkSession, source_dir: str, root: str, run_times: li
 
 def incremental_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse loaded at the first run time and then incrementally at the report time."""
-    root = _warehouse_root(spark, source_dir, f"incremental@{FIRST_RUN_TIME}|{REPORT_TIME}")
-    return run_refreshes(spark, source_dir, root, [FIRST_RUN_TIME, REPORT_TIME])
+    return Warehouse(spark, _built(
+        spark, source_dir, f"incremental@{FIRST_RUN_TIME}|{REPORT_TIME}",
+        lambda root: run_refreshes(spark, source_dir, root, [FIRST_RUN_TIME, REPORT_TIME])))
 
 
 def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,16 +306,18 @@ def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataF
 
 def refresh_replay_no_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load state after a refresh rerun the next day over unchanged sources."""
-    root = _warehouse_root(spark, source_dir, f"replay@{REPORT_TIME}|{NEXT_DAY_TIME}")
-    wh = run_refreshes(spark, source_dir, root, [REPORT_TIME, NEXT_DAY_TIME])
-    return wh.read("load_state").select(*LOAD_STATE_OUTPUT)
+    wh = Warehouse(spark, _built(
+        spark, source_dir, f"replay@{REPORT_TIME}|{NEXT_DAY_TIME}",
+        lambda root: run_refreshes(spark, source_dir, root, [REPORT_TIME, NEXT_DAY_TIME])))
+    return _load_state(wh)
 
 
 def refresh_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Version counts per Type 2 key after a second refresh that stopped and was restarted."""
-    root = _warehouse_root(spark, source_dir, f"restart@{FIRST_RUN_TIME}|{REPORT_TIME}")
-    wh = run_refreshes(spark, source_dir, root, [FIRST_RUN_TIME, REPORT_TIME],
-                       stop_before_last_fact=True)
+    wh = Warehouse(spark, _built(
+        spark, source_dir, f"restart@{FIRST_RUN_TIME}|{REPORT_TIME}",
+        lambda root: run_refreshes(spark, source_dir, root, [FIRST_RUN_TIME, REPORT_TIME],
+                                   stop_before_last_fact=True)))
     parts = [integrity.version_counts(t, wh.read(t)) for t in SCD2_DIMENSIONS]
     return reduce(DataFrame.unionByName, parts)
 
@@ -320,29 +330,28 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _snapshot_before(wh: Warehouse, table: str, run_ts: datetime) -> DataFrame | None:
-    """The table as committed by the refresh at ``run_ts`` (before any later refresh wrote it)."""
-    history = wh.commits()
-    state_seq = None
-    for t, path, seq in history:
-        if t == "load_state":
-            rows = wh.read_committed("load_state", path).collect()
-            if rows and all(r["last_run_at"] == run_ts for r in rows):
-                state_seq = seq
-    if state_seq is None:
-        return None
-    paths = [path for t, path, seq in history if t == table and seq < state_seq]
-    return wh.read_committed(table, paths[-1]) if paths else None
+    """The table as published when the refresh at ``run_ts`` ended (before any later refresh wrote it)."""
+    for tables in reversed(wh.manifests()):
+        state = wh.read_committed("load_state", tables["load_state"]).collect() if "load_state" in tables else []
+        if state and all(r["last_run_at"] == run_ts for r in state):
+            return wh.read_committed(table, tables[table])
+    return None
 
 
 def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Malformed Type 2 history after the two refreshes; raises when there is any."""
+    """Malformed Type 2 history after the two refreshes; raises when there is any.
+
+    The problems are written to a table beside the warehouse, which the error names.
+    """
     wh = incremental_warehouse(spark, source_dir)
     parts = [integrity.scd2_problems(t, wh.read(t), _snapshot_before(wh, t, FIRST_RUN_TIME))
              for t in SCD2_DIMENSIONS]
-    problems = reduce(DataFrame.unionByName, parts)
-    found = problems.limit(20).collect()
+    path = f"{wh.root}/reports/history-problems-{uuid.uuid4().hex}"
+    reduce(DataFrame.unionByName, parts).write.parquet(path)
+    problems = spark.read.parquet(path)
+    found = problems.count()
     if found:
-        raise integrity.IntegrityError(f"Type 2 history problems, e.g. {found}")
+        raise integrity.IntegrityError(f"{found} Type 2 history problems, listed in {path}")
     return problems
 
 
@@ -415,7 +424,7 @@ def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = []
     for name, report in reports.items():
         path = f"{run_dir}/{name}"
-        report.coalesce(1).write.mode("overwrite").parquet(path)
+        report.write.mode("overwrite").parquet(path)
         listed.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("report"), F.col("rows").cast("bigint"),
                               F.lit(path).alias("location")))
@@ -450,56 +459,47 @@ def salesperson_history_replay(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------- streams
-def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
-    return _warehouse_root(spark, source_dir, f"stream:{name}")
+def _order_streams(spark: SparkSession, source_dir: str) -> str:
+    """The folder of the newest order lines and headers, kept from both streams until they are caught up."""
+    def follow(root: str) -> None:
+        queries = order_lines.start_order_streams(landed_stream(spark, source_dir, "order_detail"),
+                                                  landed_stream(spark, source_dir, "order_header"), root)
+        for query in queries:
+            run_until_caught_up(query)
+    return _built(spark, source_dir, "stream:orders", follow)
 
 
 def streaming_order_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact kept current from order-line and header streams, upserted by line id."""
     wh = prepared_warehouse(spark, source_dir)
-    root = _stream_root(spark, source_dir, "order_lines")
-    events = order_lines.order_events(landed_stream(spark, source_dir, "order_detail"),
-                                      landed_stream(spark, source_dir, "order_header"))
-    run_until_caught_up(order_lines.start_fact_ingest(events, _dims(wh), f"{root}/fact_log",
-                                                      f"{root}/checkpoint"))
-    return order_lines.fact_view(spark, f"{root}/fact_log")
+    return order_lines.fact_view(spark, _order_streams(spark, source_dir), _dims(wh))
 
 
 def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly net revenue and line count kept current from the order streams."""
     wh = prepared_warehouse(spark, source_dir)
-    root = _stream_root(spark, source_dir, "monthly_revenue")
-    products = wh.read("dim_product").filter(F.col("is_current")).select("product_id")
-    customers = wh.read("dim_customer").filter(F.col("is_current")).select("customer_id")
-    events = order_lines.qualified_order_events(landed_stream(spark, source_dir, "order_detail"),
-                                                landed_stream(spark, source_dir, "order_header"),
-                                                products, customers)
-    run_until_caught_up(order_lines.start_monthly_revenue(events, f"{root}/deltas",
-                                                          f"{root}/checkpoint"))
-    return order_lines.monthly_revenue_view(spark, f"{root}/deltas")
+    return order_lines.monthly_revenue_view(spark, _order_streams(spark, source_dir), _dims(wh))
 
 
 def streaming_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current customer rows kept up to date from account, person and store streams."""
-    root = _stream_root(spark, source_dir, "customers")
     static = read_sources(spark, source_dir, ["contact_point", "entity_address", "sales_territory"],
                           visible_at=REPORT_TIME)
     events = customers.customer_change_events(landed_stream(spark, source_dir, "customer_account"),
                                               landed_stream(spark, source_dir, "person"),
                                               landed_stream(spark, source_dir, "retail_store"))
-    run_until_caught_up(customers.start_customer_changes(spark, events, static, root,
-                                                         f"{root}/checkpoint"))
+    root = _built(spark, source_dir, "stream:customers", lambda own: run_until_caught_up(
+        customers.start_customer_changes(spark, events, static, own, f"{own}/checkpoint")))
     return customers.current_customers(spark, root)
 
 
 def streaming_load_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each load process's high-water mark tracked over the change-log streams."""
-    root = _stream_root(spark, source_dir, "marks")
     names = ["sales_territory", "special_offer", "product", "customer_account", "person",
              "retail_store", "sales_person", "order_header", "order_detail"]
     streams = {n: landed_stream(spark, source_dir, n) for n in names}
-    run_until_caught_up(marks.start_load_marks(spark, marks.mark_events(streams), root,
-                                               f"{root}/checkpoint"))
+    root = _built(spark, source_dir, "stream:marks", lambda own: run_until_caught_up(
+        marks.start_load_marks(spark, marks.mark_events(streams), own, f"{own}/checkpoint")))
     return marks.current_marks(spark, root)
 
 
@@ -507,13 +507,3 @@ def fact_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after one full refresh per day over the whole change log."""
     src = read_sources(spark, source_dir)
     return history.fact_history(src, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
-
-
-def fact_update_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per order month: stored fact rows, pending updates and the share of lines they touch.
-
-    Read after the two packaged refreshes; it shows where compaction would
-    rewrite and how much, so it can be scheduled before reads slow down.
-    """
-    wh = incremental_warehouse(spark, source_dir)
-    return compaction.update_backlog(wh)

@@ -8,21 +8,12 @@ stay in its exact sparse modes, large ones in a fixed-size array, so a month
 holding a third of all orders costs no more memory than any other; the
 sketches merge, so partial aggregation happens map-side.  Revenue stays an
 exact decimal sum.
-
-The best-selling product groups come from a weighted Misra–Gries summary: a
-single pass keeps at most ``capacity`` counters per partition; summaries
-merge by adding counters, and every estimate undercounts its group by at most
-total weight ÷ (capacity + 1).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.plans.kpis import REV
 
@@ -71,49 +62,16 @@ def discount_distinct_orders(fact: DataFrame, promotions: DataFrame) -> DataFram
                  _orders_estimate()))
 
 
-def _misra_gries(keys: list[str], weight: str, capacity: int):
-    """Per-partition weighted Misra–Gries summary as a ``mapInPandas`` function."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: pd.Series | None = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            part = batch.groupby(keys, dropna=False, sort=False)[weight].sum()
-            counters = part if counters is None else counters.add(part, fill_value=0.0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        if counters is not None and len(counters):
-            yield counters.rename("weight").reset_index()
-
-    return summarize
-
-
-def top_groups(df: DataFrame, keys: list[str], weight: str, n: int, capacity: int) -> DataFrame:
-    """The ``n`` groups with the largest total ``weight`` (non-negative), with estimates.
-
-    Each estimate is at most total weight ÷ (capacity + 1) below the exact
-    group total.  Every task holds at most ``capacity`` counters plus one
-    Arrow batch, whatever the number of groups.
-    """
-    fields = [df.schema[k] for k in keys] + [T.StructField("weight", T.DoubleType())]
-    rows = df.select(*keys, F.col(weight).cast("double").alias(weight))
-    summaries = rows.mapInPandas(_misra_gries(keys, weight, capacity), T.StructType(fields))
-    merged = summaries.groupBy(*keys).agg(F.sum("weight").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), *keys).limit(n)
-
-
-def top_product_groups(fact: DataFrame, products: DataFrame, n: int = 10,
-                       capacity: int = 2000) -> DataFrame:
-    """Best-selling (name, category, subcategory) groups by revenue in one bounded pass.
+def top_product_groups(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """Best-selling (name, category, subcategory) groups by revenue in one pass.
 
-    With the default capacity each estimate is within 0.05% of total revenue.
+    Revenue is summed per product version first, so each task holds one sum for
+    every row of the product catalogue, however many lines were sold.
     """
     prod = F.broadcast(products.filter(F.col("is_current"))
                        .select("product_key", "product_name", "category", "subcategory"))
-    joined = fact.select("product_key", "net_revenue").join(prod, "product_key")
-    top = top_groups(joined, ["product_name", "category", "subcategory"], "net_revenue", n, capacity)
-    return top.select("product_name", "category", "subcategory",
-                      F.col("estimate").alias("revenue_estimate"))
+    sold = fact.groupBy("product_key").agg(F.sum("net_revenue").alias("revenue"))
+    groups = ["product_name", "category", "subcategory"]
+    return (sold.join(prod, "product_key").groupBy(*groups)
+            .agg(F.sum("revenue").cast("double").alias("revenue_estimate"))
+            .orderBy(F.desc("revenue_estimate"), *groups).limit(n))

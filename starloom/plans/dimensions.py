@@ -214,9 +214,13 @@ def customer_rows(customer_account: DataFrame, person: DataFrame, retail_store:
     terr = F.broadcast(latest_state(sales_territory, "territoryid").select(
         F.col("territoryid").alias("_tid"), F.col("name").alias("_terr"),
         F.col("grupo").alias("_region"), F.col("countryregioncode").alias("_country")))
-    j = (acct.join(ppl, acct["personid"] == ppl["_pid"], "left")
-         .join(store, acct["storeid"] == store["_sid"], "left")
-         .join(contacts, acct["personid"] == contacts["_cid"], "left")
+    # Most accounts have no store.  Negative stand-ins, which no row has as its
+    # id, deal them to all tasks instead of one.
+    person_id = F.coalesce(acct["personid"], -1 - acct["customerid"])
+    store_id = F.coalesce(acct["storeid"], -1 - acct["customerid"])
+    j = (acct.join(ppl, person_id == ppl["_pid"], "left")
+         .join(store, store_id == store["_sid"], "left")
+         .join(contacts, person_id == contacts["_cid"], "left")
          .join(terr, acct["territoryid"] == terr["_tid"], "left")
          .join(addr, acct["customerid"] == addr["_aid"], "left"))
     person_name = F.concat(F.col("firstname"), F.lit(" "), F.col("lastname"))

@@ -178,3 +178,12 @@ def merge_fact(stored: DataFrame, incoming: DataFrame, run_ts: datetime,
     updates = tagged.filter(F.col("_stored_month").isNotNull()).select(
         "line_id", F.col("_stored_month").alias("order_month"), *update_cols)
     return FactMerge(inserted, updates)
+
+
+def apply_updates(stored: DataFrame, updates: DataFrame, update_cols: list[str] | None = None) -> DataFrame:
+    """Stored fact rows with the updated columns of those lines that have an update."""
+    update_cols = update_cols or UPDATE_COLUMNS
+    new = updates.select(F.col("line_id").alias("_line"), F.struct(*update_cols).alias("_new"))
+    joined = stored.join(new, stored["line_id"] == new["_line"], "left")
+    return joined.select(*[F.when(F.col("_line").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c)
+                           if c in update_cols else F.col(c) for c in stored.columns])

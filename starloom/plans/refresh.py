@@ -22,11 +22,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.literals import ts_lit
+from starloom.functions.calendar import month_key
 from starloom.operators.constraints import TableRules, enforce
 from starloom.plans import dimensions as D
 from starloom.plans import facts as FCT
-from starloom.schemas import (EPOCH, PROCESS_CUSTOMER, PROCESS_DATE, PROCESS_FACT,
+from starloom.schemas import (DIMENSIONS, EPOCH, PROCESS_CUSTOMER, PROCESS_DATE, PROCESS_FACT,
                               PROCESS_PRODUCT, PROCESS_PROMOTION, PROCESS_SALESPERSON,
                               PROCESS_TERRITORY, PROCESSES, warehouse_schema)
 from starloom.sources.landed import read_sources
@@ -105,18 +105,24 @@ def table_rules() -> dict[str, TableRules]:
 def setup_warehouse(wh: Warehouse) -> None:
     """Seed one state row per process that lacks one; existing marks stay.
 
-    Tables that were never written read as empty tables of their declared
-    schema, so nothing else has to be created up front.
+    All eight tables exist afterwards, empty before their first load, so other
+    readers of the warehouse folder find them.
     """
     spark = wh.spark
+    written = {}
+    for table in [*DIMENSIONS, FACT]:
+        if not wh.exists(table):
+            written[f"{FACT}@0" if table == FACT else table], _ = wh.stage_snapshot(
+                table, spark.createDataFrame([], warehouse_schema(table)))
     state = wh.read("load_state")
     known = {r["process"] for r in state.select("process").collect()}
     missing = [p for p in PROCESSES if p not in known]
-    if missing or not wh.exists("load_state"):
+    if missing:
         seed = spark.createDataFrame(
             [(p, EPOCH, EPOCH, 0, 0, "OK", None) for p in missing], warehouse_schema("load_state"))
-        path, _ = wh.stage_snapshot("load_state", state.unionByName(seed))
-        wh.commit("load_state", path)
+        written["load_state"], _ = wh.stage_snapshot("load_state", state.unionByName(seed))
+    if written:
+        wh.commit_many(written)
 
 
 @dataclass
@@ -129,12 +135,13 @@ class ProcessOutcome:
 
 
 def _publish_dimension(wh: Warehouse, table: str, load: D.DimensionLoad,
-                       rules: TableRules) -> tuple[int, int]:
+                       rules: TableRules | None) -> tuple[int, int]:
     inserted = load.inserted.count()
     updated = load.updated_keys.count()
     if inserted or updated:
         path, staged = wh.stage_snapshot(table, load.table)
-        enforce(staged, rules)
+        if rules:
+            enforce(staged, rules)
         wh.commit(table, path)
     return inserted, updated
 
@@ -143,7 +150,7 @@ def _extracted_mark(extracted: DataFrame) -> datetime | None:
     return extracted.agg(F.max("source_modified_at")).first()[0]
 
 
-def _run_dimension(wh: Warehouse, process: str, table: str, load_fn, rules: TableRules,
+def _run_dimension(wh: Warehouse, process: str, table: str, load_fn, rules: TableRules | None,
                    moves_mark: bool = True) -> ProcessOutcome:
     """Load, check and publish one dimension; returns its counts and new mark."""
     with _step(table):
@@ -156,17 +163,20 @@ def _run_dimension(wh: Warehouse, process: str, table: str, load_fn, rules: Tabl
 
 
 def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root: str,
-                      run_ts: datetime, stop_after_dimensions: bool = False) -> DataFrame:
+                      run_ts: datetime, stop_after_dimensions: bool = False,
+                      checked: bool = True) -> DataFrame:
     """Run one daily refresh at ``run_ts`` and return the load-state table after it.
 
     The run sees source rows changed at or before ``run_ts``.  With
     ``stop_after_dimensions`` the run ends after publishing the dimensions,
     before the fact and before any mark moves (used to rehearse restarts).
+    Without ``checked`` tables are published even if they break their rules,
+    so that all violations can be reported.
     """
     wh = Warehouse(spark, warehouse_root)
     with _step("setup"):
         setup_warehouse(wh)
-    rules = table_rules()
+    rules = table_rules() if checked else {}
     state = {r["process"]: r for r in wh.read("load_state").collect()}
     marks = {p: state[p]["watermark"] for p in PROCESSES}
     run_date = run_ts.date()
@@ -192,7 +202,7 @@ def refresh_warehouse(spark: SparkSession, source_location: str, warehouse_root:
     # changed order lines needs none of them: all run side by side.
     extracted = None
     with ThreadPoolExecutor(max_workers=len(dimension_loads) + 1) as pool:
-        futures = {process: pool.submit(_run_dimension, wh, process, table, load_fn, rules[table],
+        futures = {process: pool.submit(_run_dimension, wh, process, table, load_fn, rules.get(table),
                                         process != PROCESS_DATE)
                    for process, table, load_fn in dimension_loads}
         fact_lines = None
@@ -222,56 +232,48 @@ def extract_fact_lines(src: dict[str, DataFrame], mark: datetime) -> tuple[DataF
     return extracted, {"mark": stats["mark"], "n": stats["n"]}
 
 
-# Pending fact updates are folded into their months once they reach this
-# share of the stored rows.
-COMPACT_RATIO = 0.2
-
 FACT_UPDATE_RULES = TableRules(
     "fact_sales", keys=[(["line_id"], None)],
     not_null=["line_id", "order_month", "quantity", "unit_price", "gross_revenue", "net_revenue"])
 
 
-def _maybe_compact(wh: Warehouse, ratio: float) -> None:
-    pending = wh.pending_fact_updates()
-    if pending is None:
-        return
-    if pending.count() > ratio * wh.read_fact_base().count():
-        wh.compact_fact()
+def _months_of(src: dict[str, DataFrame], extracted: DataFrame) -> list[int]:
+    """Order months that any captured version of the extracted lines' headers names (bounded by the calendar)."""
+    orders = extracted.select("salesorderid").distinct()
+    named = src["order_header"].join(orders, "salesorderid", "left_semi")
+    return [r["m"] for r in named.select(month_key(F.to_date("orderdate")).alias("m")).distinct().collect()]
 
 
 def load_fact(wh: Warehouse, src: dict[str, DataFrame], extract: tuple[DataFrame, dict],
-              run_ts: datetime, rules: dict[str, TableRules],
-              compact_ratio: float = COMPACT_RATIO) -> ProcessOutcome:
-    """Load the extracted order lines into the fact and report counts and the new mark."""
+              run_ts: datetime, rules: dict[str, TableRules]) -> ProcessOutcome:
+    """Load the extracted order lines into the fact and report counts and the new mark.
+
+    Only the months that gain or change a line are written anew, each to a new
+    folder, and all of them are published at once.
+    """
     extracted, stats = extract
-    dims = {t: wh.read(t) for t in ["dim_date", "dim_product", "dim_customer", "dim_salesperson",
-                                    "dim_territory", "dim_promotion"]}
+    dims = {t: wh.read(t) for t in DIMENSIONS}
     inserted = updated = 0
     if stats["n"]:
         measured = FCT.line_measures(FCT.with_product_cost(extracted, src["product"]))
         resolved = FCT.resolve_fact_rows(measured, dims)
-        merged = FCT.merge_fact(wh.read_fact_base().select("line_id", "order_month"), resolved, run_ts)
-        # Checks, counts and the month range shuffle (which samples first) all
-        # reuse the computed rows instead of recomputing the joins.
+        stored = wh.read_fact_months(_months_of(src, extracted))
+        merged = FCT.merge_fact(stored.select("line_id", "order_month"), resolved, run_ts)
         new_rows = merged.inserted.persist(StorageLevel.MEMORY_AND_DISK)
         changes = merged.updates.persist(StorageLevel.MEMORY_AND_DISK)
         with _step("fact checks"):
-            enforce(new_rows, rules["fact_sales"], parents=dims)
-            enforce(changes, FACT_UPDATE_RULES)
+            if rules:
+                enforce(new_rows, rules["fact_sales"], parents=dims)
+                enforce(changes, FACT_UPDATE_RULES)
             inserted, updated = new_rows.count(), changes.count()
         with _step("fact write"):
-            # Both frames were derived from the stored line ids.  Writing into
-            # the fact folder makes Spark recompute cached plans that read it,
-            # so the updates are written first and neither frame is used after
-            # the new rows are appended.
-            if updated:
-                wh.append_fact_updates(changes)
-            if inserted:
-                wh.append_fact_rows(new_rows)
+            months = [r["order_month"] for r in
+                      new_rows.select("order_month").union(changes.select("order_month")).distinct().collect()]
+            if months:
+                contents = FCT.apply_updates(wh.read_fact_months(months), changes).unionByName(new_rows)
+                wh.commit_many(wh.stage_fact_months(contents))
         new_rows.unpersist()
         changes.unpersist()
-        with _step("fact compaction"):
-            _maybe_compact(wh, compact_ratio)
     extracted.unpersist()
     dropped = int(stats["n"]) - inserted - updated
     message = f"{dropped} changed lines dropped for a missing product or customer" if dropped else None

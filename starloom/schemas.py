@@ -166,7 +166,7 @@ WAREHOUSE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     ],
     "load_state": [
         ("process", "string"), ("last_run_at", TS), ("watermark", TS),
-        ("rows_inserted", "int"), ("rows_updated", "int"), ("status", "string"),
+        ("rows_inserted", "bigint"), ("rows_updated", "bigint"), ("status", "string"),
         ("message", "string"),
     ],
 }
@@ -176,13 +176,6 @@ WAREHOUSE_COLUMNS: dict[str, list[tuple[str, str]]] = {
 FACT_UPDATE_COLUMNS = ["quantity", "unit_price", "gross_revenue", "net_revenue", "total_cost",
                        "gross_profit", "margin", "updated_at"]
 
-# One pending update of a stored fact row, kept until the month is compacted.
-FACT_UPDATE_SCHEMA = (
-    [("line_id", "bigint"), ("order_month", "int")]
-    + [(c, t) for c, t in WAREHOUSE_COLUMNS["fact_sales"] if c in FACT_UPDATE_COLUMNS]
-    + [("seq", "bigint")]
-)
-
 DIMENSIONS = ["dim_date", "dim_territory", "dim_promotion", "dim_product",
               "dim_customer", "dim_salesperson"]
 SCD2_DIMENSIONS = ["dim_product", "dim_customer", "dim_salesperson"]

@@ -1,29 +1,23 @@
 """The warehouse's Parquet storage.
 
 Parquet folders cannot be updated in place, and overwriting a folder that the
-same job reads empties it.  The store therefore never overwrites what a
-reader may be scanning:
-
-* Dimensions and the load-state table are written as whole snapshots into new
-  folders (``<table>/snapshot=<n>``).  A snapshot becomes visible only when a
-  row naming it is appended to the commit log, so a job that stops halfway
-  leaves the previous snapshot in force.
-* The fact is one table partitioned by order month and read merge-on-read:
-  new lines are appended to their month, and updates of stored lines (only
-  the few columns a load may rewrite) are appended to a small update set
-  that readers apply on the fly, newest update per line winning.  A load
-  therefore never rewrites stored months, however late its changes arrive.
-  Compaction folds pending updates into exactly the months they touch, by
-  writing those months to a staging folder and swapping them in with a
-  dynamic partition overwrite; until it is recorded, re-applying the same
-  updates is harmless, so readers always see one consistent fact.
-
-The commit log is itself a tiny Parquet table (one row per commit); readers
-take the newest entry per table.  One writer per warehouse is assumed.
+same job reads empties it.  The store therefore writes every new content to a
+new folder and never touches a published one:
+
+* Dimensions and the load-state table are written whole.
+* The fact is kept by order month: a load writes the new contents of exactly
+  the months it changes.
+
+A manifest names the current folder of every table and of every fact month.
+Publishing writes one new manifest, so all changes of a load become visible
+together, and a job that stops before it changes nothing.  Folders are named
+relative to the warehouse, which can therefore be moved as a whole.  One
+writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 import uuid
@@ -32,212 +26,119 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform
-from starloom.operators.state import first_per_key
-from starloom.schemas import (FACT_UPDATE_COLUMNS, FACT_UPDATE_SCHEMA, struct_type,
-                              warehouse_schema)
+from starloom.schemas import warehouse_schema
+from starloom.sources import files
 
 FACT = "fact_sales"
-_UPDATE_ENTRY = "fact_updates@"
-_COMPACTED = "fact_compacted"
+_MONTH = f"{FACT}@"
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pointers: dict[str, str] | None = None
+        self._tables: dict[str, str] | None = None
         self._lock = threading.RLock()
 
-    # -- commit log -------------------------------------------------------
+    # -- manifests --------------------------------------------------------
     @property
-    def _log_path(self) -> str:
-        return f"{self.root}/commit_log"
+    def _manifests(self) -> str:
+        return f"{self.root}/manifests"
+
+    def _manifest(self, name: str) -> dict[str, str]:
+        return json.loads(files.read_text(self.spark, f"{self._manifests}/{name}"))
+
+    def manifests(self) -> list[dict[str, str]]:
+        """The published contents after every commit, oldest first: table or fact month to folder."""
+        return [self._manifest(n) for n in files.names_in(self.spark, self._manifests) if n.endswith(".json")]
 
     def pointers(self) -> dict[str, str]:
-        """Newest committed location of every table (a handful of rows)."""
+        """The current folder of every table and fact month."""
         with self._lock:
-            return dict(self._load_pointers())
-
-    def _load_pointers(self) -> dict[str, str]:
-        if self._pointers is None:
-            try:
-                log = self.spark.read.schema("table string, path string, seq long").parquet(self._log_path)
-                rows = log.groupBy("table").agg(F.max_by("path", "seq").alias("path")).collect()
-                self._pointers = {r["table"]: r["path"] for r in rows}
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._pointers = {}
-        return self._pointers
-
-    def commits(self) -> list[tuple[str, str, int]]:
-        """Every commit as (table, path, sequence), oldest first (one row per table write)."""
-        try:
-            log = self.spark.read.schema("table string, path string, seq long").parquet(self._log_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return []
-        return sorted(((r["table"], r["path"], r["seq"]) for r in log.collect()), key=lambda x: x[2])
-
-    def read_committed(self, table: str, path: str) -> DataFrame:
-        """An earlier committed version of a dimension or state table."""
-        return self.spark.read.schema(warehouse_schema(table)).parquet(path)
+            if self._tables is None:
+                names = [n for n in files.names_in(self.spark, self._manifests) if n.endswith(".json")]
+                self._tables = self._manifest(names[-1]) if names else {}
+            return dict(self._tables)
 
     def commit(self, table: str, path: str) -> None:
         self.commit_many({table: path})
 
     def commit_many(self, paths: dict[str, str]) -> None:
-        """Publish several written tables at once: one log file, so all or none become visible."""
+        """Publish several written tables or fact months at once."""
         with self._lock:
-            seq = time.time_ns()
-            rows = [(table, path, seq) for table, path in paths.items()]
-            (self.spark.createDataFrame(rows, "table string, path string, seq long")
-             .coalesce(1).write.mode("append").parquet(self._log_path))
-            if self._pointers is not None:
-                self._pointers.update(paths)
+            tables = self.pointers() | paths
+            files.write_text(self.spark, f"{self._manifests}/{time.time_ns():020d}.json", json.dumps(tables, indent=1))
+            self._tables = tables
 
     def exists(self, table: str) -> bool:
-        return table in self.pointers()
+        return any(name.partition("@")[0] == table for name in self.pointers())
 
     # -- reading ----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """The committed contents of a table; an empty typed frame before its first write.
-
-        The fact is returned with its pending updates applied.
-        """
+        """The published contents of a table; an empty typed frame before its first write."""
         if table == FACT:
-            return self._reconciled_fact()
-        schema = warehouse_schema(table)
-        path = self.pointers().get(table)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    # -- the fact ------------------------------------------------------------
-    def read_fact_base(self) -> DataFrame:
-        """Stored fact rows as appended or last compacted, without pending updates."""
-        schema = warehouse_schema(FACT)
-        path = self.pointers().get(FACT)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
-
-    def _pending_update_entries(self) -> list[tuple[str, int]]:
-        cutoff = int(self.pointers().get(_COMPACTED, "0"))
-        return [(path, seq) for table, path, seq in self.commits()
-                if table.startswith(_UPDATE_ENTRY) and seq > cutoff]
-
-    def pending_fact_updates(self) -> DataFrame | None:
-        """Update rows not yet folded into the stored months (None when there are none)."""
-        entries = self._pending_update_entries()
-        if not entries:
-            return None
-        return self.spark.read.schema(struct_type(FACT_UPDATE_SCHEMA)).parquet(*[p for p, _ in entries])
-
-    def _reconciled_fact(self) -> DataFrame:
-        base = self.read_fact_base()
-        updates = self.pending_fact_updates()
-        if updates is None:
-            return base
-        newest = first_per_key(updates, ["line_id"], [F.col("updated_at").desc(), F.col("seq").desc()])
-        newest = newest.select(F.col("line_id").alias("_uid"), F.lit(True).alias("_hit"),
-                               *[F.col(c).alias(f"_new_{c}") for c in FACT_UPDATE_COLUMNS])
-        joined = base.join(newest, base["line_id"] == newest["_uid"], "left")
-        return joined.select(*[
-            F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-            if c in FACT_UPDATE_COLUMNS else F.col(c)
-            for c in base.columns])
-
-    def append_fact_rows(self, df: DataFrame) -> None:
-        """Append new fact rows to their order months.
+            return self.read_fact_months(None)
+        return self.read_table(table, warehouse_schema(table))
 
-        Rows are range-partitioned by month, day and line, so a large month is
-        split over many tasks and each task writes few, sorted files.  Files
-        become visible when the write job commits.
-        """
-        path = f"{self.root}/{FACT}"
-        (conform(df, warehouse_schema(FACT))
-         .repartitionByRange("order_month", "date_key", "line_id")
-         .sortWithinPartitions("order_month", "date_key", "line_id")
-         .write.mode("append").partitionBy("order_month").parquet(path))
-        if not self.exists(FACT):
-            self.commit(FACT, path)
-
-    def append_fact_updates(self, df: DataFrame) -> None:
-        """Record updates of stored fact rows and publish them."""
-        seq = time.time_ns()
-        path = f"{self.root}/fact_updates/batch={seq}-{uuid.uuid4().hex[:8]}"
-        conform(df.withColumn("seq", F.lit(seq)), struct_type(FACT_UPDATE_SCHEMA)).write.parquet(path)
-        self.commit(f"{_UPDATE_ENTRY}{seq}", path)
-
-    def compact_fact(self) -> int:
-        """Fold all pending updates into the months they touch; returns the months rewritten."""
-        entries = self._pending_update_entries()
-        if not entries:
-            return 0
-        cutoff = max(seq for _, seq in entries)
-        months = self.pending_fact_updates().select("order_month").distinct()
-        # One row per touched month: bounded by the calendar.
-        rewritten = self._reconciled_fact().join(F.broadcast(months), "order_month", "left_semi")
-        path, staged = self.stage_fact_months(rewritten)
-        count = staged.select("order_month").distinct().count()
-        self.publish_fact_months(path)
-        self.commit(_COMPACTED, str(cutoff))
-        return count
+    def read_fact_months(self, months: list[int] | None) -> DataFrame:
+        """The fact rows of some order months, or of all."""
+        wanted = None if months is None else {f"{_MONTH}{m}" for m in months}
+        folders = [path for name, path in sorted(self.pointers().items())
+                   if name.startswith(_MONTH) and (wanted is None or name in wanted)]
+        return self._scan(folders, warehouse_schema(FACT))
 
     def read_table(self, name: str, schema) -> DataFrame:
-        """Committed contents of a table outside the star schema (empty before its first write)."""
+        """Published contents of any table by its schema (empty before its first write)."""
         path = self.pointers().get(name)
-        if path is None:
+        return self._scan([path] if path else [], schema)
+
+    def read_committed(self, table: str, path: str) -> DataFrame:
+        """An earlier published version of a dimension or state table."""
+        return self.read_folder(path, warehouse_schema(table))
+
+    def read_folder(self, path: str, schema) -> DataFrame:
+        """What a folder of the warehouse holds, published or not."""
+        return self._scan([path], schema)
+
+    def _scan(self, folders: list[str], schema) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
-    def replace_table(self, name: str, df: DataFrame) -> None:
-        """Write a new version of a table outside the star schema and publish it."""
-        self.commit(name, self.write_unpublished(name, df))
+    # -- writing ----------------------------------------------------------
+    @staticmethod
+    def _new_folder(table: str) -> str:
+        return f"{table}/version={time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
     def write_unpublished(self, name: str, df: DataFrame) -> str:
         """Write a new version of a table without publishing it; returns its folder."""
-        path = self._new_path(name)
-        df.write.parquet(path)
-        return path
+        folder = self._new_folder(name)
+        df.write.parquet(f"{self.root}/{folder}")
+        return folder
 
-    # -- writing ----------------------------------------------------------
-    def _new_path(self, table: str) -> str:
-        return f"{self.root}/{table}/snapshot={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    def replace_table(self, name: str, df: DataFrame) -> None:
+        """Write a new version of a table and publish it."""
+        self.commit(name, self.write_unpublished(name, df))
 
     def stage_snapshot(self, table: str, df: DataFrame) -> tuple[str, DataFrame]:
-        """Write a full new version of a dimension or state table without publishing it.
+        """Write a full new version of a warehouse table without publishing it.
 
         Returns the folder and the written rows read back, so checks run on
         stored rows instead of recomputing the plan.
         """
-        path = self._new_path(table)
-        conform(df, warehouse_schema(table)).write.parquet(path)
-        return path, self.spark.read.schema(warehouse_schema(table)).parquet(path)
+        folder = self.write_unpublished(table, conform(df, warehouse_schema(table)))
+        return folder, self.read_committed(table, folder)
 
-    def stage_fact_months(self, df: DataFrame) -> tuple[str, DataFrame]:
-        """Write the new contents of some order months to a staging folder.
+    def stage_fact_months(self, df: DataFrame) -> dict[str, str]:
+        """Write the new contents of some order months without publishing them; returns what to commit.
 
         Rows are range-partitioned by month, day and line, so a large month is
         split over many tasks and each task writes few, sorted files.
         """
-        path = f"{self.root}/staging/{FACT}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        (conform(df, warehouse_schema(FACT))
+        folder = self._new_folder(FACT)
+        (conform(df, warehouse_schema(FACT)).withColumn("month", F.col("order_month"))
          .repartitionByRange("order_month", "date_key", "line_id")
          .sortWithinPartitions("order_month", "date_key", "line_id")
-         .write.partitionBy("order_month").parquet(path))
-        staged = (self.spark.read.schema(warehouse_schema(FACT)).option("basePath", path)
-                  .parquet(path))
-        return path, staged
-
-    def publish_fact_months(self, staged_path: str) -> None:
-        """Replace exactly the staged months in the fact table."""
-        path = f"{self.root}/{FACT}"
-        staged = (self.spark.read.schema(warehouse_schema(FACT)).option("basePath", staged_path)
-                  .parquet(staged_path))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_month").parquet(path))
-        if not self.exists(FACT):
-            self.commit(FACT, path)
+         .write.partitionBy("month").parquet(f"{self.root}/{folder}"))
+        return {f"{_MONTH}{name.partition('=')[2]}": f"{folder}/{name}"
+                for name in files.names_in(self.spark, f"{self.root}/{folder}") if name.startswith("month=")}

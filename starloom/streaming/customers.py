@@ -60,7 +60,7 @@ def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
         merged = latest_state(held.unionByName(arrived), key)
         path = wh.write_unpublished(f"{table}_state", merged)
         written[f"{table}_state"] = path
-        states[table] = spark.read.schema(schema).parquet(path)
+        states[table] = wh.read_folder(path, schema)
         before = held.select(F.col(key).alias("_id"), F.col("modifieddate").alias("_held"))
         now = states[table].select(F.col(key).alias("_id"), "modifieddate")
         changed[kind] = (now.join(before, "_id", "left")

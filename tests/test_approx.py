@@ -57,15 +57,3 @@ def test_top_product_groups_meet_their_guarantees(spark, location):
         assert abs(r["revenue_estimate"] - exact[key]) <= 0.001 * total
         assert exact[key] >= tenth - 0.002 * total
     assert all(key in returned for key, v in exact.items() if v > tenth + 0.002 * total)
-
-
-def test_heavy_hitter_summary_with_tiny_capacity_keeps_its_error_bound(spark):
-    """With capacity 2 per partition, estimates still undercount by at most total / 3."""
-    from starloom.plans.approx import top_groups
-
-    rows = [("a", 50.0)] * 4 + [("b", 30.0)] * 4 + [(f"x{i}", 1.0) for i in range(40)]
-    df = spark.createDataFrame(rows, "k string, w double").repartition(4)
-    total = sum(w for _, w in rows)
-    got = {r["k"]: r["estimate"] for r in top_groups(df, ["k"], "w", 2, capacity=2).collect()}
-    assert set(got) == {"a", "b"}
-    assert 200 - total / 3 <= got["a"] <= 200 and 120 - total / 3 <= got["b"] <= 120

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from starloom import jobs
-from starloom.plans.refresh import refresh_warehouse
-from starloom.schemas import DIMENSIONS
+from starloom.plans.refresh import refresh_warehouse, setup_warehouse
+from starloom.schemas import DIMENSIONS, SOURCE_TABLES
 from starloom.sources.warehouse import FACT, Warehouse
 from tests.helpers import data_dir
 
@@ -19,6 +22,11 @@ def location():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def small():
+    return data_dir("sf0.001")
+
+
 def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -67,32 +75,70 @@ def test_keys_survive_later_runs_and_new_keys_are_larger(spark, location):
 
 def test_marks_never_fall(spark, location):
     wh = jobs.incremental_warehouse(spark, location)
-    states = [wh.read_committed("load_state", path).collect()
-              for table, path, _ in wh.commits() if table == "load_state"]
+    paths = dict.fromkeys(tables["load_state"] for tables in wh.manifests())
+    states = [wh.read_committed("load_state", path).collect() for path in paths]
     for earlier, later in zip(states, states[1:]):
         old = {r["process"]: r["watermark"] for r in earlier}
         for r in later:
             assert r["watermark"] >= old.get(r["process"], r["watermark"])
 
 
-def test_compaction_folds_updates_without_changing_the_fact(spark, location):
-    root = tempfile.mkdtemp(prefix="compact-")
-    for run in (jobs.FIRST_RUN_TIME, jobs.REPORT_TIME):
-        refresh_warehouse(spark, location, root, run)
-    wh = Warehouse(spark, root)
-    assert wh.pending_fact_updates() is not None
-    before = wh.read(FACT).cache()
-    before.count()
-    months = wh.compact_fact()
-    after = Warehouse(spark, root)
-    assert months > 0 and after.pending_fact_updates() is None
-    assert _same(before, after.read(FACT))
-    assert _same(after.read(FACT), after.read_fact_base())
-
-
-def test_update_backlog_counts_the_second_runs_updates(spark, location):
-    backlog = jobs.fact_update_backlog(spark, location).collect()
-    state = {r["process"]: r for r in jobs.incremental_warehouse(spark, location).read("load_state").collect()}
-    assert sum(r["pending_updates"] for r in backlog) == state["fato_vendas"]["rows_updated"]
-    stored = jobs.incremental_warehouse(spark, location).read_fact_base().count()
-    assert sum(r["stored_rows"] for r in backlog) == stored
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["stage_fact_months", "commit_many"])
+@pytest.mark.parametrize("after", [False, True])
+def test_fact_load_stopped_around_a_write_and_rerun_keeps_one_row_per_line(spark, small, monkeypatch, step, after):
+    root = tempfile.mkdtemp(prefix="stopped-")
+    original = getattr(Warehouse, step)
+
+    def stopping(self, argument):
+        fact = step == "stage_fact_months" or any(name.startswith(f"{FACT}@2") for name in argument)
+        if fact and not after:
+            raise _Stopped
+        result = original(self, argument)
+        if fact:
+            raise _Stopped
+        return result
+
+    monkeypatch.setattr(Warehouse, step, stopping)
+    with pytest.raises(_Stopped):
+        refresh_warehouse(spark, small, root, jobs.REPORT_TIME)
+    monkeypatch.undo()
+    refresh_warehouse(spark, small, root, jobs.REPORT_TIME)
+    columns = [c for c in Warehouse(spark, root).read(FACT).columns if not c.endswith("_key")]
+    straight = jobs.prepared_warehouse(spark, small).read(FACT).select(*columns)
+    assert _same(Warehouse(spark, root).read(FACT).select(*columns), straight)
+
+
+def test_changed_sources_change_the_reports(spark, small):
+    copy = tempfile.mkdtemp(prefix="changed-")
+    for name in SOURCE_TABLES:
+        shutil.copy(f"{small}/{name}.parquet", copy)
+    before = jobs.kpi_yearly_growth(spark, copy).agg({"revenue": "sum"}).first()[0]
+    lines = pq.read_table(f"{copy}/order_detail.parquet")
+    pq.write_table(lines.slice(0, lines.num_rows // 2), f"{copy}/order_detail.parquet")
+    assert jobs.kpi_yearly_growth(spark, copy).agg({"revenue": "sum"}).first()[0] < before
+
+
+def test_every_broken_rule_is_reported(spark, small):
+    # Made up for the test: a territory name and a person's name that are too long.
+    copy = tempfile.mkdtemp(prefix="broken-")
+    for name in SOURCE_TABLES:
+        shutil.copy(f"{small}/{name}.parquet", copy)
+    for name in ("sales_territory", "special_offer"):
+        column = {"sales_territory": "name", "special_offer": "type"}[name]
+        rows = pq.read_table(f"{copy}/{name}.parquet")
+        at = rows.schema.get_field_index(column)
+        pq.write_table(rows.set_column(at, column, pa.array(["x" * 150] * rows.num_rows)), f"{copy}/{name}.parquet")
+    found = {(r["table_name"], r["column_name"], r["rule"]) for r in jobs.constraint_violation_report(spark, copy).collect()}
+    assert {("dim_territory", "territory_name", "length"), ("dim_promotion", "discount_type", "length")} <= found
+
+
+def test_setup_creates_all_tables(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="setup-"))
+    setup_warehouse(wh)
+    again = Warehouse(spark, wh.root)
+    assert all(again.exists(table) for table in [*DIMENSIONS, FACT, "load_state"])
+    assert again.read(FACT).count() == 0
