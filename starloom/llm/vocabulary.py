@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import lru_cache
 
 import regex
 import tiktoken
@@ -63,13 +64,15 @@ def byte_level_memo(data: bytes, pattern: str) -> ChunkMemo:
     return ChunkMemo(lambda chunk: id_bytes(encoding.encode_ordinary(chunk)), vocabulary.special)
 
 
+@lru_cache(maxsize=1)
 def word_level_memo(data: bytes) -> ChunkMemo:
     """An encoder of whole texts for the JSON of a tokenizer of lower-case words without white space.
 
     Such tokenizers normalize a text, find words by a pattern and merge the
     letters of each.  For Latin letters Python normalizes and finds the words as
     the library does, and only the merging is left to it; text in other scripts
-    goes through the whole tokenizer.
+    goes through the whole tokenizer.  A worker keeps the encoder, and the words
+    it knows, for its next tasks.
     """
     spec, tokenizer = json.loads(data), Tokenizer.from_str(data.decode())
     steps = [step["type"] for step in spec["normalizer"]["normalizers"]]
