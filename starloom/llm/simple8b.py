@@ -20,21 +20,22 @@ def encode(values: np.ndarray) -> tuple[bytes, bytes]:
     values = np.asarray(values, np.uint64)
     size = len(values)
     padded = np.concatenate((values, np.zeros(60, np.uint64)))
-    selector = np.full(size, ESCAPE, np.int64)
+    selector = np.full(size, ESCAPE, np.int8)
     # From the fewest values a word to the most, so that the fullest layout that fits stays.
     for k in reversed(range(len(LAYOUTS))):
         count, width = LAYOUTS[k]
-        wide = np.concatenate(([0], np.cumsum(padded >> np.uint64(width) != 0)))
+        wide = np.zeros(len(padded) + 1, np.int64)
+        np.cumsum(padded >= np.uint64(1 << width), out=wide[1:])
         fits = wide[count:count + size] == wide[:size]
         if not fits.any():
             break  # then more and narrower values fit nowhere either
-        selector[fits] = k
+        np.copyto(selector, k, where=fits)
     step, at, chain = _COUNTS[selector].tolist(), 0, []
     while at < size:
         chain.append(at)
         at += step[at]
     first = np.array(chain, np.int64)
-    kind = selector[first]
+    kind = selector[first].astype(np.int64)
     words = kind.astype(np.uint64) << np.uint64(60)
     for k in np.unique(kind[kind < ESCAPE]):
         count, width = LAYOUTS[k]

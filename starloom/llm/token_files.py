@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import simple8b
 from starloom.llm.common import documents_text
-from starloom.llm.vocabulary import word_level_memo
+from starloom.llm.vocabulary import lower_case_words
 
 BLOCK_IDS = 1 << 18
 
@@ -36,16 +36,15 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, end_id: int, path: str
     """
 
     def blocks(batches):
-        memo, part, start = word_level_memo(vocabulary), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
-        ids: list[bytes] = []
+        encoder, part, start = lower_case_words(vocabulary), TaskContext.get().partitionId(), 0
+        ids: list[np.ndarray] = []
         names: list[int | None] = []
 
         def block():
             nonlocal start
-            values = np.frombuffer(b"".join(ids), "<u4")
+            values = np.concatenate(ids)
             words, escaped = simple8b.encode(values)
-            row = {"part": part, "start": start, "doc_id": list(names), "sizes": [len(i) // 4 for i in ids],
+            row = {"part": part, "start": start, "doc_id": list(names), "sizes": list(map(len, ids)),
                    "n_ids": len(values), "words": words, "escaped": escaped}
             start += len(values)
             ids.clear()
@@ -54,10 +53,10 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, end_id: int, path: str
 
         for batch in batches:
             size = 0
-            for name, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(memo.encode(text.as_py()) + end)
-                names.append(name.as_py())
-                size += len(ids[-1]) // 4
+            for name, own in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids.append(np.append(own, np.uint32(end_id)))
+                names.append(name)
+                size += len(ids[-1])
                 if size >= BLOCK_IDS:
                     yield block()
                     size = 0
