@@ -24,6 +24,7 @@ from starloom.functions.literals import ts_lit
 from starloom.operators.merge import MergeResult, changed_since, insert_missing, scd2_merge, upsert
 from starloom.operators.state import change_time, first_per_key, latest_state
 from starloom.schemas import EPOCH
+from starloom.sources.files import written
 
 # Labels the dimensions use for missing values, as shown in reports.
 NOT_AVAILABLE = "N/A"
@@ -190,8 +191,10 @@ def customer_rows(customer_account: DataFrame, person: DataFrame, retail_store:
     a daily load does work in proportion to the day's changes.
     """
     if changed_after is not None and changed_after > EPOCH:
-        touched = _touched_accounts(customer_account, person, retail_store, changed_after)
-        customer_account = customer_account.join(touched, "customerid", "left_semi")
+        touched = written(_touched_accounts(customer_account, person, retail_store, changed_after),
+                          "touched-customers")
+        customer_account = written(customer_account.join(touched, "customerid", "left_semi"),
+                                   "touched-accounts")
         people = customer_account.select(F.col("personid").alias("_p")).distinct()
         shops = customer_account.select(F.col("storeid").alias("_s")).distinct()
         ids = customer_account.select(F.col("customerid").alias("_c")).distinct()
@@ -263,6 +266,8 @@ def salesperson_rows(sales_person: DataFrame, person: DataFrame,
     them out of the dimension.
     """
     sp = latest_state(sales_person, "businessentityid")
+    # Few persons are representatives; the others are dropped before any shuffle.
+    person = person.join(sales_person.select("businessentityid"), "businessentityid", "left_semi")
     ppl = latest_state(person, "businessentityid").select(
         F.col("businessentityid").alias("_pid"), "firstname", "lastname",
         F.col("modifieddate").alias("_person_mod"))

@@ -14,6 +14,7 @@ from starloom.functions.literals import ts_lit
 from starloom.operators.keys import lookup_keys
 from starloom.operators.state import change_time, latest_state
 from starloom.schemas import EPOCH, FACT_UPDATE_COLUMNS, WAREHOUSE_COLUMNS
+from starloom.sources.files import written
 
 UPDATE_COLUMNS = FACT_UPDATE_COLUMNS
 
@@ -43,23 +44,23 @@ def changed_lines(order_detail: DataFrame, order_header: DataFrame, mark: dateti
     A key's latest state is newer than the mark exactly when some captured
     row of it is, so the mark is first applied as a plain filter that
     Parquet pushes into the scan.  Only lines touched that way (directly or
-    through their header) are then reduced to their latest state, so an
-    incremental load shuffles the day's changes, not the whole history.
+    through their header) are then reduced to their latest state.  The touched
+    ids are written first, so Spark knows how few they are and filters the
+    history where it is read instead of shuffling it.
     """
     if mark <= EPOCH:
         lines = order_lines(order_detail, order_header)
     else:
         after = ts_lit(mark)
-        touched_orders = (order_header.filter(F.col("modifieddate") > after)
-                          .select("salesorderid").distinct())
-        touched_lines = (order_detail.filter(F.col("modifieddate") > after)
-                         .select("salesorderdetailid")
-                         .unionByName(order_detail.join(touched_orders, "salesorderid", "left_semi")
-                                      .select("salesorderdetailid"))
-                         .distinct())
+        ids = ["salesorderdetailid", "salesorderid"]
+        touched_orders = written(order_header.filter(F.col("modifieddate") > after)
+                                 .select("salesorderid").distinct(), "touched-orders")
+        touched_lines = written(order_detail.filter(F.col("modifieddate") > after).select(*ids)
+                                .unionByName(order_detail.join(touched_orders, "salesorderid", "left_semi")
+                                             .select(*ids))
+                                .distinct(), "touched-lines")
         detail = order_detail.join(touched_lines, "salesorderdetailid", "left_semi")
-        header = order_header.join(detail.select("salesorderid").distinct(), "salesorderid",
-                                   "left_semi")
+        header = order_header.join(touched_lines, "salesorderid", "left_semi")
         lines = order_lines(detail, header)
     return lines.filter(F.col("change_time") > ts_lit(mark))
 

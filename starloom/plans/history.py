@@ -108,6 +108,7 @@ def salesperson_history(sales_person: DataFrame, person: DataFrame, sales_territ
     change is skipped for good).
     """
     reps = daily_states(sales_person, "businessentityid", first_run, last_run, runs=runs)
+    person = person.join(sales_person.select("businessentityid"), "businessentityid", "left_semi")
     ppl = daily_states(person, "businessentityid", first_run, last_run, runs=runs)
     terr = daily_states(sales_territory, "territoryid", first_run, last_run, runs=runs)
     rep_ids = reps.select(F.col("businessentityid").alias("_rid")).distinct()

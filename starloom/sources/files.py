@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.session import scratch_root
 
 
 def _path(spark: SparkSession, path: str):
@@ -62,3 +65,17 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
             found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
         digest.update("\n".join([path, *sorted(found)]).encode())
     return digest.hexdigest()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of the shared scratch folder and read it back.
+
+    The rows are computed once and survive lost executors, and Spark plans
+    later joins by their real size.  The folder is deleted when the
+    application ends.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _store(spark, path).deleteOnExit(_path(spark, path))
+    return spark.read.schema(df.schema).parquet(path)

@@ -48,7 +48,7 @@ SOURCE_QUERIES = {
 
 
 def read_source_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
-                     num_partitions: int = 1) -> DataFrame:
+                     num_partitions: int) -> DataFrame:
     """One landed table read from the operational database, split over its key's range."""
     query = f"({SOURCE_QUERIES[name]}) AS landed_{name}"
     key = SOURCE_KEYS[name]
