@@ -4,7 +4,7 @@ Rules name a host (with all its subdomains) and a path prefix.  Addresses that
 rules decide teach two smoothed character models, one of allowed and one of
 blocked addresses; the others are judged by the difference of their
 log-likelihoods per character.  All of it is DataFrame functions: the models
-are arrays of hashed n-gram counts of a fixed size, so no address is shuffled.
+are a table with one row per n-gram, which grows with the addresses.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Slots of the count arrays, longest context in characters, and weight of the next shorter context.
-SLOTS = 1 << 16
+from starloom.llm.common import stored
+
+# Longest context in characters, and weight of the next shorter context.
 ORDER = 4
 BACKOFF = 2.0
 # Share of allowed training addresses that the threshold may block.
@@ -58,50 +59,60 @@ def _matching_rule(rules: list[Rule]) -> Column:
     return choice
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
+# Stands before each address, so that its first characters have full contexts and these are counted too.
+PADDING = "\u0002" * (ORDER + 1)
 
 
 def _grams(address: Column) -> Column:
-    """Hash slots of all character n-grams up to the order plus one, the empty one included, at every character.
-
-    The address starts with padding, so that its first characters have full contexts.
-    """
-    def at(position: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(ORDER + 1)),
-                           lambda n: _slot(F.substring(address, position - n + 1, n)))
-    return F.flatten(F.transform(F.sequence(F.lit(ORDER + 1), F.length(address)), at))
+    """All n-grams of the longest size, one for each character after the first ``ORDER``."""
+    return F.regexp_extract_all(address, F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))."), F.lit(1))
 
 
-def _counts(ruled: DataFrame) -> dict[str, Column]:
-    """How often each slot occurs in the addresses of each known verdict, as constant arrays.
-
-    Tasks count before the shuffle, and at most ``SLOTS`` counts of each verdict
-    reach the driver, however many addresses there are.
-    """
-    grams = ruled.where(F.col("known").isNotNull()).select("known", F.explode(_grams(F.col("address"))).alias("slot"))
-    arrays = {verdict: ["0"] * SLOTS for verdict in ("allow", "block")}
-    for row in grams.groupBy("known", "slot").count().collect():
-        arrays[row["known"]][row["slot"]] = str(row["count"])
-    return {verdict: F.split(F.lit(",".join(counts)), ",").cast("array<double>") for verdict, counts in arrays.items()}
+def _counts(grams: DataFrame) -> DataFrame:
+    """How often each n-gram from the empty one to the longest occurs in ``allow`` and ``block``ed addresses."""
+    endings = F.transform(F.sequence(F.lit(0), F.lit(ORDER + 1)), lambda n: F.substring("gram", F.lit(ORDER + 2) - n, n))
+    return (grams.where("allow + block > 0").select(F.explode(endings).alias("part"), "allow", "block")
+            .groupBy("part").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
 
 
-def _score(address: Column, allowed: Column, blocked: Column) -> Column:
-    """Log-likelihood of being allowed less that of being blocked, per character.
+def _weights(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``weight``: log-likelihood of its last character after the others if allowed, less that if blocked.
 
     Each model mixes the estimates of all contexts, from none to the longest:
     a context's counts weigh against ``BACKOFF`` occurrences of the estimate before.
     """
-    def likelihood(position: Column, counts: Column) -> Column:
-        def longer(estimate: Column, n: Column) -> Column:
-            whole = F.get(counts, _slot(F.substring(address, position - n, n + 1)))
-            context = F.get(counts, _slot(F.substring(address, position - n, n)))
-            return (whole + F.lit(BACKOFF) * estimate) / (context + F.lit(BACKOFF))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(ORDER)), F.lit(1.0 / 256), longer)
+    lengths = F.sequence(F.lit(0), F.lit(ORDER))
+
+    def whole(n: Column) -> Column:
+        return F.substring("gram", F.lit(ORDER + 1) - n, n + 1)
+
+    def context(n: Column) -> Column:
+        return F.substring("gram", F.lit(ORDER + 1) - n, n)
+
+    def likelihood(verdict: str) -> Column:
+        def count(part: Column) -> Column:
+            return F.coalesce(F.col("counts")[part][verdict], F.lit(0))
+        return F.aggregate(lengths, F.lit(1.0 / 256), lambda estimate, n:
+                           (count(whole(n)) + F.lit(BACKOFF) * estimate) / (count(context(n)) + F.lit(BACKOFF)))
+
+    parts = F.array_distinct(F.concat(F.transform(lengths, whole), F.transform(lengths, context)))
+    return (grams.select("gram", F.explode(parts).alias("part")).join(_counts(grams), "part", "left")
+            .groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("part", F.struct("allow", "block")))).alias("counts"))
+            .select("gram", F.log(likelihood("allow") / likelihood("block")).alias("weight")))
+
+
+def _scores(ruled: DataFrame) -> DataFrame:
+    """``address`` and ``score``, its mean weight per character, for every different address."""
+    def known(verdict: str) -> Column:
+        return F.count(F.when(F.col("known") == verdict, 1)).alias(verdict)
 
-    positions = F.sequence(F.lit(ORDER + 1), F.length(address))
-    total = F.aggregate(positions, F.lit(0.0), lambda acc, p: acc + F.log(likelihood(p, allowed) / likelihood(p, blocked)))
-    return total / F.size(positions)
+    grams = stored(ruled.select("known", F.explode(_grams(F.col("address"))).alias("gram"))
+                   .groupBy("gram").agg(known("allow"), known("block")), "url-grams")
+    weights = stored(_weights(grams), "url-weights")
+    # Rounded, so that the order in which weights are added does not matter.
+    return (ruled.select("address").distinct().select("address", F.explode(_grams(F.col("address"))).alias("gram"))
+            .where(F.col("gram") != PADDING).join(weights, "gram")
+            .groupBy("address").agg(F.round(F.avg("weight"), 12).alias("score")))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -112,13 +123,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ``://``, or a null one, has an empty host and path and is allowed, as are
     all unruled addresses while no address of either verdict is known.
     """
-    padding = "\u0002" * ORDER
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = (parts.withColumn("match", _matching_rule(rules))
              .select("page_id", "host", "path", F.col("match.site").alias("rule"), F.col("match.verdict").alias("known"),
-                     F.concat(F.lit(padding), "host", "path", F.lit("\u0003")).alias("address")))
-    counts = _counts(ruled)
-    scored = ruled.withColumn("score", _score(F.col("address"), counts["allow"], counts["block"]))
+                     F.concat(F.lit(PADDING), "host", "path", F.lit("\u0003")).alias("address")))
+    scored = stored(ruled.join(_scores(ruled), "address").drop("address"), "url-scores")
     allowed = scored.where(F.col("known") == "allow").agg(F.percentile_approx("score", FALSE_BLOCKS)).first()[0]
     threshold = min(0.0, allowed if allowed is not None else 0.0)
     judged = F.when((F.col("host") != "") & (F.col("score") < threshold), "block").otherwise("allow")
