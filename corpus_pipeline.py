@@ -22,9 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group."""
-    extra = near_duplicates.join_similar(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group: that with the least id, or any if none has an id.
+
+    Rows are compared by numbers of their own, as ids may be missing or repeated.
+    Of rows with the same id and text one stays, even if the text has no words.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    classes = near_duplicates.join_similar(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    first = (rows.select("row", "doc.doc_id", F.xxhash64("doc.text").alias("digest"))
+             .join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
+             .groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row")).alias("first"))
+             .select("first.*"))
+    kept = first.groupBy("doc_id", "digest", F.when(F.col("unnamed"), F.col("row"))).agg(F.min("row").alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -114,24 +114,32 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, thresh
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a key that equal sets of n-grams share, and the band keys; texts without words are left out."""
+    """``doc_id``, a digest of the text, a key that equal sets of n-grams share, and the band keys.
+
+    Texts without words have neither key nor band keys.
+    """
     def sign(batches):
         for batch in batches:
-            rows = [(name.as_py(), shingles(text.as_py())) for name, text in zip(batch["doc_id"], batch["text"])]
-            rows = [(name, grams) for name, grams in rows if len(grams)]
-            if not rows:
-                continue
-            values = signatures([grams for _, grams in rows])
-            bands = np.empty((len(rows), BANDS), np.int64)
+            sets = [shingles(text.as_py()) for text in batch["text"]]
+            found = [k for k, grams in enumerate(sets) if len(grams)]
+            keys, bands = [None] * len(sets), [None] * len(sets)
+            values = signatures([sets[k] for k in found])
+            own = np.empty((len(found), BANDS), np.int64)
             for k in range(BANDS):
-                own = np.ascontiguousarray(values[:, k * ROWS:(k + 1) * ROWS])
-                bands[:, k] = [xxhash.xxh3_64_intdigest(row.tobytes(), seed=k) - 2**63 for row in own]
+                band = np.ascontiguousarray(values[:, k * ROWS:(k + 1) * ROWS])
+                own[:, k] = [xxhash.xxh3_64_intdigest(row.tobytes(), seed=k) - 2**63 for row in band]
+            for k, row in zip(found, own):
+                keys[k], bands[k] = xxhash.xxh3_128_digest(sets[k].tobytes()), row
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([name for name, _ in rows], pa.int64()),
-                "key": pa.array([xxhash.xxh3_128_digest(grams.tobytes()) for _, grams in rows], pa.binary()),
-                "bands": pa.array(list(bands), pa.list_(pa.int64()))})
+                "doc_id": batch["doc_id"], "digest": batch["digest"], "key": pa.array(keys, pa.binary()),
+                "bands": pa.array(bands, pa.list_(pa.int64()))})
+
+    return _digested(docs).mapInArrow(sign, "doc_id bigint, digest bigint, key binary, bands array<bigint>")
+
 
-    return documents_text(docs).where("doc_id IS NOT NULL").mapInArrow(sign, "doc_id bigint, key binary, bands array<bigint>")
+def _digested(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``digest`` and ``text``; the digest tells texts apart that share an id."""
+    return documents_text(docs).where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"), "text")
 
 
 def _links(members: DataFrame, threshold: float) -> DataFrame:
@@ -188,25 +196,30 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``class_id`` is the least ``doc_id`` there.  ``n_links`` counts the other
     documents that one is linked to, copies included.  Documents without words
     are linked to none.  Rows without ``doc_id`` are left out; rows that repeat
-    an id count as copies if their texts agree.
+    an id count as copies if their texts agree, and as documents of their own if not.
     """
     signed = stored(_signed(docs), "signed")
-    texts = stored(signed.groupBy("key").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
-                                             F.first("bands").alias("bands")), "texts")
+    # Texts are known by a number, as several may share a doc_id.  Numbers follow the ids, so the least of a class is its
+    # first document, and copies, which mostly come later, meet at their original.
+    texts = stored(signed.where("key IS NOT NULL").groupBy("key")
+                   .agg(F.min("doc_id").alias("doc_id"), F.min_by("digest", "doc_id").alias("digest"),
+                        F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+                   .orderBy("doc_id").withColumn("id", F.monotonically_increasing_id()), "texts")
     bands = texts.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     candidates = bands.join(shared, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     clusters = connected_components(candidates)
     sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    members = (clusters.join(sizes, "root").join(texts.select("id", "copies"), "id")
-               .join(documents_text(docs).withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["id"])
+    members = (clusters.join(sizes, "root").join(texts.select("id", "doc_id", "digest", "copies"), "id")
+               .join(_digested(docs), ["doc_id", "digest"]).dropDuplicates(["id"])
                .select(F.col("root").alias("cluster"), "id", "copies", "size", "text"))
     links = stored(_links(members, threshold), "similar")
-    classes = connected_components(links.select("a", "b"))
+    classes = (connected_components(links.select("a", "b"))
+               .join(texts.select(F.col("id").alias("root"), F.col("doc_id").alias("class_id")), "root").select("id", "class_id"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n_links").alias("links"))
-    of_text = (texts.select("key", "id", "copies").join(classes, "id", "left").join(counts, "id", "left")
-               .select("key", F.coalesce("root", "id").alias("class_id"),
+    of_text = (texts.select("key", "id", "doc_id", "copies").join(classes, "id", "left").join(counts, "id", "left")
+               .select("key", F.coalesce("class_id", "doc_id").alias("class_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     found = signed.select("doc_id", "key").join(of_text, "key").select("doc_id", "class_id", "n_links")
-    lone = docs.where("doc_id IS NOT NULL").select("doc_id").join(signed.select("doc_id"), "doc_id", "left_anti")
+    lone = signed.where("key IS NULL")
     return found.union(lone.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint")))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from starloom.llm import fingerprints, near_duplicates, neighbours
 
 
@@ -42,6 +43,28 @@ def test_similar_documents_equal_all_pairs_compared(spark):
     assert near_duplicates.join_similar(docs.where("doc_id < 0")).count() == 0
 
 
+def test_texts_that_share_an_id_are_compared_each(spark):
+    rng = random.Random(9)
+    one, two = _words(rng, 60), _words(rng, 60)
+    near = lambda words: " ".join(words[:-1] + ["changed"])
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (5, ""), (6, near(one)), (7, near(two)), (8, near(two)), (9, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in near_duplicates.join_similar(docs).collect())
+    assert got == [(5, 5, 0), (5, 5, 1), (5, 5, 2), (6, 5, 1), (7, 5, 2), (8, 5, 2), (9, 9, 0)]
+
+
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(10)
+    one, two, three = (" ".join(_words(rng, 60)) for _ in range(3))
+    rows = [(4, one + " end"), (3, one), (3, one), (None, one), (3, two), (None, three), (None, three), (8, ""), (8, ""), (9, ""),
+            (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("'x' AS row", "*")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted(
+        [("3", one), ("3", two), ("None", three), ("8", ""), ("9", ""), ("None", "")])
+
+
 def test_large_clusters_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     base = _words(random.Random(5), 200)
