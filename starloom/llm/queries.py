@@ -1,8 +1,8 @@
 """Every text job over a folder of tables, as a function of (spark, folder).
 
 Tables: ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``pages``
-(page_id, url), ``embeddings`` (vec_id, embedding).  Vocabulary files lie in
-the folder that the environment variable TOKENIZER_DIR names.
+(page_id, url), ``embeddings`` (vec_id, embedding, label), ``benchmark`` (text).
+Vocabulary files lie in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, fingerprints, near_duplicates, neighbours, packing, secret_scan, token_counts
-from starloom.llm import token_files, toxicity, url_filter
+from starloom.llm import byte_bpe, centroids, fingerprints, near_duplicates, near_vectors, neighbours, packing, secret_scan
+from starloom.llm import target_sampling, token_counts, token_files, toxicity, url_filter
 from starloom.llm.common import read_bytes, table
 from starloom.session import scratch_root
 
@@ -114,3 +114,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens dealt to training sequences of 2048."""
     return packing.pack_documents(table(spark, folder, "documents"), vocabulary(spark, "byte_bpe_50k.json"), 1)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-identical vectors of each label."""
+    return near_vectors.link_near_vectors(table(spark, folder, "embeddings"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with a digest of the cluster's centroid."""
+    clustered = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, likelier the more they resemble the benchmark."""
+    return target_sampling.resample_towards(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
