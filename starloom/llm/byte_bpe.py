@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.chunks import ChunkDictionary
-from starloom.llm.common import documents_text, gather, pack, pack_strings, starts_of, stored, unpack, unpack_strings
+from starloom.llm.common import Memo, documents_text, gather, pack, pack_strings, pieces, starts_of, stored, unpack
+from starloom.llm.common import unpack_strings
 
 # Where byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Bytes of text that share one dictionary of words.
+PIECE = 1 << 23
+# Documents that are decoded before they are passed on.
+DECODED = 1000
+
 _BLOCK = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("slots", pa.binary()),
                     ("words", pa.binary()), ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary())])
 
@@ -44,7 +50,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches):
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, PIECE)):
             words = ChunkDictionary()
             slots = [words.add(text.as_py()) for text in batch["text"]]
             sizes = np.array([len(s) for s in slots], np.uint32)
@@ -61,20 +67,13 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
 
     def encode(batches):
         encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=parse_ranks(ranks), special_tokens={})
-        known: dict[str, list[int]] = {}
+        known = Memo(encoding.encode_ordinary)
         for batch in batches:
-            rows = []
             for row in batch.to_pylist():
-                words = unpack_strings(row["words"])
-                for word in words:
-                    if word not in known:
-                        known[word] = encoding.encode_ordinary(word)
-                ids = [known[word] for word in words]
-                rows.append({"block": row["block"], "slots": row["slots"],
-                             "sizes": pack(np.array([len(i) for i in ids])),
-                             "ids": pack(np.array([i for word_ids in ids for i in word_ids]))})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                [("block", pa.string()), ("slots", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary())]))
+                ids = [known[word] for word in unpack_strings(row["words"])]
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "slots": row["slots"],
+                                                   "sizes": pack(np.array([len(i) for i in ids])),
+                                                   "ids": pack(np.array([i for word_ids in ids for i in word_ids]))}])
 
     def reassemble(documents: pa.Table, words: pa.Table) -> pa.Table:
         of_word = [tuple(map(unpack, (r["slots"], r["sizes"], r["ids"]))) for r in words.to_pylist()]
@@ -114,15 +113,29 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``bytes``, what the ids stand for, to a table with an ``ids`` column.
 
     The table of token bytes has one row per vocabulary entry, so each task
-    holds it whole.  Null ids decode to null, an empty array to no bytes.
+    holds it whole.  Null ids decode to null, an empty array to no bytes.  Ids
+    that the ranks lack raise an error.
     """
 
     def decode(batches):
-        tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
+        by_rank = sorted((rank, token) for token, rank in parse_ranks(ranks).items())
+        known = np.array([rank for rank, _ in by_rank])
+        lengths = np.array([len(token) for _, token in by_rank])
+        flat, starts = np.frombuffer(b"".join(token for _, token in by_rank), np.uint8), starts_of(lengths)
+
+        def text(ids: pa.ListScalar) -> bytes | None:
+            if not ids.is_valid:
+                return None
+            wanted = ids.values.to_numpy(zero_copy_only=False)
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            if (known[at] != wanted).any():
+                raise ValueError(f"no token has the id {wanted[known[at] != wanted][0]}")
+            return gather(flat, starts[at], lengths[at]).tobytes()
+
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(tokens.__getitem__, ids)) for ids in
-                     (value.as_py() for value in batch["ids"])]
-            yield batch.append_column("bytes", pa.array(texts, pa.binary()))
+            for row in range(0, len(batch), DECODED):
+                part = batch.slice(row, DECODED)
+                yield part.append_column("bytes", pa.array(map(text, part["ids"]), pa.binary()))
 
     fields = [f for f in encoded.schema.fields if f.name != "bytes"]
     kept = encoded.select(*[F.col(f"`{f.name}`") for f in fields])

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,17 @@ def documents_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def pieces(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``size`` bytes of ``text`` each, however long the texts of a batch are."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """A small file (a vocabulary) from any store that Spark reads, or from a local path."""
     if "://" not in path:
@@ -83,11 +97,16 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[index]
 
 
+# Longest string whose result a memo keeps.  Text without spaces can make one word of a whole document.
+LONGEST_KEY = 64
+
+
 class Memo(dict):
     """Results of a function of short strings, kept for the strings that come again.
 
-    Holds at most twice ``limit`` results.  When full, it forgets those that no
-    text asked for since it was full before, so frequent words stay.
+    Holds at most twice ``limit`` results, of strings of at most ``LONGEST_KEY``
+    letters.  When full, it forgets those that no text asked for since it was full
+    before, so frequent words stay.
     """
 
     def __init__(self, function, limit: int = 450_000):
@@ -95,6 +114,8 @@ class Memo(dict):
         self._function, self._limit, self._older = function, limit, {}
 
     def __missing__(self, key: str):
+        if len(key) > LONGEST_KEY:
+            return self._function(key)
         if len(self) >= self._limit:
             self._older = dict(self)
             self.clear()

@@ -207,7 +207,10 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                    .orderBy("doc_id").withColumn("id", F.monotonically_increasing_id()), "texts")
     bands = texts.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-    candidates = bands.join(shared, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    # A text is joined to the first of its bands' first texts, and those to each other; that connects all who share a band.
+    firsts = bands.join(shared, "band").groupBy("id").agg(F.min("b").alias("a"), F.collect_set("b").alias("others"))
+    candidates = (firsts.select("a", F.explode(F.array_append("others", F.col("id"))).alias("b"))
+                  .where("a != b").distinct())
     clusters = connected_components(candidates)
     sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     members = (clusters.join(sizes, "root").join(texts.select("id", "doc_id", "digest", "copies"), "id")
@@ -223,3 +226,20 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     found = signed.select("doc_id", "key").join(of_text, "key").select("doc_id", "class_id", "n_links")
     lone = signed.where("key IS NULL")
     return found.union(lone.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint")))
+
+
+def first_of_each_class(docs: DataFrame) -> DataFrame:
+    """One document of each class of near duplicates, with all its columns.
+
+    The document with the least ``doc_id`` stays, or any if none has an id.  Rows are
+    compared by numbers of their own, as ids may be missing or repeated.  Of
+    rows with the same id and text one stays, even if the text has no words.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    classes = join_similar(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    first = (rows.select("row", "doc.doc_id", F.xxhash64("doc.text").alias("digest"))
+             .join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
+             .groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row")).alias("first"))
+             .select("first.*"))
+    kept = first.groupBy("doc_id", "digest", F.when(F.col("unnamed"), F.col("row"))).agg(F.min("row").alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")

@@ -25,15 +25,16 @@ from starloom.llm.vocabulary import byte_level_memo, read_byte_level
 SENTENCE_PENALTY, TRUNCATION_PENALTY = 2, 8
 # Inside a sentence, a document may be cut at every so many tokens.
 CUT_STEP = 32
-# Tokens that one run of the dynamic program covers.
+# Tokens after which the cuts that no later text can change are written.
 RUN_TOKENS = 1 << 21
 
 
-def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
+def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int, final: bool = True) -> list[int]:
     """The cheapest cuts, as indexes into ``positions``, from the first position to one near the last.
 
     ``positions`` ascend by at most ``window`` at a time.  What lies after the
-    last cut is less than a window; it stays open for what follows.
+    last cut is less than a window.  If more text follows (``final`` is off), only the cuts that
+    are right whatever comes are returned: those that all ways to the last window share.
     """
     at, penalty = positions.tolist(), penalties.tolist()
     came_from = [0] * len(at)
@@ -50,7 +51,15 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> li
             queue.pop()
         queue.append((value, j))
     last = int(np.searchsorted(positions, positions[-1] - window, side="right"))
-    j = min(range(last, len(at)), key=lambda k: (cost[k], -k))
+    if final:
+        j = min(range(last, len(at)), key=lambda k: (cost[k], -k))
+    else:
+        open_ends = set(range(last, len(at)))
+        while len(open_ends) > 1:
+            j = max(open_ends)
+            open_ends.remove(j)
+            open_ends.add(came_from[j])
+        j = open_ends.pop()
     cuts = [j]
     while j:
         j = came_from[j]
@@ -94,7 +103,7 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, end_id: int, window: int
             kind[1:][ends_sentence[np.minimum(flat, len(ends_sentence) - 1)]] = SENTENCE_PENALTY
             kind[doc_ends], kind[0] = 0, 0
             positions = np.flatnonzero(kind >= 0)
-            cuts = positions[choose_cuts(positions, kind[positions], window)]
+            cuts = positions[choose_cuts(positions, kind[positions], window, final)]
             if final:
                 cuts = np.append(cuts, cuts[-1] + np.cumsum(tail_lengths(int(len(flat) - cuts[-1])))).astype(np.int64)
             bounds = np.union1d(cuts, doc_ends[doc_ends < cuts[-1]])
@@ -122,7 +131,7 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, end_id: int, window: int
                 starts[0] += cut_off
             return out
 
-        size = 0
+        size, full = 0, RUN_TOKENS
         for batch in batches:
             for name, text in zip(batch["doc_id"], batch["text"]):
                 ids.append(memo.encode(text.as_py()) + end)
@@ -130,9 +139,10 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, end_id: int, window: int
                 starts.append(0)
                 totals.append(len(ids[-1]) // 4)
                 size += totals[-1]
-                if size >= RUN_TOKENS:
+                if size >= full:
                     yield flush(final=False)
                     size = sum(len(i) // 4 for i in ids)
+                    full = size + RUN_TOKENS
         if ids:
             yield flush(final=True)
 

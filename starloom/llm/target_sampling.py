@@ -9,7 +9,6 @@ Both ways give the same buckets, so the counts are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import stored
+from starloom.llm.common import pieces, stored
 
 BUCKETS = 10_000
 # Most frequent words and pairs that tasks look up, and the longest word among them.
@@ -48,17 +47,6 @@ class Head:
     buckets: np.ndarray
 
 
-def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of about ``PIECE`` bytes."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < len(texts):
-        before = ends[at - 1] if at else 0
-        upto = max(at + 1, int(np.searchsorted(ends, before + PIECE, side="right")))
-        yield texts.slice(at, upto - at)
-        at = upto
-
-
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of some texts in order, and the number of the text that each comes from."""
     raw = pa.concat_arrays([pc.fill_null(texts, "")]).cast(pa.large_binary())
@@ -90,8 +78,8 @@ def find_head(docs: DataFrame) -> Head:
     """
     def count(batches):
         for batch in batches:
-            for texts in _pieces(batch["text"]):
-                words, text = split_words(texts)
+            for piece in pieces(batch, PIECE):
+                words, text = split_words(piece["text"])
                 place = words.indices.to_numpy().astype(np.int64)
                 if not len(place):
                     continue
@@ -154,8 +142,8 @@ def count_buckets(docs: DataFrame, head: Head) -> np.ndarray:
     def count(batches):
         totals = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for texts in _pieces(batch["text"]):
-                totals += np.bincount(feature_buckets(texts, head)[0], minlength=BUCKETS)
+            for piece in pieces(batch, PIECE):
+                totals += np.bincount(feature_buckets(piece["text"], head)[0], minlength=BUCKETS)
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(BUCKETS), pa.int32()), "features": totals})
 
     totals = np.zeros(BUCKETS, np.int64)
@@ -189,17 +177,15 @@ def resample_towards(docs: DataFrame, target: DataFrame, percent: int = 25, leas
 
     def weigh(batches):
         for batch in batches:
-            at = 0
-            for texts in _pieces(batch["text"]):
-                buckets, text, words = feature_buckets(texts, head)
-                features = np.bincount(text, minlength=len(texts))
+            for piece in pieces(batch, PIECE):
+                buckets, text, words = feature_buckets(piece["text"], head)
+                features = np.bincount(text, minlength=len(piece))
                 # Sums of whole numbers below 2**53 are exact in doubles.
-                total = np.bincount(text, gain[buckets], len(texts)).astype(np.int64)
+                total = np.bincount(text, gain[buckets], len(piece)).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"].slice(at, len(texts)), "n_words": pa.array(words, pa.int64()),
+                    "doc_id": piece["doc_id"], "n_words": pa.array(words, pa.int64()),
                     "n_features": pa.array(features, pa.int64()),
                     "weight": pa.array(total // np.maximum(features, 1), pa.int64())})
-                at += len(texts)
 
     weighed = docs.select("doc_id", "text").mapInArrow(weigh, "doc_id bigint, n_words bigint, n_features bigint, weight bigint")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from starloom.llm.common import Memo, documents_text
 
-# Most labelled documents of each class that the fit reads, and terms that the model keeps.
+# Most labelled documents of each class that the fit reads, and frequent terms whose pairs it examines.
 EXAMPLES_PER_CLASS = 4000
-TERMS = 4096
+PAIRED_TERMS = 2048
 FACTORS = 8
 
 _WORD = re.compile(r"\w+")
@@ -53,21 +53,36 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[present].sum() + pairs, -30, 30))))
 
 
+def _gain(hits: np.ndarray, total: np.ndarray, rate: float) -> np.ndarray:
+    """How much shorter labels can be described that share a sign: ``hits`` of ``total`` texts with it are toxic."""
+    share = (hits + rate) / (total + 1)
+    return total * (share * np.log(share / rate) + (1 - share) * np.log(np.maximum(1 - share, 1e-9) / (1 - rate)))
+
+
 def _select_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms whose presence tells most about the label.
+    """The terms whose presence, alone or in a pair, tells about the label.
 
     A term must save more on describing the labels than naming it costs, which
-    keeps out those that match a few labels by chance.
+    keeps out those that match a few labels by chance.  A pair must save that
+    much more than both of its terms do alone.
     """
     terms, positive = (np.unique(np.concatenate([t for t, y in zip(texts, toxic) if y >= low] or [np.zeros(0, np.int64)]),
                                  return_counts=True) for low in (0, 1))
     hits = np.zeros(len(terms[0]))
     hits[np.searchsorted(terms[0], positive[0])] = positive[1]
     total, rate = terms[1], toxic.mean()
-    share = (hits + rate) / (total + 1)
-    gain = total * (share * np.log(share / rate) + (1 - share) * np.log(np.maximum(1 - share, 1e-9) / (1 - rate)))
-    best = np.argsort(-gain, kind="stable")[:TERMS]
-    return np.sort(terms[0][best[gain[best] > np.log(len(gain))]])
+    gain = _gain(hits, total, rate)
+    useful = gain > np.log(max(len(gain), 1))
+
+    often = np.sort(np.argsort(-total, kind="stable")[:PAIRED_TERMS])
+    present = np.zeros((len(texts), len(often)), np.float32)
+    for k, text in enumerate(texts):
+        present[k, np.isin(terms[0][often], text)] = 1
+    together = present.T @ present
+    pairs = _gain(present[toxic == 1].T @ present[toxic == 1], together, rate) - gain[often] - gain[often][:, None]
+    np.fill_diagonal(pairs, 0)
+    useful[often[(pairs > 2 * np.log(max(len(gain), 1))).any(axis=1)]] = True
+    return terms[0][useful]
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, base_rate: float, epochs: int = 30, seed: int = 7) -> ToxicityModel:
@@ -136,6 +151,23 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                np.array(rows["toxic"].to_pylist(), float), counts.get(1, 0) / sum(counts.values()))
 
 
+def _scores(texts: pa.Array, model: ToxicityModel, memo: Memo) -> np.ndarray:
+    out = np.zeros(len(texts))
+    for k, text in enumerate(texts):
+        present = {term for chunk in set((text.as_py() or "").split()) for term in memo[chunk]}
+        out[k] = model.score(np.array(sorted(present), np.int64))
+    return out
+
+
+def _known_terms(model: ToxicityModel) -> Memo:
+    """Places of a word's terms in the model, remembered for words that come again."""
+    def known(chunk: str) -> tuple[int, ...]:
+        hashes = np.array(terms_of(chunk), np.int64)
+        at = np.searchsorted(model.terms, hashes)
+        return tuple(int(a) for a, h in zip(at, hashes) if a < len(model.terms) and model.terms[a] == h)
+    return Memo(known)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The table with ``score`` added: the probability, 0 to 1, that a text is toxic.
 
@@ -145,18 +177,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kept = docs.drop("score")
 
     def score(batches):
-        def known(chunk: str) -> tuple[int, ...]:
-            hashes = np.array(terms_of(chunk), np.int64)
-            at = np.searchsorted(model.terms, hashes)
-            return tuple(int(a) for a, h in zip(at, hashes) if a < len(model.terms) and model.terms[a] == h)
-
-        memo = Memo(known)
+        memo = _known_terms(model)
         for batch in batches:
-            scores = []
-            for text in batch["text"]:
-                chunks = set((text.as_py() or "").split())
-                present = {term for chunk in chunks for term in memo[chunk]}
-                scores.append(model.score(np.array(sorted(present), np.int64)))
-            yield batch.append_column("score", pa.array(scores, pa.float64()))
+            yield batch.append_column("score", pa.array(_scores(batch["text"], model, memo), pa.float64()))
 
     return kept.mapInArrow(score, T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())]))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    def keep(batches):
+        memo = _known_terms(model)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], model, memo) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)

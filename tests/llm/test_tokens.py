@@ -125,3 +125,16 @@ def test_cuts_are_the_cheapest():
             best[j] = min(best[i] + window - (positions[j] - positions[i]) + penalties[j]
                           for i in range(j) if positions[j] - positions[i] <= window)
         assert cost(cuts) == min(best[j] for j in range(13) if positions[-1] - positions[j] < window)
+
+
+def test_cuts_do_not_depend_on_where_a_run_ends():
+    rng = np.random.default_rng(5)
+    positions = np.concatenate(([0], np.cumsum(rng.integers(1, 9, 3000))))
+    penalties, window = rng.integers(0, 6, 3001), 60
+    whole, done = packing.choose_cuts(positions, penalties, window), [0]
+    for seen in (700, 1500, 2600, 3001):
+        at = done[-1]
+        found = packing.choose_cuts(positions[at:seen], penalties[at:seen], window, final=seen == 3001)
+        done += [at + k for k in found[1:]]
+        assert seen == 3001 or len(done) > 1
+    assert done == whole
