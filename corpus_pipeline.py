@@ -17,29 +17,20 @@ from starloom.llm.queries import vocabulary
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that a model trained on the labelled ones finds more probably clean."""
-    model = toxicity.train(docs, table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return toxicity.keep_clean(docs, toxicity.train(docs, table(spark, folder, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group: that with the least id, or any if none has an id.
-
-    Rows are compared by numbers of their own, as ids may be missing or repeated.
-    Of rows with the same id and text one stays, even if the text has no words.
-    """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
-    classes = near_duplicates.join_similar(rows.select(F.col("row").alias("doc_id"), "doc.text"))
-    first = (rows.select("row", "doc.doc_id", F.xxhash64("doc.text").alias("digest"))
-             .join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
-             .groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row")).alias("first"))
-             .select("first.*"))
-    kept = first.groupBy("doc_id", "digest", F.when(F.col("unnamed"), F.col("row"))).agg(F.min("row").alias("row"))
-    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")
+    """Keep one document of each group."""
+    return near_duplicates.first_of_each_class(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep every document, with its credentials replaced by a mark and its length brought up to date."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Keep every document, with its credentials replaced by a mark and its length, if there is one, brought up to date."""
+    masked = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
