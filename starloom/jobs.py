@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import violations
-from starloom.plans import analytics, approx, audits, history, integrity, kpis, views
-from starloom.plans.refresh import refresh_warehouse, table_rules
-from starloom.schemas import SCD2_DIMENSIONS, SOURCE_TABLES, WAREHOUSE_COLUMNS
+from starloom.plans import analytics, approx, audits, baskets, cube, customer_reports, history, integrity, kpis, repair, views
+from starloom.plans.refresh import refresh_warehouse, setup_warehouse, table_rules
+from starloom.schemas import DIMENSIONS, SCD2_DIMENSIONS, SOURCE_TABLES, WAREHOUSE_COLUMNS, warehouse_schema
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources import files
 from starloom.sources.landed import read_sources, table_path
@@ -40,7 +40,7 @@ LATE_CHANGE_MARK = datetime(2025, 7, 1)     # mark of the late-change month repo
 ADVANCE_FROM_MARK = datetime(2025, 6, 1)    # starting mark of the mark-advance report
 
 # Bump when the stored layout or load rules change, so older warehouses are not reused.
-WAREHOUSE_FORMAT = "2"
+WAREHOUSE_FORMAT = "3"
 
 
 def _built(spark: SparkSession, source_dir: str, label: str, build: Callable[[str], object]) -> str:
@@ -322,6 +322,36 @@ def refresh_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+def fact_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines that a repair of the incrementally loaded fact inserts, corrects or removes."""
+    def build(root: str) -> None:
+        branch = incremental_warehouse(spark, source_dir).branch(root)
+        repair.repair_fact(branch, read_sources(spark, source_dir, visible_at=REPORT_TIME), NEXT_DAY_TIME)
+
+    wh = Warehouse(spark, _built(spark, source_dir, f"repair@{FIRST_RUN_TIME}|{REPORT_TIME}|{NEXT_DAY_TIME}", build))
+    return wh.read_table(repair.REPAIRS, repair.REPAIRS_SCHEMA)
+
+
+def warehouse_setup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each warehouse table after a first setup, and after a load and a second setup."""
+    tables = [*DIMENSIONS, FACT, "load_state"]
+
+    def rows(wh: Warehouse, name: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [wh.read(t).agg(F.count(F.lit(1)).alias(name)).withColumn("table_name", F.lit(t))
+                                              for t in tables])
+
+    def build(root: str) -> None:
+        wh = Warehouse(spark, root)
+        setup_warehouse(wh)
+        wh.replace_table("created", rows(Warehouse(spark, root), "rows_created"))
+        refresh_warehouse(spark, source_dir, root, REPORT_TIME)
+        setup_warehouse(Warehouse(spark, root))
+
+    wh = Warehouse(spark, _built(spark, source_dir, f"setup@{REPORT_TIME}", build))
+    created = wh.read_table("created", "rows_created bigint, table_name string")
+    return created.join(rows(wh, "rows_loaded"), "table_name").select("table_name", "rows_created", "rows_loaded")
+
+
 def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension rows and their keys after the two refreshes."""
     wh = incremental_warehouse(spark, source_dir)
@@ -334,7 +364,7 @@ def _snapshot_before(wh: Warehouse, table: str, run_ts: datetime) -> DataFrame |
     for tables in reversed(wh.manifests()):
         state = wh.read_committed("load_state", tables["load_state"]).collect() if "load_state" in tables else []
         if state and all(r["last_run_at"] == run_ts for r in state):
-            return wh.read_committed(table, tables[table])
+            return wh.read_table(table, warehouse_schema(table), tables)
     return None
 
 
@@ -400,6 +430,33 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
                                     RFM_AS_OF)
 
 
+def sales_cube_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales figures for all combinations of calendar, product and territory levels, stored as a table."""
+    wh = prepared_warehouse(spark, source_dir)
+    wh.replace_table(cube.CUBE, cube.sales_cube(wh.read(FACT), wh.read("dim_date"), wh.read("dim_product"),
+                                                wh.read("dim_territory")))
+    return wh.read_table(cube.CUBE, cube.CUBE_SCHEMA)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than by chance."""
+    wh = prepared_warehouse(spark, source_dir)
+    return baskets.products_bought_together(wh.read(FACT), wh.read("dim_product"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month buy again in every later month."""
+    wh = prepared_warehouse(spark, source_dir)
+    return customer_reports.cohort_retention(wh.read(FACT), wh.read("dim_customer"), wh.read("dim_date"))
+
+
+def territory_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's revenue by the customers' territory at the time and now."""
+    wh = prepared_warehouse(spark, source_dir)
+    accounts = read_sources(spark, source_dir, ["customer_account"], visible_at=REPORT_TIME)["customer_account"]
+    return customer_reports.restated_territories(wh.read(FACT), wh.read("dim_customer"), wh.read("dim_date"), accounts)
+
+
 def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run all ten KPI reports in one job, publish each as a table and list them.
 

@@ -2,12 +2,13 @@
 
 Parquet has no MERGE, UPDATE or identity column, so each operator returns the
 table's complete new contents as a DataFrame; the store writes it as a new
-snapshot.  Every operator is a handful of joins and projections that Spark
+snapshot.  A Type 2 merge can also be applied to some parts of a table alone.  Every operator is a handful of joins and projections that Spark
 plans as shuffle or broadcast joins; nothing is collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -20,11 +21,16 @@ from starloom.operators.keys import assign_keys, max_key
 
 @dataclass
 class MergeResult:
-    """New table contents plus the rows this merge inserted and the keys it changed."""
+    """New table contents plus the rows this merge inserted and the keys it changed.
+
+    ``contents`` merges the same changes into stored rows of the inserted keys alone,
+    for tables that are written in parts.
+    """
 
     table: DataFrame
     inserted: DataFrame
     updated_keys: DataFrame
+    contents: Callable[[DataFrame], DataFrame] | None = None
 
 
 def changed_since(df: DataFrame, change: Column | str, mark: datetime) -> DataFrame:
@@ -91,15 +97,19 @@ def scd2_merge(target: DataFrame, changes: DataFrame, natural_key: str, key_col:
     closing = inserted.select(F.col(natural_key).alias("_nk"), F.lit(True).alias("_close"),
                               F.col("valid_from").alias("_close_on"))
     close_date = date_lit(run_date) if run_date is not None else F.col("_close_on")
-    joined = target.join(closing, target[natural_key] == closing["_nk"], "left")
-    close_now = F.coalesce(F.col("_close"), F.lit(False)) & F.col("is_current")
-    kept = joined.select(*[
-        F.when(close_now, close_date).otherwise(F.col("valid_to")).alias("valid_to")
-        if c == "valid_to" else
-        F.when(close_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
-        if c == "is_current" else F.col(c)
-        for c in columns
-    ])
+
+    def contents(stored: DataFrame) -> DataFrame:
+        joined = stored.join(closing, stored[natural_key] == closing["_nk"], "left")
+        close_now = F.coalesce(F.col("_close"), F.lit(False)) & F.col("is_current")
+        kept = joined.select(*[
+            F.when(close_now, close_date).otherwise(F.col("valid_to")).alias("valid_to")
+            if c == "valid_to" else
+            F.when(close_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
+            if c == "is_current" else F.col(c)
+            for c in columns
+        ])
+        return kept.unionByName(inserted)
+
     closed_keys = inserted.select(natural_key).join(
         target.filter(F.col("is_current")).select(natural_key), natural_key, "left_semi")
-    return MergeResult(kept.unionByName(inserted), inserted, closed_keys)
+    return MergeResult(contents(target), inserted, closed_keys, contents)

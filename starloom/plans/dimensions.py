@@ -13,6 +13,7 @@ key and left to the planner.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -43,6 +44,7 @@ class DimensionLoad:
     inserted: DataFrame
     updated_keys: DataFrame
     extracted: DataFrame  # source rows past the mark; their change times move the mark
+    contents: Callable[[DataFrame], DataFrame] | None = None  # merges the load into some parts of the table
 
 
 # ---------------------------------------------------------------- calendar
@@ -303,4 +305,4 @@ def load_salesperson(target: DataFrame, src: dict[str, DataFrame], mark: datetim
 
 def _as_load(merged: MergeResult, extracted: DataFrame) -> DimensionLoad:
     return DimensionLoad(merged.table, merged.inserted, merged.updated_keys,
-                         extracted.select("source_modified_at"))
+                         extracted.select("source_modified_at"), merged.contents)

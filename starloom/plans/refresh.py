@@ -28,7 +28,7 @@ from starloom.plans import dimensions as D
 from starloom.plans import facts as FCT
 from starloom.schemas import (DIMENSIONS, EPOCH, PROCESS_CUSTOMER, PROCESS_DATE, PROCESS_FACT,
                               PROCESS_PRODUCT, PROCESS_PROMOTION, PROCESS_SALESPERSON,
-                              PROCESS_TERRITORY, PROCESSES, warehouse_schema)
+                              PARTED_DIMENSIONS, PROCESS_TERRITORY, PROCESSES, warehouse_schema)
 from starloom.sources.landed import read_sources
 from starloom.sources.warehouse import FACT, Warehouse
 
@@ -112,7 +112,7 @@ def setup_warehouse(wh: Warehouse) -> None:
     written = {}
     for table in [*DIMENSIONS, FACT]:
         if not wh.exists(table):
-            written[f"{FACT}@0" if table == FACT else table], _ = wh.stage_snapshot(
+            written[f"{table}@0" if table == FACT or table in PARTED_DIMENSIONS else table], _ = wh.stage_snapshot(
                 table, spark.createDataFrame([], warehouse_schema(table)))
     state = wh.read("load_state")
     known = {r["process"] for r in state.select("process").collect()}
@@ -138,7 +138,14 @@ def _publish_dimension(wh: Warehouse, table: str, load: D.DimensionLoad,
                        rules: TableRules | None) -> tuple[int, int]:
     inserted = load.inserted.count()
     updated = load.updated_keys.count()
-    if inserted or updated:
+    if (inserted or updated) and table in PARTED_DIMENSIONS:
+        schema = warehouse_schema(table)
+        parts = wh.stage_changed_parts(table, schema, PARTED_DIMENSIONS[table], load.inserted, load.contents)
+        if rules:
+            # Versions of a key share a part and new surrogate keys follow all old ones, so the parts suffice.
+            enforce(wh.read_table(table, schema, parts), rules)
+        wh.commit_many(parts)
+    elif inserted or updated:
         path, staged = wh.stage_snapshot(table, load.table)
         if rules:
             enforce(staged, rules)

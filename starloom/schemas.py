@@ -179,6 +179,8 @@ FACT_UPDATE_COLUMNS = ["quantity", "unit_price", "gross_revenue", "net_revenue",
 DIMENSIONS = ["dim_date", "dim_territory", "dim_promotion", "dim_product",
               "dim_customer", "dim_salesperson"]
 SCD2_DIMENSIONS = ["dim_product", "dim_customer", "dim_salesperson"]
+# Dimensions that grow with the business, kept in parts by this key.
+PARTED_DIMENSIONS = {"dim_customer": "customer_id"}
 
 # Surrogate key and natural key of each dimension.
 DIMENSION_KEYS: dict[str, tuple[str, str]] = {

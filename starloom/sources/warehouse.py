@@ -4,11 +4,11 @@ Parquet folders cannot be updated in place, and overwriting a folder that the
 same job reads empties it.  The store therefore writes every new content to a
 new folder and never touches a published one:
 
-* Dimensions and the load-state table are written whole.
-* The fact is kept by order month: a load writes the new contents of exactly
-  the months it changes.
+* Small dimensions and the load-state table are written whole.
+* The fact is kept by order month and the customer dimension in parts by customer
+  id: a load writes the new contents of exactly the months and parts it changes.
 
-A manifest names the current folder of every table and of every fact month.
+A manifest names the current folder of every table, fact month and part.
 Publishing writes one new manifest, so all changes of a load become visible
 together, and a job that stops before it changes nothing.  Folders are named
 relative to the warehouse, which can therefore be moved as a whole.  One
@@ -21,8 +21,9 @@ import json
 import threading
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform
@@ -32,6 +33,14 @@ from starloom.sources import files
 FACT = "fact_sales"
 _MONTH = f"{FACT}@"
 
+# Tables kept in parts by key: fewest parts, and rows of a part when the table is first loaded.
+LEAST_PARTS, PART_ROWS = 64, 1 << 20
+
+
+def part_of(key: str, count: int) -> Column:
+    """The part that a row belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -63,21 +72,28 @@ class Warehouse:
     def commit(self, table: str, path: str) -> None:
         self.commit_many({table: path})
 
-    def commit_many(self, paths: dict[str, str]) -> None:
-        """Publish several written tables or fact months at once."""
+    def commit_many(self, paths: dict[str, str], dropped: set[str] = frozenset()) -> None:
+        """Publish several written tables, fact months or parts at once; ``dropped`` ones hold nothing any more."""
         with self._lock:
-            tables = self.pointers() | paths
+            tables = {name: path for name, path in (self.pointers() | paths).items() if name not in dropped}
             files.write_text(self.spark, f"{self._manifests}/{time.time_ns():020d}.json", json.dumps(tables, indent=1))
             self._tables = tables
 
     def exists(self, table: str) -> bool:
         return any(name.partition("@")[0] == table for name in self.pointers())
 
+    def branch(self, root: str) -> Warehouse:
+        """A new warehouse beside this one that starts with its published contents, without copying them."""
+        if root.rpartition("/")[0] != self.root.rpartition("/")[0]:
+            raise ValueError("a branch lies in the same folder as its warehouse")
+        other = Warehouse(self.spark, root)
+        here = self.root.rpartition("/")[2]
+        other.commit_many({name: path if path.startswith("../") else f"../{here}/{path}" for name, path in self.pointers().items()})
+        return other
+
     # -- reading ----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """The published contents of a table; an empty typed frame before its first write."""
-        if table == FACT:
-            return self.read_fact_months(None)
         return self.read_table(table, warehouse_schema(table))
 
     def read_fact_months(self, months: list[int] | None) -> DataFrame:
@@ -87,10 +103,10 @@ class Warehouse:
                    if name.startswith(_MONTH) and (wanted is None or name in wanted)]
         return self._scan(folders, warehouse_schema(FACT))
 
-    def read_table(self, name: str, schema) -> DataFrame:
-        """Published contents of any table by its schema (empty before its first write)."""
-        path = self.pointers().get(name)
-        return self._scan([path] if path else [], schema)
+    def read_table(self, name: str, schema, tables: dict[str, str] | None = None) -> DataFrame:
+        """Contents of any table by its schema, as now published or as another manifest names them."""
+        tables = self.pointers() if tables is None else tables
+        return self._scan([path for part, path in sorted(tables.items()) if part.partition("@")[0] == name], schema)
 
     def read_committed(self, table: str, path: str) -> DataFrame:
         """An earlier published version of a dimension or state table."""
@@ -142,3 +158,25 @@ class Warehouse:
          .write.partitionBy("month").parquet(f"{self.root}/{folder}"))
         return {f"{_MONTH}{name.partition('=')[2]}": f"{folder}/{name}"
                 for name in files.names_in(self.spark, f"{self.root}/{folder}") if name.startswith("month=")}
+
+    def part_count(self, name: str, rows: int) -> int:
+        """Parts of a table: fixed by its first rows, so that a key always stays in its part."""
+        counts = [int(part.rpartition("of")[2]) for part in self.pointers() if part.startswith(f"{name}@") and "of" in part]
+        return counts[0] if counts else max(LEAST_PARTS, 1 << (rows // PART_ROWS).bit_length())
+
+    def stage_changed_parts(self, name: str, schema, key: str, changed: DataFrame,
+                            contents: Callable[[DataFrame], DataFrame]) -> dict[str, str]:
+        """Write anew the parts of a table that changed keys belong to, without publishing them; returns what to commit.
+
+        ``changed`` has the keys that are new or change, and ``contents`` turns the stored
+        rows of their parts into what these parts hold from now on.  All other parts are
+        neither read nor written.
+        """
+        count = self.part_count(name, changed.count())
+        touched = {f"{name}@{row[0]}of{count}" for row in changed.select(part_of(key, count)).distinct().collect()}
+        stored = self._scan([path for part, path in sorted(self.pointers().items()) if part in touched], schema)
+        folder = self._new_folder(name)
+        (conform(contents(stored), schema).withColumn("part", part_of(key, count)).repartition("part")
+         .write.partitionBy("part").parquet(f"{self.root}/{folder}"))
+        return {f"{name}@{entry.partition('=')[2]}of{count}": f"{folder}/{entry}"
+                for entry in files.names_in(self.spark, f"{self.root}/{folder}") if entry.startswith("part=")}

@@ -5,9 +5,10 @@ tables (a version older than the one held, or a repeated row, changes
 nothing), rebuilds the customers whose account, person or store changed,
 and merges them into the customer dimension with the batch Type 2 merge.
 The merge skips versions whose change time was already applied, so a batch
-replayed after a failure adds nothing twice.  State tables and the
-dimension are published as snapshots, so a stop between writes leaves the
-previous consistent version in force.
+replayed after a failure adds nothing twice.  State tables and the dimension
+are kept in parts by key, and a batch writes only the parts that it touches.
+All are published together, so a stop between writes leaves the previous
+consistent version in force.
 """
 
 from __future__ import annotations
@@ -48,21 +49,21 @@ def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
     batch = batch.persist()
     written, states, changed = {}, {}, {}
     for kind, (table, key) in _TABLES.items():
-        schema = struct_type(SOURCE_COLUMNS[table])
-        cols = [c for c, _ in SOURCE_COLUMNS[table]]
-        held = wh.read_table(f"{table}_state", schema)
-        arrived = batch.filter(F.col("kind") == kind).select(*cols)
+        schema, state = struct_type(SOURCE_COLUMNS[table]), f"{table}_state"
+        held = wh.read_table(state, schema)
+        arrived = batch.filter(F.col("kind") == kind).select(*schema.fieldNames())
         if arrived.isEmpty():
             # Nothing of this table in the batch: its state stays as published.
             states[table] = held
             changed[kind] = held.select(F.col(key).alias("_id")).limit(0)
             continue
-        merged = latest_state(held.unionByName(arrived), key)
-        path = wh.write_unpublished(f"{table}_state", merged)
-        written[f"{table}_state"] = path
-        states[table] = wh.read_folder(path, schema)
-        before = held.select(F.col(key).alias("_id"), F.col("modifieddate").alias("_held"))
-        now = states[table].select(F.col(key).alias("_id"), "modifieddate")
+        parts = wh.stage_changed_parts(state, schema, key, arrived,
+                                       lambda stored, new=arrived, by=key: latest_state(stored.unionByName(new), by))
+        written |= parts
+        states[table] = wh.read_table(state, schema, wh.pointers() | parts)
+        before = wh.read_table(state, schema, {p: wh.pointers()[p] for p in parts if p in wh.pointers()})
+        before = before.select(F.col(key).alias("_id"), F.col("modifieddate").alias("_held"))
+        now = wh.read_table(state, schema, parts).select(F.col(key).alias("_id"), "modifieddate")
         changed[kind] = (now.join(before, "_id", "left")
                          .filter(F.col("_held").isNull() | (F.col("modifieddate") != F.col("_held")))
                          .select("_id"))
@@ -81,7 +82,8 @@ def apply_customer_batch(spark: SparkSession, store_root: str, batch: DataFrame,
     merged = scd2_merge(dim, changes, "customer_id", "customer_key", run_date=None,
                         skip_applied=False)
     if merged.inserted.count():
-        written["dim_customer"] = wh.write_unpublished("dim_customer", merged.table)
+        written |= wh.stage_changed_parts("dim_customer", warehouse_schema("dim_customer"), "customer_id",
+                                          merged.inserted, merged.contents)
     if written:
         wh.commit_many(written)
     batch.unpersist()

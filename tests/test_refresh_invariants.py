@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +13,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom import jobs
+from starloom.plans import views
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse
-from starloom.schemas import DIMENSIONS, SOURCE_TABLES
+from starloom.plans.repair import repair_fact
+from starloom.schemas import DIMENSIONS, SOURCE_TABLES, warehouse_schema
+from starloom.sources.landed import read_sources
 from starloom.sources.warehouse import FACT, Warehouse
 from tests.helpers import data_dir
 
@@ -115,7 +120,7 @@ def test_fact_load_stopped_around_a_write_and_rerun_keeps_one_row_per_line(spark
 def test_changed_sources_change_the_reports(spark, small):
     copy = tempfile.mkdtemp(prefix="changed-")
     for name in SOURCE_TABLES:
-        shutil.copy(f"{small}/{name}.parquet", copy)
+        shutil.copyfile(f"{small}/{name}.parquet", f"{copy}/{name}.parquet")
     before = jobs.kpi_yearly_growth(spark, copy).agg({"revenue": "sum"}).first()[0]
     lines = pq.read_table(f"{copy}/order_detail.parquet")
     pq.write_table(lines.slice(0, lines.num_rows // 2), f"{copy}/order_detail.parquet")
@@ -126,7 +131,7 @@ def test_every_broken_rule_is_reported(spark, small):
     # Made up for the test: a territory name and a person's name that are too long.
     copy = tempfile.mkdtemp(prefix="broken-")
     for name in SOURCE_TABLES:
-        shutil.copy(f"{small}/{name}.parquet", copy)
+        shutil.copyfile(f"{small}/{name}.parquet", f"{copy}/{name}.parquet")
     for name in ("sales_territory", "special_offer"):
         column = {"sales_territory": "name", "special_offer": "type"}[name]
         rows = pq.read_table(f"{copy}/{name}.parquet")
@@ -136,6 +141,48 @@ def test_every_broken_rule_is_reported(spark, small):
     assert {("dim_territory", "territory_name", "length"), ("dim_promotion", "discount_type", "length")} <= found
 
 
+def test_a_small_change_writes_few_parts_of_the_customers(spark, small):
+    # Made up for the test: one account moves to another territory on the day after the first load.
+    copy = tempfile.mkdtemp(prefix="next-day-")
+    for name in SOURCE_TABLES:
+        shutil.copyfile(f"{small}/{name}.parquet", f"{copy}/{name}.parquet")
+    accounts = pq.read_table(f"{copy}/customer_account.parquet")
+    root = tempfile.mkdtemp(prefix="parts-")
+    refresh_warehouse(spark, copy, root, jobs.REPORT_TIME)
+    before = Warehouse(spark, root).pointers()
+    moved = accounts.slice(0, 1).to_pylist()[0] | {"territoryid": 3, "modifieddate": datetime(2026, 1, 1, 12)}
+    pq.write_table(pa.concat_tables([accounts, pa.Table.from_pylist([moved], schema=accounts.schema)]),
+                   f"{copy}/customer_account.parquet")
+    refresh_warehouse(spark, copy, root, jobs.NEXT_DAY_TIME)
+    after = Warehouse(spark, root)
+    written = {name for name, path in after.pointers().items() if before.get(name) != path}
+    assert len({name for name in written if name.startswith("dim_customer@")}) == 1
+    assert len([name for name in before if name.startswith("dim_customer@")]) > 20
+    versions = after.read("dim_customer").where(f"customer_id = {moved['customerid']}").collect()
+    assert sorted(r["is_current"] for r in versions) == [False, True]
+    others = after.read("dim_customer").where(f"customer_id != {moved['customerid']}")
+    assert _same(others, Warehouse(spark, root).read_table("dim_customer", warehouse_schema("dim_customer"), before)
+                 .where(f"customer_id != {moved['customerid']}"))
+
+
+def test_a_repaired_fact_equals_a_full_load(spark, small):
+    incremental = jobs.incremental_warehouse(spark, small)
+    wh = incremental.branch(f"{incremental.root}-{uuid.uuid4().hex[:8]}")
+    src = read_sources(spark, small, visible_at=jobs.REPORT_TIME)
+    state = wh.read("load_state").collect()
+    assert {r["action"] for r in repair_fact(wh, src, jobs.NEXT_DAY_TIME).collect()} >= {"corrected"}
+    repaired = views.fact_with_natural_ids(wh.read(FACT), {t: wh.read(t) for t in DIMENSIONS})
+    assert _same(repaired, jobs.sales_fact_load(spark, small))
+    assert repair_fact(wh, src, jobs.NEXT_DAY_TIME).count() == 0
+    assert wh.read("load_state").collect() == state
+
+
+def test_setup_counts(spark, small):
+    rows = {r["table_name"]: (r["rows_created"], r["rows_loaded"]) for r in jobs.warehouse_setup(spark, small).collect()}
+    loaded = jobs.prepared_warehouse(spark, small)
+    assert rows == {t: (0, loaded.read(t).count()) for t in [*DIMENSIONS, FACT]} | {"load_state": (7, 7)}
+
+
 def test_setup_creates_all_tables(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="setup-"))
     setup_warehouse(wh)
