@@ -516,26 +516,21 @@ def salesperson_history_replay(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------- streams
-def _order_streams(spark: SparkSession, source_dir: str) -> str:
-    """The folder of the newest order lines and headers, kept from both streams until they are caught up."""
-    def follow(root: str) -> None:
-        queries = order_lines.start_order_streams(landed_stream(spark, source_dir, "order_detail"),
-                                                  landed_stream(spark, source_dir, "order_header"), root)
-        for query in queries:
-            run_until_caught_up(query)
-    return _built(spark, source_dir, "stream:orders", follow)
+def _order_stream(spark: SparkSession, source_dir: str) -> str:
+    """The folder of the fact that both order streams were followed into until they were caught up."""
+    wh = prepared_warehouse(spark, source_dir)
+    return _built(spark, source_dir, "stream:fact", lambda root: run_until_caught_up(order_lines.start_order_fact(
+        landed_stream(spark, source_dir, "order_detail"), landed_stream(spark, source_dir, "order_header"), _dims(wh), root)))
 
 
 def streaming_order_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact kept current from order-line and header streams, upserted by line id."""
-    wh = prepared_warehouse(spark, source_dir)
-    return order_lines.fact_view(spark, _order_streams(spark, source_dir), _dims(wh))
+    return order_lines.streamed_fact(spark, _order_stream(spark, source_dir))
 
 
 def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly net revenue and line count kept current from the order streams."""
-    wh = prepared_warehouse(spark, source_dir)
-    return order_lines.monthly_revenue_view(spark, _order_streams(spark, source_dir), _dims(wh))
+    return order_lines.streamed_months(spark, _order_stream(spark, source_dir))
 
 
 def streaming_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -165,18 +165,23 @@ class Warehouse:
         return counts[0] if counts else max(LEAST_PARTS, 1 << (rows // PART_ROWS).bit_length())
 
     def stage_changed_parts(self, name: str, schema, key: str, changed: DataFrame,
-                            contents: Callable[[DataFrame], DataFrame]) -> dict[str, str]:
+                            contents: Callable[[DataFrame], DataFrame], keys_per_part: int | None = None) -> dict[str, str]:
         """Write anew the parts of a table that changed keys belong to, without publishing them; returns what to commit.
 
         ``changed`` has the keys that are new or change, and ``contents`` turns the stored
         rows of their parts into what these parts hold from now on.  All other parts are
-        neither read nor written.
+        neither read nor written.  Keys are dealt to parts by hash, or by range with
+        ``keys_per_part``, which suits keys that ascend with time.
         """
-        count = self.part_count(name, changed.count())
-        touched = {f"{name}@{row[0]}of{count}" for row in changed.select(part_of(key, count)).distinct().collect()}
-        stored = self._scan([path for part, path in sorted(self.pointers().items()) if part in touched], schema)
+        if keys_per_part:
+            part, suffix = F.floor(F.col(key) / keys_per_part), ""
+        else:
+            count = self.part_count(name, changed.count())
+            part, suffix = part_of(key, count), f"of{count}"
+        touched = {f"{name}@{row[0]}{suffix}" for row in changed.select(part).distinct().collect()}
+        stored = self._scan([path for entry, path in sorted(self.pointers().items()) if entry in touched], schema)
         folder = self._new_folder(name)
-        (conform(contents(stored), schema).withColumn("part", part_of(key, count)).repartition("part")
+        (conform(contents(stored), schema).withColumn("part", part).repartition("part")
          .write.partitionBy("part").parquet(f"{self.root}/{folder}"))
-        return {f"{name}@{entry.partition('=')[2]}of{count}": f"{folder}/{entry}"
+        return {f"{name}@{entry.partition('=')[2]}{suffix}": f"{folder}/{entry}"
                 for entry in files.names_in(self.spark, f"{self.root}/{folder}") if entry.startswith("part=")}
