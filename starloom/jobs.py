@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import violations
-from starloom.plans import analytics, approx, audits, baskets, cube, customer_reports, history, integrity, kpis, repair, views
+from starloom.plans import analytics, approx, audits, baskets, cube, customer_reports, history, integrity, kpis, repair, summaries, views
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse, table_rules
 from starloom.schemas import DIMENSIONS, SCD2_DIMENSIONS, SOURCE_TABLES, WAREHOUSE_COLUMNS, warehouse_schema
 from starloom.session import ensure_checkpoint_dir
@@ -32,6 +32,7 @@ from starloom.streaming.sources import landed_stream, run_until_caught_up
 # Packaged parameters of the jobs.
 REPORT_TIME = datetime(2026, 1, 1)          # run time of the daily refresh the reports read
 FIRST_RUN_TIME = datetime(2024, 1, 1)       # first of two refreshes in the incremental jobs
+MONTH_BEFORE_TIME = datetime(2025, 12, 1)   # first run of the report renewal
 NEXT_DAY_TIME = datetime(2026, 1, 2)        # rerun time of the no-change refresh
 RFM_AS_OF = date(2025, 7, 1)                # reference date of the customer scoring
 STATE_AS_OF = datetime(2024, 1, 1)          # time of the order-line state reconstruction
@@ -464,19 +465,7 @@ def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     result names every report with its row count and location.
     """
     wh = prepared_warehouse(spark, source_dir)
-    fact, dims = wh.read(FACT), _dims(wh)
-    reports = {
-        "kpi_monthly_revenue": kpis.monthly_revenue(fact, dims["dim_date"]),
-        "kpi_average_order_value": kpis.average_order_value(fact, dims["dim_date"]),
-        "kpi_category_margin": kpis.category_margin(fact, dims["dim_product"]),
-        "kpi_top_products": kpis.top_products(fact, dims["dim_product"]),
-        "kpi_quota_attainment": kpis.quota_attainment(fact, dims["dim_salesperson"], dims["dim_date"]),
-        "kpi_territory_revenue": kpis.territory_revenue(fact, dims["dim_territory"], dims["dim_date"]),
-        "kpi_discount_impact": kpis.discount_impact(fact, dims["dim_promotion"]),
-        "kpi_yearly_growth": kpis.yearly_growth(fact, dims["dim_date"]),
-        "kpi_customer_rfm": kpis.customer_rfm(fact, dims["dim_customer"], dims["dim_date"], RFM_AS_OF),
-        "kpi_quarterly_seasonality": kpis.quarterly_seasonality(fact, dims["dim_date"]),
-    }
+    reports = kpis.all_reports(dict.fromkeys(summaries.SUMMARIES, wh.read(FACT)), _dims(wh), RFM_AS_OF)
     run_dir = f"{wh.root}/reports/run={REPORT_TIME:%Y%m%d%H%M%S}"
     listed = []
     for name, report in reports.items():
@@ -488,6 +477,24 @@ def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, listed)
 
 
+def kpi_refresh_after_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each published KPI report a month's load changed.
+
+    The second publication reads only the order months that the load wrote anew.
+    """
+    def build(root: str) -> None:
+        refresh_warehouse(spark, source_dir, root, MONTH_BEFORE_TIME)
+        summaries.publish_reports(Warehouse(spark, root), RFM_AS_OF)
+        refresh_warehouse(spark, source_dir, root, REPORT_TIME)
+        wh = Warehouse(spark, root)
+        before = summaries.publish_reports(wh, RFM_AS_OF)
+        wh.replace_table("report_changes", summaries.report_changes(wh, before, RFM_AS_OF))
+
+    root = _built(spark, source_dir, f"reports@{MONTH_BEFORE_TIME}|{REPORT_TIME}", build)
+    return Warehouse(spark, root).read_table(
+        "report_changes", "report string, rows_before bigint, rows_after bigint, rows_new bigint, rows_gone bigint")
+
+
 # ---------------------------------------------------------------- daily replays
 REPLAY_FIRST_DAY = date(2021, 1, 1)
 REPLAY_LAST_DAY = date(2026, 1, 1)

@@ -42,6 +42,16 @@ def _calendar(dates: DataFrame, *cols: str) -> DataFrame:
     return F.broadcast(dates.select("date_key", *cols))
 
 
+def _lines(fact: DataFrame) -> Column:
+    """How many order lines a row stands for: one, unless the rows are sums."""
+    return F.col("lines") if "lines" in fact.columns else F.lit(1)
+
+
+def _orders(fact: DataFrame) -> Column:
+    """Distinct orders of a group of facts, or of sums that share no order."""
+    return F.sum("orders") if "orders" in fact.columns else F.count_distinct("order_id")
+
+
 def _by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return fact.join(_calendar(dates, "year", "month", "month_name"), "date_key")
 
@@ -60,10 +70,9 @@ def monthly_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def average_order_value(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Distinct orders, revenue and revenue per order per month."""
-    g = (_by_month(fact.select("date_key", "order_id", "net_revenue"), dates)
+    g = (_by_month(fact, dates)
          .groupBy("year", "month", "month_name")
-         .agg(F.count_distinct("order_id").alias("orders"),
-              F.sum("net_revenue").cast(REV).alias("revenue")))
+         .agg(_orders(fact).alias("orders"), F.sum("net_revenue").cast(REV).alias("revenue")))
     return (g.select("year", "month", "month_name", F.col("orders").cast("bigint"), "revenue",
                      ratio(F.col("revenue"), 4, F.col("orders"), 0, 2).cast(PCT).alias("avg_order_value"))
             .orderBy("year", "month"))
@@ -133,10 +142,9 @@ def territory_revenue(fact: DataFrame, territories: DataFrame, dates: DataFrame)
     """Orders, quantity and revenue per territory and year, with the share of the year."""
     terr = F.broadcast(territories.select("territory_key", "region", "country", "territory_name"))
     g = (fact.filter(F.col("territory_key").isNotNull())
-         .select("territory_key", "date_key", "order_id", "quantity", "net_revenue")
          .join(terr, "territory_key").join(_calendar(dates, "year"), "date_key")
          .groupBy("region", "country", "territory_name", "year")
-         .agg(F.count_distinct("order_id").cast("bigint").alias("orders"),
+         .agg(_orders(fact).cast("bigint").alias("orders"),
               F.sum("quantity").cast("bigint").alias("quantity"),
               F.sum("net_revenue").cast(REV).alias("revenue")))
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
@@ -151,11 +159,11 @@ def discount_impact(fact: DataFrame, promotions: DataFrame) -> DataFrame:
     promo = F.broadcast(promotions.select("promotion_key", "description", "discount_type", "category",
                                           F.col("discount_rate").alias("offer_rate")))
     g = (fact.filter(F.col("promotion_key").isNotNull())
-         .select("promotion_key", "order_id", "quantity", "gross_revenue", "net_revenue")
          .join(promo, "promotion_key")
          .groupBy("description", "discount_type", "category")
-         .agg(F.sum("offer_rate").alias("_rate_sum"), F.count("offer_rate").alias("_rate_n"),
-              F.count_distinct("order_id").cast("bigint").alias("orders"),
+         .agg(F.sum(F.col("offer_rate") * _lines(fact)).alias("_rate_sum"),
+              F.coalesce(F.sum(F.when(F.col("offer_rate").isNotNull(), _lines(fact))), F.lit(0)).alias("_rate_n"),
+              _orders(fact).cast("bigint").alias("orders"),
               F.sum("quantity").cast("bigint").alias("quantity"),
               F.sum("gross_revenue").cast(REV).alias("gross"),
               F.sum("net_revenue").cast(REV).alias("net"),
@@ -190,7 +198,7 @@ def customer_rfm(fact: DataFrame, customers: DataFrame, dates: DataFrame, as_of:
     """
     per_customer = fact.groupBy("customer_key").agg(
         F.max("date_key").alias("_last_key"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        _orders(fact).cast("bigint").alias("orders"),
         F.sum("net_revenue").cast(REV).alias("_revenue"))
     cust = customers.filter(F.col("is_current")).select(
         "customer_key", "customer_id", "full_name", "customer_type", "country")
@@ -219,13 +227,12 @@ def quarterly_seasonality(fact: DataFrame, dates: DataFrame) -> DataFrame:
     The index is revenue ÷ (mean revenue of the same quarter number over the
     years present) × 100, computed as revenue × years × 100 ÷ quarter total.
     """
-    g = (fact.select("date_key", "order_id", "quantity", "net_revenue")
-         .join(_calendar(dates, "year", "quarter"), "date_key")
+    g = (fact.join(_calendar(dates, "year", "quarter"), "date_key")
          .groupBy("year", "quarter")
-         .agg(F.count_distinct("order_id").cast("bigint").alias("orders"),
+         .agg(_orders(fact).cast("bigint").alias("orders"),
               F.sum("quantity").cast("bigint").alias("quantity"),
               F.sum("net_revenue").cast(REV).alias("revenue"),
-              F.count(F.lit(1)).alias("_lines")))
+              F.sum(_lines(fact)).alias("_lines")))
     by_year = Window.partitionBy("year")
     by_quarter = Window.partitionBy("quarter")
     g = g.withColumns({"_year_total": F.sum("revenue").over(by_year),
@@ -238,3 +245,24 @@ def quarterly_seasonality(fact: DataFrame, dates: DataFrame) -> DataFrame:
                      percent(F.col("revenue"), 4, F.col("_year_total"), 4).cast(PCT).alias("share_pct"),
                      index.cast(PCT).alias("seasonality_index"))
             .orderBy("year", "quarter"))
+
+
+def all_reports(facts: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
+    """The ten reports by name.
+
+    ``facts`` holds what each group of reports reads, the fact itself or its sums
+    per order month: by month, product, salesperson, territory, promotion and customer.
+    """
+    dates = dims["dim_date"]
+    return {
+        "kpi_monthly_revenue": monthly_revenue(facts["month"], dates),
+        "kpi_average_order_value": average_order_value(facts["month"], dates),
+        "kpi_category_margin": category_margin(facts["product"], dims["dim_product"]),
+        "kpi_top_products": top_products(facts["product"], dims["dim_product"]),
+        "kpi_quota_attainment": quota_attainment(facts["salesperson"], dims["dim_salesperson"], dates),
+        "kpi_territory_revenue": territory_revenue(facts["territory"], dims["dim_territory"], dates),
+        "kpi_discount_impact": discount_impact(facts["promotion"], dims["dim_promotion"]),
+        "kpi_yearly_growth": yearly_growth(facts["month"], dates),
+        "kpi_customer_rfm": customer_rfm(facts["customer"], dims["dim_customer"], dates, as_of),
+        "kpi_quarterly_seasonality": quarterly_seasonality(facts["month"], dates),
+    }
