@@ -40,18 +40,15 @@ def assign_keys(rows: DataFrame, key_col: str, start_after: int) -> DataFrame:
 
 
 def lookup_keys(df: DataFrame, dim: DataFrame, left_on: str, dim_on: str, key_col: str,
-                required: bool, current_only: bool = False, broadcast: bool = False) -> DataFrame:
+                required: bool, current_only: bool = False) -> DataFrame:
     """Resolve a natural key to the dimension's surrogate key.
 
     A required lookup drops rows without a match; an optional one keeps them
     with a null key.  Type 2 dimensions resolve to their current version.
-    ``broadcast`` is only for dimensions whose size is bounded by reference
-    data; others are left to the planner's size-checked choice.
+    How the dimension is joined is left to the planner, which knows its size.
     """
     if current_only:
         dim = dim.filter(F.col("is_current"))
     right = dim.select(F.col(dim_on).alias("_lookup_nk"), F.col(key_col))
-    if broadcast:
-        right = F.broadcast(right)
     joined = df.join(right, F.col(left_on) == F.col("_lookup_nk"), "inner" if required else "left")
     return joined.drop("_lookup_nk")

@@ -68,7 +68,7 @@ def top_product_groups(fact: DataFrame, products: DataFrame, n: int = 10) -> Dat
     Revenue is summed per product version first, so each task holds one sum for
     every row of the product catalogue, however many lines were sold.
     """
-    prod = F.broadcast(products.filter(F.col("is_current"))
+    prod = (products.filter(F.col("is_current"))
                        .select("product_key", "product_name", "category", "subcategory"))
     sold = fact.groupBy("product_key").agg(F.sum("net_revenue").alias("revenue"))
     groups = ["product_name", "category", "subcategory"]

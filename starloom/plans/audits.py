@@ -139,8 +139,8 @@ def line_measures_at(spark: SparkSession, location: str, as_of: datetime) -> Dat
     src = read_sources(spark, location, ["order_detail", "order_header", "product"],
                        visible_at=as_of)
     lines = FCT.order_lines(src["order_detail"], src["order_header"])
-    prod = F.broadcast(latest_state(src["product"], "productid").select(
-        F.col("productid").alias("_pid"), "standardcost"))
+    prod = latest_state(src["product"], "productid").select(
+        F.col("productid").alias("_pid"), "standardcost")
     measured = FCT.line_measures(lines.join(prod, lines["productid"] == prod["_pid"], "inner"))
     return measured.select(
         F.col("salesorderdetailid").alias("line_id"), "gross_revenue", "net_revenue",
@@ -211,7 +211,7 @@ def orphan_lines(spark: SparkSession, location: str, as_of: datetime) -> DataFra
     d = latest_state(src["order_detail"], "salesorderdetailid")
     h = latest_state(src["order_header"], "salesorderid").select(
         F.col("salesorderid").alias("_hid"), F.col("customerid").alias("customer_id"))
-    products = F.broadcast(src["product"].select(F.col("productid").alias("_pid")).distinct())
+    products = src["product"].select(F.col("productid").alias("_pid")).distinct()
     customers = (src["customer_account"].select(F.col("customerid").alias("_cid")).distinct()
                  .withColumn("_known_customer", F.lit(True)))
     j = (d.join(h, d["salesorderid"] == h["_hid"], "left")

@@ -102,12 +102,9 @@ def line_measures(lines: DataFrame) -> DataFrame:
 
 
 def with_product_cost(lines: DataFrame, product: DataFrame) -> DataFrame:
-    """Attach the current source product's standard cost (null for unknown products).
-
-    The product catalogue is reference data of bounded size, so it is broadcast.
-    """
-    cost = F.broadcast(latest_state(product, "productid").select(
-        F.col("productid").alias("_cost_pid"), "standardcost"))
+    """Attach the current source product's standard cost (null for unknown products)."""
+    cost = latest_state(product, "productid").select(
+        F.col("productid").alias("_cost_pid"), "standardcost")
     return lines.join(cost, lines["productid"] == cost["_cost_pid"], "left").drop("_cost_pid")
 
 
@@ -116,22 +113,20 @@ def resolve_fact_rows(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
 
     Product and customer are required: lines without a current version are
     dropped.  Salesperson, territory and promotion are optional and give a
-    null key.  The date link is the order day's smart key.  Product,
-    salesperson, territory and promotion dimensions are bounded reference
-    data and are broadcast; the customer dimension grows with the business,
-    so its join is left to the planner, whose adaptive execution also splits
-    a customer that owns a large share of the lines.
+    null key.  The date link is the order day's smart key.  Spark broadcasts
+    the dimensions that are small when read; adaptive execution splits a
+    customer that owns a large share of the lines.
     """
     r = lookup_keys(lines, dims["dim_product"], "productid", "product_id", "product_key",
-                    required=True, current_only=True, broadcast=True)
+                    required=True, current_only=True)
     r = lookup_keys(r, dims["dim_customer"], "customerid", "customer_id", "customer_key",
                     required=True, current_only=True)
     r = lookup_keys(r, dims["dim_salesperson"], "salespersonid", "salesperson_id",
-                    "salesperson_key", required=False, current_only=True, broadcast=True)
+                    "salesperson_key", required=False, current_only=True)
     r = lookup_keys(r, dims["dim_territory"], "territoryid", "territory_id", "territory_key",
-                    required=False, broadcast=True)
+                    required=False)
     r = lookup_keys(r, dims["dim_promotion"], "specialofferid", "promotion_id", "promotion_key",
-                    required=False, broadcast=True)
+                    required=False)
     day = F.to_date("orderdate")
     return r.select(
         F.col("salesorderid").alias("order_id"),

@@ -168,7 +168,7 @@ def fact_history(src: dict[str, DataFrame], first_run: date, last_run: date,
     hd = prefixed(heads, "h_").withColumnRenamed("h_day", "day").withColumnRenamed("h_next_day", "next_day")
     c = state_on(c, c["l_salesorderid"], c["_d"], hd, "h_salesorderid", "inner").drop("day", "next_day")
 
-    known_products = F.broadcast(_first_days(products, "productid", "_p"))
+    known_products = _first_days(products, "productid", "_p")
     known_customers = _first_days(
         daily_states(src["customer_account"], "customerid", first_run, last_run, runs=runs),
         "customerid", "_c")

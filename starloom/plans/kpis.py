@@ -79,7 +79,7 @@ def average_order_value(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def _current_products(products: DataFrame, *cols: str) -> DataFrame:
-    return F.broadcast(products.filter(F.col("is_current")).select("product_key", *cols))
+    return products.filter(F.col("is_current")).select("product_key", *cols)
 
 
 def category_margin(fact: DataFrame, products: DataFrame) -> DataFrame:

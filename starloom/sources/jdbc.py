@@ -4,7 +4,8 @@ Each landed table is one query over the order-entry database's own schemas
 (sales, production, person, humanresources).  Reads are split into
 ``num_partitions`` ranges of the table's key, so executors fetch in parallel
 instead of one connection pulling the whole table; the result is cast to the
-declared schema exactly like the Parquet reader's.
+declared schema exactly like the Parquet reader's.  This reader has not been run
+against a live database yet.
 """
 
 from __future__ import annotations
