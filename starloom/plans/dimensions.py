@@ -6,9 +6,8 @@ key, carrying ``source_modified_at``, the change time that decides whether
 the load picks it up.  Each ``load_*`` function applies the process's
 high-water mark and merges into the existing dimension.
 
-Reference tables (territories, offers, subcategories, product catalogue) are
-bounded in size and joined by broadcast; person-sized tables are joined by
-key and left to the planner.
+Territories and subcategories are lists of a few dozen rows and are joined by
+broadcast; all other joins are left to the planner.
 """
 
 from __future__ import annotations
