@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import violations
-from starloom.plans import analytics, approx, audits, baskets, cube, customer_reports, history, integrity, kpis, repair, summaries, views
+from starloom.plans import (analytics, approx, audits, baskets, cube, customer_reports, growth, history, integrity, kpis, repair,
+                            sale_terms, summaries, views)
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse, table_rules
 from starloom.schemas import DIMENSIONS, SCD2_DIMENSIONS, SOURCE_TABLES, WAREHOUSE_COLUMNS, warehouse_schema
 from starloom.session import ensure_checkpoint_dir
@@ -458,6 +459,24 @@ def territory_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_reports.restated_territories(wh.read(FACT), wh.read("dim_customer"), wh.read("dim_date"), accounts)
 
 
+def sales_as_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the cost, prices, territories and quota in force when it was ordered."""
+    src = read_sources(spark, source_dir, ["product", "customer_account", "sales_person"], visible_at=REPORT_TIME)
+    return sale_terms.sales_as_sold(sales_fact_load(spark, source_dir), src["product"], src["customer_account"], src["sales_person"])
+
+
+def discount_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discounted sales that break the rules of their own offer, and what that cost."""
+    src = read_sources(spark, source_dir, ["order_detail", "special_offer"], visible_at=REPORT_TIME)
+    return sale_terms.broken_discount_rules(sales_fact_load(spark, source_dir), src["order_detail"], src["special_offer"])
+
+
+def revenue_growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's revenue growth per product, split into volume, price, discount and range."""
+    wh = prepared_warehouse(spark, source_dir)
+    return growth.revenue_growth_drivers(wh.read(FACT), wh.read("dim_product"), wh.read("dim_date"))
+
+
 def kpi_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run all ten KPI reports in one job, publish each as a table and list them.
 

@@ -65,42 +65,54 @@ def changed_lines(order_detail: DataFrame, order_header: DataFrame, mark: dateti
     return lines.filter(F.col("change_time") > ts_lit(mark))
 
 
-def line_measures(lines: DataFrame) -> DataFrame:
-    """Add exact revenue, cost, profit, margin and allocated freight and tax.
-
-    Inputs: ``orderqty``, ``unitprice``, ``unitpricediscount`` (a rate),
-    ``standardcost``, and the header's ``freight``, ``taxamt`` and
-    ``subtotal``.  Every measure is computed from unrounded values on scaled
-    integers and rounded once to 4 places, halves away from zero.  Freight
-    and tax are spread as header amount ÷ stored subtotal × line net, with no
-    remainder correction, and are null when the subtotal is 0.  A null input
+def _exact_net() -> Column:
+    """Net revenue of a line in units of 10^-8."""
+    return (F.col("orderqty").cast(INT38) * scaled_int(F.col("unitprice"), 4)
+            * (F.lit(10000) - scaled_int(F.col("unitpricediscount"), 4)))
+
+
+def profit_measures(lines: DataFrame) -> DataFrame:
+    """Add exact revenue, cost, profit and margin.
+
+    Inputs: ``orderqty``, ``unitprice``, ``unitpricediscount`` (a rate) and
+    ``standardcost``.  Every measure is computed from unrounded values on scaled
+    integers and rounded once to 4 places, halves away from zero.  A null input
     gives a null measure, except that the margin is 0 whenever net ≤ 0.
     """
     qty = F.col("orderqty").cast(INT38)
     gross4 = qty * scaled_int(F.col("unitprice"), 4)
-    net8 = gross4 * (F.lit(10000) - scaled_int(F.col("unitpricediscount"), 4))
+    net8 = _exact_net()
     cost4 = qty * scaled_int(F.col("standardcost"), 4)
     profit8 = net8 - cost4 * F.lit(10000)
     margin = (F.when(net8.isNull(), F.lit(None))
               .when(net8 > 0, from_scaled(half_up_div((profit8 * F.lit(10000)).cast(INT38), net8), 4, 10))
               .otherwise(F.lit(0)))
-
-    def allocated(amount: str) -> Column:
-        num = (scaled_int(F.col(amount), 4) * net8).cast(INT38)
-        den = (scaled_int(F.col("subtotal"), 4) * F.lit(10000)).cast(INT38)
-        return from_scaled(half_up_div(num, den), 4, 19)
-
     return lines.withColumns({
         "gross_revenue": from_scaled(gross4, 4, 19),
         "net_revenue": from_scaled(half_up_div(net8.cast(INT38), F.lit(10000).cast(INT38)), 4, 19),
         "total_cost": from_scaled(cost4, 4, 19),
         "gross_profit": from_scaled(half_up_div(profit8.cast(INT38), F.lit(10000).cast(INT38)), 4, 19),
         "margin": margin.cast("decimal(10,4)"),
-        "freight_allocated": allocated("freight"),
-        "tax_allocated": allocated("taxamt"),
     })
 
 
+def line_measures(lines: DataFrame) -> DataFrame:
+    """Add the measures of ``profit_measures`` and the allocated freight and tax.
+
+    Freight and tax are spread as header amount (``freight``, ``taxamt``) ÷ stored
+    ``subtotal`` × line net, with no remainder correction, and are null when the
+    subtotal is 0.
+    """
+    net8 = _exact_net()
+
+    def allocated(amount: str) -> Column:
+        num = (scaled_int(F.col(amount), 4) * net8).cast(INT38)
+        den = (scaled_int(F.col("subtotal"), 4) * F.lit(10000)).cast(INT38)
+        return from_scaled(half_up_div(num, den), 4, 19)
+
+    return profit_measures(lines).withColumns({"freight_allocated": allocated("freight"), "tax_allocated": allocated("taxamt")})
+
+
 def with_product_cost(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Attach the current source product's standard cost (null for unknown products)."""
     cost = latest_state(product, "productid").select(
