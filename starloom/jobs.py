@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import violations
-from starloom.plans import (analytics, approx, audits, baskets, cube, customer_reports, growth, history, integrity, kpis, repair,
-                            sale_terms, summaries, views)
+from starloom.plans import (analytics, approx, audits, baskets, cube, customer_reports, erasure, growth, history, integrity, kpis,
+                            repair, rollback, sale_terms, summaries, views)
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse, table_rules
 from starloom.schemas import DIMENSIONS, SCD2_DIMENSIONS, SOURCE_TABLES, WAREHOUSE_COLUMNS, warehouse_schema
 from starloom.session import ensure_checkpoint_dir
@@ -35,6 +35,7 @@ REPORT_TIME = datetime(2026, 1, 1)          # run time of the daily refresh the
 FIRST_RUN_TIME = datetime(2024, 1, 1)       # first of two refreshes in the incremental jobs
 MONTH_BEFORE_TIME = datetime(2025, 12, 1)   # first run of the report renewal
 NEXT_DAY_TIME = datetime(2026, 1, 2)        # rerun time of the no-change refresh
+ACTIVE_SINCE = datetime(2024, 1, 2)         # customers without orders or changes since then are inactive
 RFM_AS_OF = date(2025, 7, 1)                # reference date of the customer scoring
 STATE_AS_OF = datetime(2024, 1, 1)          # time of the order-line state reconstruction
 CHANGE_MARK = datetime(2025, 1, 1)          # mark of the changed-lines extract
@@ -361,13 +362,25 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
                                          "product_key")
 
 
-def _snapshot_before(wh: Warehouse, table: str, run_ts: datetime) -> DataFrame | None:
-    """The table as published when the refresh at ``run_ts`` ended (before any later refresh wrote it)."""
-    for tables in reversed(wh.manifests()):
-        state = wh.read_committed("load_state", tables["load_state"]).collect() if "load_state" in tables else []
-        if state and all(r["last_run_at"] == run_ts for r in state):
-            return wh.read_table(table, warehouse_schema(table), tables)
-    return None
+def refresh_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per table that taking back the second of two refreshes removes and restores."""
+    def build(root: str) -> None:
+        wh = incremental_warehouse(spark, source_dir)
+        rollback.restore_refresh(wh.branch(root, rollback.contents_after(wh, FIRST_RUN_TIME)), FIRST_RUN_TIME)
+
+    wh = Warehouse(spark, _built(spark, source_dir, f"rollback@{FIRST_RUN_TIME}|{REPORT_TIME}", build))
+    return wh.read_table(rollback.ROLLBACK, rollback.ROLLBACK_SCHEMA)
+
+
+def inactive_customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All customer versions after the personal data of inactive customers was erased."""
+    src = read_sources(spark, source_dir, ["order_header", "customer_account"])
+    activity = (src["order_header"], src["customer_account"], ACTIVE_SINCE)
+    wh = Warehouse(spark, _built(spark, source_dir, f"erasure@{FIRST_RUN_TIME}|{REPORT_TIME}|{ACTIVE_SINCE}", lambda root: (
+        erasure.erase_inactive(incremental_warehouse(spark, source_dir), root, *activity))))
+    return erasure.with_erasure(wh.read("dim_customer"), *activity).select(
+        "customer_id", "valid_from", "is_current", "erased", "customer_type", "full_name", "store_name", "email", "phone",
+        "territory", "state", "city", "postal_code")
 
 
 def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,8 +389,8 @@ def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     The problems are written to a table beside the warehouse, which the error names.
     """
     wh = incremental_warehouse(spark, source_dir)
-    parts = [integrity.scd2_problems(t, wh.read(t), _snapshot_before(wh, t, FIRST_RUN_TIME))
-             for t in SCD2_DIMENSIONS]
+    first = rollback.contents_after(wh, FIRST_RUN_TIME)
+    parts = [integrity.scd2_problems(t, wh.read(t), wh.read_table(t, warehouse_schema(t), first)) for t in SCD2_DIMENSIONS]
     path = f"{wh.root}/reports/history-problems-{uuid.uuid4().hex}"
     reduce(DataFrame.unionByName, parts).write.parquet(path)
     problems = spark.read.parquet(path)

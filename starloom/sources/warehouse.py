@@ -82,13 +82,24 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return any(name.partition("@")[0] == table for name in self.pointers())
 
-    def branch(self, root: str) -> Warehouse:
-        """A new warehouse beside this one that starts with its published contents, without copying them."""
+    def pointers_from(self, root: str, tables: dict[str, str] | None = None) -> dict[str, str]:
+        """The published folders, or those of another manifest, as a warehouse beside this one names them."""
         if root.rpartition("/")[0] != self.root.rpartition("/")[0]:
-            raise ValueError("a branch lies in the same folder as its warehouse")
-        other = Warehouse(self.spark, root)
+            raise ValueError("warehouses that share folders lie in the same folder")
         here = self.root.rpartition("/")[2]
-        other.commit_many({name: path if path.startswith("../") else f"../{here}/{path}" for name, path in self.pointers().items()})
+        return {name: path if path.startswith("../") else f"../{here}/{path}"
+                for name, path in (self.pointers() if tables is None else tables).items()}
+
+    def branch(self, root: str, earlier: dict[str, str] | None = None) -> Warehouse:
+        """A new warehouse beside this one that starts with its published contents, without copying them.
+
+        With the manifest ``earlier`` its history starts with those contents.
+        """
+        other = Warehouse(self.spark, root)
+        if earlier is not None:
+            other.commit_many(self.pointers_from(root, earlier))
+        now = self.pointers_from(root)
+        other.commit_many(now, dropped=set(earlier or ()) - set(now))
         return other
 
     # -- reading ----------------------------------------------------------

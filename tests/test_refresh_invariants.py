@@ -16,6 +16,7 @@ from starloom import jobs
 from starloom.plans import views
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse
 from starloom.plans.repair import repair_fact
+from starloom.plans.rollback import contents_after
 from starloom.schemas import DIMENSIONS, SOURCE_TABLES, warehouse_schema
 from starloom.sources.landed import read_sources
 from starloom.sources.warehouse import FACT, Warehouse
@@ -69,7 +70,7 @@ def test_keys_survive_later_runs_and_new_keys_are_larger(spark, location):
     for table in ["dim_product", "dim_customer", "dim_salesperson", "dim_territory", "dim_promotion"]:
         key = table.replace("dim_", "") + "_key"
         natural = table.replace("dim_", "") + "_id"
-        first = jobs._snapshot_before(wh, table, jobs.FIRST_RUN_TIME)
+        first = wh.read_table(table, warehouse_schema(table), contents_after(wh, jobs.FIRST_RUN_TIME))
         now = wh.read(table)
         kept = first.select(key, natural).join(now.select(key, natural), [key, natural], "left_anti")
         assert kept.count() == 0, table
