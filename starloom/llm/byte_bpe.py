@@ -10,7 +10,7 @@ per block of documents, not once per occurrence.
 from __future__ import annotations
 
 import base64
-import uuid
+import hashlib
 import zlib
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.chunks import ChunkDictionary
-from starloom.llm.common import Memo, documents_text, gather, pack, pack_strings, pieces, starts_of, stored, unpack
+from starloom.llm.common import Memo, documents_text, gather, pack, pack_strings, pieces, starts_of, unpack
 from starloom.llm.common import unpack_strings
 
 # Where byte-level vocabularies of this family split a text before merging.
@@ -32,8 +32,8 @@ PIECE = 1 << 23
 # Documents that are decoded before they are passed on.
 DECODED = 1000
 
-_BLOCK = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("slots", pa.binary()),
-                    ("words", pa.binary()), ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary())])
+_WORDS = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("slots", pa.binary()), ("words", pa.binary())])
+_DOCUMENTS = pa.schema([("block", pa.string()), ("slots", pa.binary()), ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary())])
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -46,24 +46,39 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
 
     ``ranks`` is the content of a rank file.  A null or empty text has no
     ids.  Repeated documents stay repeated; other columns are ignored.
+
+    The documents are read twice, once for their distinct words and once for
+    the words' positions, which takes less disk than keeping both.  They must come in
+    the same order each time, as from files; write the result of a
+    shuffle first.  Otherwise an error is raised, so no wrong ids can result.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def blocks(batches):
+    def dictionaries(batches):
+        """Per block of documents: its name, which its rows determine, its words, the documents' ids and positions."""
         for batch in (piece for whole in batches for piece in pieces(whole, PIECE)):
-            words = ChunkDictionary()
-            slots = [words.add(text.as_py()) for text in batch["text"]]
-            sizes = np.array([len(s) for s in slots], np.uint32)
-            name = uuid.uuid4().hex
-            bucket = np.array([zlib.crc32(w.encode()) % buckets for w in words.chunks], np.int64)
+            words, slots, doc_ids = ChunkDictionary(), [], batch["doc_id"].to_pylist()
+            digest = hashlib.blake2b(str(doc_ids).encode(), digest_size=16)
+            for text in batch["text"].to_pylist():
+                data = text.encode()
+                digest.update(len(data).to_bytes(8) + data)
+                slots.append(words.add(text))
+            yield digest.hexdigest(), words.chunks, doc_ids, slots
+
+    def words_of_blocks(batches):
+        for name, words, _, _ in dictionaries(batches):
+            bucket = np.array([zlib.crc32(w.encode()) % buckets for w in words], np.int64)
             order = np.argsort(bucket, kind="stable")
-            rows = [{"block": name, "slots": pack(np.concatenate(slots)) if slots else pack(np.zeros(0)),
-                     "doc_id": batch["doc_id"].to_pylist(), "sizes": pack(sizes)}]
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                if len(part):
-                    rows.append({"block": name, "bucket": int(bucket[part[0]]), "slots": pack(np.diff(part, prepend=0)),
-                                 "words": pack_strings([words.chunks[k] for k in part])})
-            yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK)
+            rows = [{"block": name, "bucket": int(bucket[part[0]]), "slots": pack(np.diff(part, prepend=0)),
+                     "words": pack_strings([words[k] for k in part])}
+                    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)]
+            yield pa.RecordBatch.from_pylist(rows, schema=_WORDS)
+
+    def positions_of_blocks(batches):
+        for name, _, doc_ids, slots in dictionaries(batches):
+            sizes = np.array([len(s) for s in slots], np.uint32)
+            yield pa.RecordBatch.from_pylist([{"block": name, "slots": pack(np.concatenate(slots)), "doc_id": doc_ids,
+                                               "sizes": pack(sizes)}], schema=_DOCUMENTS)
 
     def encode(batches):
         encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=parse_ranks(ranks), special_tokens={})
@@ -76,6 +91,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
                                                    "ids": pack(np.array([i for word_ids in ids for i in word_ids]))}])
 
     def reassemble(documents: pa.Table, words: pa.Table) -> pa.Table:
+        if not len(documents) or (not len(words) and any(unpack(size).any() for size in documents["sizes"].to_pylist())):
+            raise ValueError("the documents came in another order when they were read again; write them first")
         of_word = [tuple(map(unpack, (r["slots"], r["sizes"], r["ids"]))) for r in words.to_pylist()]
         count = sum(len(slots) for slots, _, _ in of_word)
         starts, sizes, ids, base = np.zeros(count, np.int64), np.zeros(count, np.int64), [], 0
@@ -99,12 +116,11 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
                                  "ids": pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32()))}))
         return pa.concat_tables(out)
 
-    schema = "block string, bucket int, slots binary, words binary, doc_id array<bigint>, sizes binary"
-    parts = stored(documents_text(docs).mapInArrow(blocks, schema), "word-blocks")
-    ids_of_words = (parts.where(F.col("bucket").isNotNull()).select("block", "bucket", "slots", "words")
+    texts = documents_text(docs)
+    ids_of_words = (texts.mapInArrow(words_of_blocks, "block string, bucket int, slots binary, words binary")
                     .repartition(buckets, "bucket")
                     .mapInArrow(encode, "block string, slots binary, sizes binary, ids binary"))
-    documents = parts.where(F.col("bucket").isNull()).select("block", "slots", "doc_id", "sizes")
+    documents = texts.mapInArrow(positions_of_blocks, "block string, slots binary, doc_id array<bigint>, sizes binary")
     return (documents.groupBy("block").cogroup(ids_of_words.groupBy("block"))
             .applyInArrow(reassemble, "doc_id bigint, ids array<int>"))
 
