@@ -4,12 +4,18 @@ Each table cuts several random projections of the vectors into equal widths;
 the cuts' numbers together name a bucket.  A query looks into its own bucket
 and then into those that its neighbours most probably fell into, judged by how
 near the query lies to the cuts.  Distances of all vectors found are exact.
+
+Buckets hold places of vectors, not vectors.  The vectors lie in small parts,
+and a query travels once to each part that holds some of its finds.  How many
+projections, cuts and buckets are worth their cost is tried out on a few queries
+whose true neighbours a full search finds first.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,63 +24,109 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import stored
 
-# Tables, projections of each, buckets a query looks into per table, and the
-# width of a cut as a multiple of the usual distance between two vectors.
-TABLES, PROJECTIONS, PROBES, WIDTH = 10, 8, 120, 1.5
-# Vectors that the usual distance is measured on.
-SAMPLE = 1000
-# Most vectors of a bucket that one group holds.
-BLOCK = 4000
+TABLES = 10
+# Settings to choose from: projections of a table, widths of a cut as multiples of
+# the distance to a query's neighbours, and the most buckets to look into per table.
+PROJECTIONS, WIDTHS, PROBES = (6, 8, 12, 16, 20), (1.0, 1.5, 2.0, 3.0), 400
+# Queries and vectors that settings are tried on, and the share of neighbours to find there.
+TRIAL_QUERIES, TRIAL_VECTORS, RECALL = 64, 2000, 0.95
+# Work of looking into one bucket, in distances measured.
+PROBE_COST = 10
+# Vectors of a part, on average.
+PART = 2000
+
+
+def probe_moves(size: int, count: int) -> np.ndarray:
+    """Which steps to neighbouring cells each probe takes, the most promising probe first: steps x probes.
+
+    A query's ``size`` projections allow two steps each, ordered by the distance to
+    the cut that they cross.  The k-th of them has the same expected cost for all
+    queries, so sets of steps are put in order once.  Step k and the k-th from the
+    end lead along the same projection in both directions and exclude each other.
+    """
+    k = np.arange(1, size + 1)
+    near = k * (k + 1) / (4 * (size + 1) * (size + 2))
+    cost = np.concatenate((near, (1 - k / (size + 1) + near)[::-1]))
+    probes, heap = [()], [(cost[0], (0,))]
+    while heap and len(probes) < count:
+        total, steps = heapq.heappop(heap)
+        last = steps[-1]
+        if last + 1 < len(cost):
+            heapq.heappush(heap, (total - cost[last] + cost[last + 1], steps[:-1] + (last + 1,)))
+            heapq.heappush(heap, (total + cost[last + 1], steps + (last + 1,)))
+        if not any(2 * size - 1 - step in steps for step in steps):
+            probes.append(steps)
+    moves = np.zeros((2 * size, len(probes)), np.int64)
+    for number, steps in enumerate(probes):
+        moves[list(steps), number] = 1
+    return moves
 
 
-class Projections:
+class Hashing:
     """The random projections of every table, scaled so that cuts have width 1."""
 
-    def __init__(self, size: int, scale: float, seed: int = 5):
+    def __init__(self, size: int, projections: int, width: float, probes: int, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.axes = rng.normal(size=(TABLES, size, PROJECTIONS)) / (WIDTH * scale)
-        self.shifts = rng.random((TABLES, PROJECTIONS))
-        self.mix = rng.integers(1, 2**62, PROJECTIONS, np.int64) | 1
-
-    def place(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        return vectors @ self.axes[table] + self.shifts[table]
-
-    def keys(self, cells: np.ndarray, table: int) -> np.ndarray:
-        """One integer for each bucket."""
-        return (cells.astype(np.int64) * self.mix).sum(axis=-1) * TABLES + table
-
-
-def probe_cells(place: np.ndarray) -> np.ndarray:
-    """The cells of one table to look into, the most promising first.
-
-    Moving to the next cell along a projection costs the squared distance to
-    its cut; sets of such moves come in the order of their total cost.
-    """
-    cell = np.floor(place)
-    below = place - cell
-    cost = np.concatenate((below ** 2, (1 - below) ** 2))
-    order = np.argsort(cost, kind="stable")
-    cost, axis, move = cost[order], order % len(place), np.where(order < len(place), -1, 1)
-    cells, heap = [cell], [(cost[0], (0,))]
-    while heap and len(cells) < PROBES:
-        total, moves = heapq.heappop(heap)
-        last = moves[-1]
-        if last + 1 < len(cost):
-            heapq.heappush(heap, (total - cost[last] + cost[last + 1], moves[:-1] + (last + 1,)))
-            heapq.heappush(heap, (total + cost[last + 1], moves + (last + 1,)))
-        if len(set(axis[list(moves)])) == len(moves):
-            other = cell.copy()
-            other[axis[list(moves)]] += move[list(moves)]
-            cells.append(other)
-    return np.array(cells)
+        self.axes = rng.normal(size=(TABLES, size, projections)) / width
+        self.shifts = rng.random((TABLES, projections))
+        self.mix = rng.integers(1, 2**62, (TABLES, projections), np.int64)
+        self.salt = rng.integers(1, 2**62, TABLES, np.int64)
+        self.moves = probe_moves(projections, probes)
+
+    def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """The bucket of each vector, as one integer."""
+        cells = np.floor(vectors @ self.axes[table] + self.shifts[table]).astype(np.int64)
+        return cells @ self.mix[table] + self.salt[table]
+
+    def probes(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """The buckets that each vector looks into, the most promising first."""
+        above = (vectors @ self.axes[table] + self.shifts[table]) % 1
+        order = np.argsort(np.concatenate((above, 1 - above), axis=1), axis=1, kind="stable")
+        steps = np.concatenate((-self.mix[table], self.mix[table]))[order]
+        return self.buckets(vectors, table)[:, None] + steps @ self.moves
+
+
+class Trial(NamedTuple):
+    """Queries, the number of a query and the vector for each of their true neighbours, and vectors at random."""
+
+    queries: np.ndarray
+    of: np.ndarray
+    neighbours: np.ndarray
+    others: np.ndarray
+
+
+def choose_hashing(trial: Trial, rows: int) -> Hashing:
+    """The settings that find enough of the true neighbours with the least work in a table of ``rows`` vectors."""
+    size = trial.queries.shape[1]
+    distance = np.sqrt(((trial.neighbours - trial.queries[trial.of]) ** 2).sum(axis=1))
+    usual = float(np.quantile(distance, 0.75)) if len(distance) else 1.0
+    best = None
+    for projections in PROJECTIONS:
+        for width in WIDTHS:
+            hashing = Hashing(size, projections, width * (usual or 1.0), PROBES)
+            found, share = False, 0
+            for table in range(TABLES):
+                probes = hashing.probes(trial.queries, table)
+                hit = hashing.buckets(trial.neighbours, table)[:, None] == probes[trial.of]
+                found = found | np.logical_or.accumulate(hit, axis=1)
+                held = np.sort(hashing.buckets(trial.others, table))
+                inside = np.searchsorted(held, probes, side="right") - np.searchsorted(held, probes)
+                share = share + np.cumsum(inside.mean(axis=0)) / max(len(held), 1)
+            recall = found.mean(axis=0) if len(distance) else np.ones(probes.shape[1])
+            count = int(np.argmax(recall >= min(RECALL, recall.max()))) + 1
+            work = rows * share[count - 1] + PROBE_COST * TABLES * count
+            rank = (-min(RECALL, recall[count - 1]), work)
+            if best is None or rank < best[0]:
+                best = rank, (projections, width * (usual or 1.0), count)
+    return Hashing(size, *best[1])
 
 
 def _usable(vectors: DataFrame, size: int) -> DataFrame:
-    """Vectors of the right size without nulls, non-finite numbers or only zeros."""
+    """Vectors with an id and of the right size, without nulls, non-finite numbers or only zeros."""
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vector = F.col("embedding").cast("array<double>")
-    return (vectors.select("vec_id", vector.alias("vector"))
+    return (vectors.select("vec_id", vector.alias("vector")).where("vec_id IS NOT NULL")
             .where((F.size("vector") == size) & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)))
 
 
@@ -82,63 +134,109 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(-1, size)
 
 
-def _nearest_in_groups(rows: DataFrame, size: int, k: int) -> DataFrame:
-    """The k nearest vectors of each query in the groups that it meets: ``query_id``, ``vec_id``, ``score``.
+def in_parts(usable: DataFrame, parts: int, k: int) -> DataFrame:
+    """Distinct vectors dealt to parts: ``part``, ``place`` in it, ``ids`` and ``vector``.
 
-    ``rows`` has ``key``, ``query``, ``id`` and ``vector``; equal keys lie side by side,
-    vectors before queries.  Each task keeps only the best of every query.
+    Of equal vectors only the k + 1 smallest ids are kept: with one of them
+    being the query itself, no others can be among its k nearest.
     """
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: list[np.ndarray] = []
-        kind = np.dtype([("query", np.int64), ("score", np.float64), ("id", np.int64)])
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    distinct = (usable.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+                .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("ids", "vector")) - 1
+    return distinct.withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(parts)).cast("int")).withColumn("place", place)
 
-        def reduce() -> None:
-            found = np.unique(np.concatenate(best)) if best else np.zeros(0, kind)
-            first = np.searchsorted(found["query"], found["query"])
-            best[:] = [found[np.arange(len(found)) - first < k]]
 
-        key, ids, vectors = None, np.zeros(0, np.int64), np.zeros((0, size))
-        held = 0
+def candidates(points: DataFrame, asked: DataFrame, hashing: Hashing, size: int) -> DataFrame:
+    """What the queries find in the buckets they look into: ``query``, ``part`` and ``places``, repeats included."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _matrix(batch["vector"], size)
+            for table in range(TABLES):
+                yield pa.RecordBatch.from_pydict({"key": hashing.buckets(own, table), "part": batch["part"], "place": batch["place"]})
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, is_query = np.asarray(batch["key"]), batch["query"].to_numpy(zero_copy_only=False)
-            own_ids, own = np.asarray(batch["id"]), _matrix(batch["vector"], size)
-            edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            for start, end in zip(edges, np.append(edges[1:], len(keys))):
-                if keys[start] != key:
-                    key, ids, vectors = keys[start], np.zeros(0, np.int64), np.zeros((0, size))
-                middle = start + int(np.searchsorted(is_query[start:end], True))
-                ids, vectors = np.append(ids, own_ids[start:middle]), np.concatenate((vectors, own[start:middle]))
-                norms = (vectors ** 2).sum(axis=1)
-                for at in range(middle, end) if len(ids) else ():
-                    square = norms - 2 * (vectors @ own[at]) + (own[at] ** 2).sum()
-                    square[ids == own_ids[at]] = np.inf
-                    # Rounding may swap near ties, so a little more than k are measured exactly.
-                    limit = np.partition(square, k - 1)[k - 1] if len(square) > k else np.inf
-                    near = np.flatnonzero((square <= limit + 1e-9 * (1 + abs(limit))) & np.isfinite(square))
-                    out = np.zeros(len(near), kind)
-                    out["query"], out["id"] = own_ids[at], ids[near]
-                    out["score"] = np.sqrt(((vectors[near] - own[at]) ** 2).sum(axis=1))
-                    best.append(out)
-                    held += len(out)
-                if held > 1_000_000:
-                    reduce()
-                    held = len(best[0])
-        reduce()
-        yield pa.RecordBatch.from_pydict({"query_id": best[0]["query"], "vec_id": best[0]["id"], "score": best[0]["score"]})
-
-    return (rows.repartition("key").sortWithinPartitions("key", "query").select("key", "query", "id", "vector")
-            .mapInArrow(search, "query_id bigint, vec_id bigint, score double"))
-
-
-def _in_blocks(index: DataFrame, queries: DataFrame, size: int, k: int) -> DataFrame:
-    """Search groups of equal ``key``, cutting those with many vectors into blocks that each query visits."""
-    large = (index.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
-    numbered = (index.join(large.where("blocks > 1"), "key", "left")
-                .withColumn("block", F.coalesce(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.lit(0))))
-    visits = queries.join(large, "key").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = [part.select(F.xxhash64("key", "block").alias("key"), F.lit(query).alias("query"), "id", "vector")
-            for part, query in ((numbered, False), (visits, True))]
-    return _nearest_in_groups(rows[0].union(rows[1]), size, k)
+            for at in range(0, len(batch), 1000):
+                some = batch.slice(at, 1000)
+                for table in range(TABLES):
+                    keys = hashing.probes(_matrix(some["vector"], size), table)
+                    yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "query": np.repeat(np.asarray(some["query"]), keys.shape[1])})
+
+    buckets = (points.select("part", "place", "vector").mapInArrow(index, "key bigint, part int, place int")
+               .groupBy("key", "part").agg(F.collect_list("place").alias("places")))
+    found = asked.mapInArrow(probe, "key bigint, query bigint").join(buckets, "key")
+    return found.repartition("query").groupBy("query", "part").agg(F.flatten(F.collect_list("places")).alias("places"))
+
+
+def measure(points: DataFrame, visits: DataFrame, size: int, k: int) -> DataFrame:
+    """The nearest vectors of each query among the places it visits: ``query_id``, ``vec_id``, ``score``.
+
+    ``visits`` has ``query``, ``vector``, ``part`` and ``places``; null places stand for the whole part.
+    Each part yields at least k others of a query, if it visits so many there.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, vectors, ids = None, np.zeros((0, size)), []
+        for batch in batches:
+            own, queries, places = _matrix(batch["vector"], size), batch["query"].to_pylist(), batch["places"]
+            out = {"query_id": [], "ids": [], "score": []}
+            starts = np.asarray(batch["part"])
+            middle = np.flatnonzero(np.append(True, starts[1:] != starts[:-1])) if len(starts) else []
+            for start, end in zip(middle, [*middle[1:], len(starts)]):
+                if starts[start] != part:
+                    part, vectors, ids = starts[start], np.zeros((0, size)), []
+                held = next((at for at in range(start, end) if queries[at] is not None), end)
+                vectors = np.concatenate((vectors, own[start:held]))
+                ids += batch["ids"].slice(start, held - start).to_pylist()
+                for at in range(held, end):
+                    visited = np.unique(places[at].values.to_numpy()) if places[at].is_valid else np.arange(len(ids))
+                    score = np.sqrt(((vectors[visited] - own[at]) ** 2).sum(axis=1))
+                    limit = np.partition(score, k)[k] if len(score) > k else np.inf
+                    for near in np.flatnonzero(score <= limit):
+                        out["query_id"].append(queries[at])
+                        out["ids"].append(ids[visited[near]])
+                        out["score"].append(score[near])
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+                [("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]))
+
+    held = points.select("part", F.lit(None).cast("bigint").alias("query"), "place", "ids", "vector",
+                         F.lit(None).cast("array<int>").alias("places"))
+    asked = visits.select("part", "query", F.lit(None).cast("int"), F.lit(None).cast("array<bigint>"), "vector", "places")
+    # Nulls come first, so a part's vectors lie before its queries.
+    return (held.union(asked).repartition("part").sortWithinPartitions("part", "query", "place")
+            .select("part", "query", "ids", "vector", "places")
+            .mapInArrow(search, "query_id bigint, ids array<bigint>, score double")
+            .select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id"))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The k nearest of each query, with their ``rank``."""
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _everywhere(asked: DataFrame, parts: int) -> DataFrame:
+    """Visits of whole parts, all of them."""
+    return asked.select("query", "vector", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+                        F.lit(None).cast("array<int>").alias("places"))
+
+
+def fit(points: DataFrame, asked: DataFrame, rows: int, parts: int, size: int, k: int) -> Hashing:
+    """Choose the settings for a table by a bounded number of its queries and vectors."""
+    some = asked.orderBy(F.xxhash64("query"), "query").limit(TRIAL_QUERIES).collect()
+    queries = asked.sparkSession.createDataFrame(some, asked.schema)
+    true = _best(measure(points, _everywhere(queries, parts), size, k), k)
+    of_id = points.select(F.explode("ids").alias("vec_id"), "vector")
+    near = true.join(of_id, "vec_id").select("query_id", "vector").collect()
+    others = points.orderBy(F.xxhash64("vector")).limit(TRIAL_VECTORS).select("vector").collect()
+    number = {row["query"]: at for at, row in enumerate(some)}
+
+    def matrix(found: list) -> np.ndarray:
+        return np.array([row["vector"] for row in found], np.float64).reshape(-1, size)
+
+    return choose_hashing(Trial(matrix(some), np.array([number[row["query_id"]] for row in near], np.int64), matrix(near),
+                                matrix(others)), rows)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -146,43 +244,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding``.  ``score`` is the Euclidean
     distance in double precision; ties go to the smaller ``vec_id``, and a vector
-    is no neighbour of its own id.  Vectors that are null or zero, hold null or
-    non-finite numbers, or differ in size from the most frequent one take no part.
-    Queries whose buckets hold fewer than k vectors search all of them.
+    is no neighbour of its own id.  Vectors that are null or zero, have no id, hold
+    null or non-finite numbers, or differ in size from the most frequent one take no
+    part.  Of different queries that share an id the least vector counts; of different
+    vectors that share one, the nearest.  Queries whose buckets hold fewer than k
+    others search all vectors.
     """
     sizes = vectors.groupBy(F.size("embedding").alias("size")).count().where("size > 0").orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    size = sizes["size"]
-    usable, asked = _usable(vectors, size), _usable(queries, size)
-    sample = np.array([r["vector"] for r in usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()]).reshape(-1, size)
-    pairs = np.sqrt(((sample - np.roll(sample, 1, axis=0)) ** 2).sum(axis=1))
-    hashing = Projections(size, float(np.median(pairs)) or 1.0 if len(pairs) else 1.0)
-
-    def index(batches):
-        for batch in batches:
-            own = _matrix(batch["vector"], size)
-            for table in range(TABLES):
-                keys = hashing.keys(np.floor(hashing.place(own, table)), table)
-                yield pa.RecordBatch.from_pydict({"key": keys, "id": batch["vec_id"], "vector": batch["vector"]})
-
-    def probes(batches):
-        for batch in batches:
-            own = _matrix(batch["vector"], size)
-            for table in range(TABLES):
-                keys = [hashing.keys(probe_cells(place), table) for place in hashing.place(own, table)]
-                of = np.repeat(np.arange(len(own)), [len(x) for x in keys])
-                yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys) if keys else np.zeros(0, np.int64),
-                                                  "id": batch["vec_id"].take(pa.array(of)),
-                                                  "vector": batch["vector"].take(pa.array(of))})
-
-    schema = "key bigint, id bigint, vector array<double>"
-    found = stored(_in_blocks(usable.mapInArrow(index, schema), asked.mapInArrow(probes, schema), size, k), "found")
-    enough = found.groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).where(F.col("n") >= k)
-    short = asked.join(enough.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
-    whole = [t.select(F.lit(0).cast("bigint").alias("key"), F.col("vec_id").alias("id"), "vector") for t in (usable, short)]
+    size, rows = sizes["size"], sizes["count"]
+    parts = -(-rows // PART)
+    points = stored(in_parts(_usable(vectors, size), parts, k), "vectors")
+    asked = stored(_usable(queries, size).groupBy(F.col("vec_id").alias("query")).agg(F.min("vector").alias("vector")), "queries")
+    hashing = fit(points, asked, rows, parts, size, k)
+    visits = candidates(points, asked, hashing, size).join(asked, "query")
+    found = stored(_best(measure(points, visits, size, k), k), "found")
+    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("query"))
+    short = asked.join(enough, "query", "left_anti")
     if not short.isEmpty():
-        found = found.union(_in_blocks(*whole, size, k))
-    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+        searched = _best(measure(points, _everywhere(short, parts), size, k), k)
+        found = found.join(enough.withColumnRenamed("query", "query_id"), "query_id", "left_semi").unionByName(searched)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -99,6 +99,42 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(vectors.where("vec_id < 0"), vectors, 5).count() == 0
 
 
+def test_queries_measure_a_small_share_of_clustered_vectors(spark):
+    rng = np.random.default_rng(7)
+    data = rng.normal(size=(100, 32))[rng.integers(0, 100, 6000)] + 0.1 * rng.normal(size=(6000, 32))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    points = neighbours.in_parts(neighbours._usable(table, 32), 3, 10).persist()
+    asked = table.where("vec_id % 50 = 0").toDF("query", "vector")
+    found = neighbours.candidates(points, asked, neighbours.fit(points, asked, 6000, 3, 32, 10), 32)
+    measured = found.selectExpr("sum(size(array_distinct(places)))").first()[0]
+    points.unpersist()
+    assert measured < 0.1 * 6000 * 120
+    got = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, table.where("vec_id % 50 = 0")).collect()}
+    hits = 0
+    for query in range(0, 6000, 50):
+        distance = ((data - data[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += sum((query, int(k)) in got for k in np.argsort(distance)[:10])
+    assert len(got) == 1200 and hits >= 0.9 * 1200
+
+
+def test_copies_are_neighbours_in_the_order_of_their_ids(spark):
+    rows = [(k, [1.0, 2.0]) for k in range(50)] + [(k, [5.0, float(k)]) for k in range(50, 60)] + [(None, [1.0, 2.0]), (3, [1.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = sorted(neighbours.nearest(table, table.where("vec_id IN (1, 3, 40)"), 4).collect())
+    assert [(r["query_id"], r["vec_id"]) for r in got] == [(q, k) for q, near in (
+        (1, (0, 2, 3, 4)), (3, (0, 1, 2, 4)), (40, (0, 1, 2, 3))) for k in near]
+    assert all(r["score"] == 0 for r in got)
+
+
+def test_probes_begin_with_the_own_bucket_and_never_repeat():
+    hashing = neighbours.Hashing(5, 3, 1.0, 100)
+    vectors = np.random.default_rng(3).normal(size=(20, 5))
+    probes = hashing.probes(vectors, 1)
+    assert (probes[:, 0] == hashing.buckets(vectors, 1)).all()
+    assert probes.shape == (20, 27) and all(len(set(row)) == 27 for row in probes.tolist())
+
+
 def test_fingerprints_follow_edits_and_pass_the_next_document_on(spark):
     rng = random.Random(8)
     texts = {k: " ".join(_words(rng, 150)) for k in range(40)} | {40: "", 41: None, 42: "short"}
