@@ -32,8 +32,8 @@ PROJECTIONS, WIDTHS, PROBES = (6, 8, 12, 16, 20), (1.0, 1.5, 2.0, 3.0), 400
 TRIAL_QUERIES, TRIAL_VECTORS, RECALL = 64, 2000, 0.95
 # Work of looking into one bucket, in distances measured.
 PROBE_COST = 10
-# Vectors of a part, on average.
-PART = 2000
+# Vectors of a part, on average: the most, and the least that is worth a task of its own.
+PART, LEAST_PART = 10_000, 1000
 
 
 def probe_moves(size: int, count: int) -> np.ndarray:
@@ -254,7 +254,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     size, rows = sizes["size"], sizes["count"]
-    parts = -(-rows // PART)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(-(-rows // PART), min(cores, -(-rows // LEAST_PART)))
     points = stored(in_parts(_usable(vectors, size), parts, k), "vectors")
     asked = stored(_usable(queries, size).groupBy(F.col("vec_id").alias("query")).agg(F.min("vector").alias("vector")), "queries")
     hashing = fit(points, asked, rows, parts, size, k)
