@@ -148,7 +148,11 @@ def in_parts(usable: DataFrame, parts: int, k: int) -> DataFrame:
 
 
 def candidates(points: DataFrame, asked: DataFrame, hashing: Hashing, size: int) -> DataFrame:
-    """What the queries find in the buckets they look into: ``query``, ``part`` and ``places``, repeats included."""
+    """What the queries find in the buckets they look into: ``query``, ``part`` and ``places``, repeats included.
+
+    A query looks into thousands of buckets, but Spark judges their table by the size of the
+    queries.  It is therefore told to merge both sides instead of sending one to every task.
+    """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = _matrix(batch["vector"], size)
@@ -165,7 +169,7 @@ def candidates(points: DataFrame, asked: DataFrame, hashing: Hashing, size: int)
 
     buckets = (points.select("part", "place", "vector").mapInArrow(index, "key bigint, part int, place int")
                .groupBy("key", "part").agg(F.collect_list("place").alias("places")))
-    found = asked.mapInArrow(probe, "key bigint, query bigint").join(buckets, "key")
+    found = asked.mapInArrow(probe, "key bigint, query bigint").hint("merge").join(buckets, "key")
     return found.repartition("query").groupBy("query", "part").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 

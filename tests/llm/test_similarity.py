@@ -8,6 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from starloom.llm import fingerprints, near_duplicates, neighbours
+from starloom.llm.common import stored
 
 
 def _words(rng, n):
@@ -73,6 +74,18 @@ def test_large_clusters_are_compared_in_parts(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in near_duplicates.join_similar(docs).collect()} == {(0, 29)}
 
 
+def test_buckets_that_queries_look_into_are_not_sent_to_every_task(spark):
+    rng = np.random.default_rng(3)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.normal(size=(40, 4)))],
+                                    "vec_id bigint, embedding array<double>")
+    points = stored(neighbours.in_parts(vectors.withColumnRenamed("embedding", "vector"), 2, 5), "points")
+    asked = stored(vectors.selectExpr("vec_id AS query", "embedding AS vector"), "asked")
+    found = neighbours.candidates(points, asked, neighbours.Hashing(4, 6, 1.0, 50), 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.select("query").distinct().count() == 40
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(8, 16))
