@@ -6,20 +6,22 @@ import shutil
 import tempfile
 import uuid
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom import jobs
-from starloom.plans import views
+from starloom.plans import facts, views
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse
 from starloom.plans.repair import repair_fact
 from starloom.plans.rollback import contents_after
-from starloom.schemas import DIMENSIONS, SOURCE_TABLES, warehouse_schema
+from starloom.schemas import DIMENSIONS, SOURCE_TABLES, struct_type, warehouse_schema
 from starloom.sources.landed import read_sources
-from starloom.sources.warehouse import FACT, Warehouse
+from starloom.sources.warehouse import FACT, Warehouse, dealt_by_month
 from tests.helpers import data_dir
 
 
@@ -190,3 +192,34 @@ def test_setup_creates_all_tables(spark):
     again = Warehouse(spark, wh.root)
     assert all(again.exists(table) for table in [*DIMENSIONS, FACT, "load_state"])
     assert again.read(FACT).count() == 0
+
+
+def test_orders_bring_their_links_and_measures_follow_after_the_shuffle(spark, tmp_path):
+    day = datetime(2024, 3, 5)
+    detail = spark.createDataFrame([(k, 1 + k % 3, 7, 1 + k, Decimal("2.5"), Decimal("0.1"), 1, day) for k in range(6)],
+                                   struct_type([("salesorderdetailid", "bigint"), ("salesorderid", "bigint"), ("productid", "bigint"),
+                                                ("orderqty", "int"), ("unitprice", "decimal(19,4)"),
+                                                ("unitpricediscount", "decimal(19,4)"), ("specialofferid", "bigint"),
+                                                ("modifieddate", "timestamp_ntz")]))
+    header = spark.createDataFrame([(k, day, 10 + k, None, 4, Decimal(9), Decimal(1), Decimal(2), day) for k in (1, 2, 3)],
+                                   struct_type([("salesorderid", "bigint"), ("orderdate", "timestamp_ntz"), ("customerid", "bigint"),
+                                                ("salespersonid", "bigint"), ("territoryid", "bigint"), ("subtotal", "decimal(19,4)"),
+                                                ("taxamt", "decimal(19,4)"), ("freight", "decimal(19,4)"),
+                                                ("modifieddate", "timestamp_ntz")]))
+    dims = {"dim_customer": spark.sql("SELECT id AS customer_id, 100 + id AS customer_key, true AS is_current FROM range(11, 13)"),
+            "dim_salesperson": spark.sql("SELECT 1L AS salesperson_id, 1L AS salesperson_key, true AS is_current"),
+            "dim_territory": spark.sql("SELECT 4L AS territory_id, 40L AS territory_key"),
+            "dim_product": spark.sql("SELECT 7L AS product_id, 70L AS product_key, true AS is_current"),
+            "dim_promotion": spark.sql("SELECT 2L AS promotion_id, 20L AS promotion_key")}
+    lines = facts.order_lines(detail, header, dims)
+    assert {(r["salesorderid"], r["customer_key"]) for r in lines.collect()} == {(1, 111), (2, 112), (3, None)}
+    linked = facts.link_lines(lines.withColumn("standardcost", F.lit(1).cast("decimal(19,4)")), dims)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert not wh.has_facts()
+    wh.commit_many(wh.stage_fact_months(facts.new_rows(facts.fact_rows(dealt_by_month(linked)), day)))
+    assert wh.has_facts()
+    stored = {r["line_id"]: r for r in wh.read(FACT).collect()}
+    assert sorted(stored) == [0, 1, 3, 4]  # the third order has no known customer
+    for line, row in stored.items():
+        assert (row["customer_key"], row["product_key"], row["territory_key"], row["promotion_key"]) == (111 + line % 3, 70, 40, None)
+        assert row["net_revenue"] == (1 + line) * Decimal("2.25") and row["sale_key"] == line and row["order_month"] == 202403
