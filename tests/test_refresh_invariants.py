@@ -223,3 +223,16 @@ def test_orders_bring_their_links_and_measures_follow_after_the_shuffle(spark, t
     for line, row in stored.items():
         assert (row["customer_key"], row["product_key"], row["territory_key"], row["promotion_key"]) == (111 + line % 3, 70, 40, None)
         assert row["net_revenue"] == (1 + line) * Decimal("2.25") and row["sale_key"] == line and row["order_month"] == 202403
+
+
+def test_merged_rows_insert_whole_lines_and_update_only_measures(spark):
+    columns = "line_id bigint, product_key bigint, quantity int"
+    stored = spark.createDataFrame([(1, 10, 1), (2, 10, 2)], columns)
+    incoming = spark.createDataFrame([(2, 20, None), (3, 30, 3)], columns)
+    assert sorted(map(tuple, facts.merged_rows(stored, incoming, ["quantity"]).collect())) == [
+        (1, 10, 1, None), (2, 10, None, "updated"), (3, 30, 3, "inserted")]
+
+
+def test_the_layout_by_month_moves_no_rows(spark):
+    rows = spark.range(10).selectExpr("id AS line_id", "id AS date_key", "id AS order_month")
+    assert "Exchange" not in dealt_by_month(rows)._jdf.queryExecution().executedPlan().toString()
