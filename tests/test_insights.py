@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans.baskets import products_bought_together
+from starloom.plans.cube import sales_cube
 from starloom.plans.insights_sql import INSIGHTS_SQL
 from starloom.sources.warehouse import FACT
 from tests.helpers import assert_same_rows, data_dir, duck
@@ -41,3 +43,18 @@ def test_large_baskets_are_paired_in_blocks(spark):
     got = products_bought_together(spark.createDataFrame(lines, "order_id bigint, product_key bigint"), products).collect()
     both = Counter(pair for basket in orders for pair in itertools.combinations(sorted(basket), 2))
     assert {(r["product_a"], r["product_b"]): r["orders_both"] for r in got} == both and len(got) == len(both)
+
+
+def test_orders_of_several_groups_count_once_without_being_spread_over_all_levels(spark):
+    fact = spark.createDataFrame([(1, 1, 1, 1), (1, 1, 2, 1), (1, 1, 3, 1), (2, 1, 1, None)],
+                                 "order_id bigint, date_key bigint, product_key bigint, territory_key bigint").selectExpr(
+        "*", "1 AS quantity", "CAST(2 AS decimal(19,4)) AS net_revenue", "CAST(1 AS decimal(19,4)) AS gross_profit")
+    dates = spark.sql("SELECT 1L AS date_key, 2024 AS year, 1 AS quarter, 2 AS month")
+    products = spark.createDataFrame([(1, "A", "x"), (2, "A", "y"), (3, "B", "x")], "product_key bigint, category string, subcategory string")
+    territories = spark.sql("SELECT 1L AS territory_key, 'E' AS region, 'FR' AS country, 'France' AS territory_name")
+    cube = sales_cube(fact, dates, products, territories)
+    assert not re.search(r"keys=\[order_id[^\]]*time_level", cube._jdf.queryExecution().executedPlan().toString())
+    found = {(r["category"], r["subcategory"], r["territory_level"], r["region"]): (r["orders"], r["quantity"])
+             for r in cube.where("time_level = 'month'").collect()}
+    assert found[None, None, "all", None] == (2, 4) and found["A", None, "all", None] == (2, 3)
+    assert found["A", None, "region", "E"] == (1, 2) and found["A", "x", "region", None] == (1, 1)
