@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.literals import date_lit
-from starloom.operators.state import first_per_key
 from starloom.schemas import CHANGE_COLUMN
 
 
@@ -51,9 +50,10 @@ def daily_states(df: DataFrame, key: str, first_run: date, last_run: date,
     """
     seen = df.withColumn("day", seen_day(F.col(change_col), first_run, runs)).filter(
         F.col("day") <= date_lit(last_run))
-    states = first_per_key(seen, [key, "day"], [F.col(change_col).desc()])
-    nxt = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
-    return states.withColumn("next_day", nxt)
+    # The change after a day's last one belongs to the next state, so one pass over each key gives both.
+    newest_first = Window.partitionBy(key).orderBy(F.col(change_col).desc())
+    return (seen.withColumn("next_day", F.lag("day").over(newest_first))
+            .filter(F.col("next_day").isNull() | (F.col("next_day") > F.col("day"))))
 
 
 def state_on(left: DataFrame, left_key: Column, day: Column, states: DataFrame, key: str,

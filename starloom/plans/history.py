@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.history import close_versions, daily_states, prefixed, seen_day, state_on
 from starloom.plans.dimensions import (CUSTOMER_INDIVIDUAL, CUSTOMER_STORE, NO_CATEGORY,
                                        NO_SUBCATEGORY, UNKNOWN_NAME)
+from starloom.plans.facts import line_measures, profit_measures
 
 
 def product_history(product: DataFrame, product_subcategory: DataFrame, first_run: date,
@@ -151,53 +152,38 @@ def fact_history(src: dict[str, DataFrame], first_run: date, last_run: date,
     measures.  ``loaded_at`` and ``updated_at`` are those run days.  ``runs``
     replaces the daily schedule by an explicit list of run days.
     """
-    from starloom.plans.facts import line_measures
-
-    lines = daily_states(src["order_detail"], "salesorderdetailid", first_run, last_run, runs=runs)
-    heads = daily_states(src["order_header"], "salesorderid", first_run, last_run, runs=runs)
-    products = daily_states(src["product"], "productid", first_run, last_run, runs=runs)
-
-    orders_of_lines = lines.select("salesorderdetailid", "salesorderid").distinct()
-    header_days = orders_of_lines.join(heads.select("salesorderid", "day"), "salesorderid").select(
-        "salesorderdetailid", "day")
-    days = (lines.select("salesorderdetailid", "day").unionByName(header_days).distinct()
-            .withColumnRenamed("salesorderdetailid", "_line").withColumnRenamed("day", "_d"))
-
-    ln = prefixed(lines, "l_").withColumnRenamed("l_day", "day").withColumnRenamed("l_next_day", "next_day")
-    c = state_on(days, days["_line"], days["_d"], ln, "l_salesorderdetailid", "inner").drop("day", "next_day")
-    hd = prefixed(heads, "h_").withColumnRenamed("h_day", "day").withColumnRenamed("h_next_day", "next_day")
-    c = state_on(c, c["l_salesorderid"], c["_d"], hd, "h_salesorderid", "inner").drop("day", "next_day")
-
-    known_products = _first_days(products, "productid", "_p")
-    known_customers = _first_days(
-        daily_states(src["customer_account"], "customerid", first_run, last_run, runs=runs),
-        "customerid", "_c")
-    c = (c.join(known_products, c["l_productid"] == known_products["_p"], "left")
-         .join(known_customers, c["h_customerid"] == known_customers["_c"], "left"))
-    loadable = F.col("_p_from").isNotNull() & (F.col("_p_from") <= F.col("_d")) & \
-        F.col("_c_from").isNotNull() & (F.col("_c_from") <= F.col("_d"))
-    per_line = Window.partitionBy("_line")
-    c = c.withColumn("_ins", F.min(F.when(loadable, F.col("_d"))).over(per_line))
-    c = c.filter(F.col("_ins").isNotNull() & (F.col("_d") >= F.col("_ins")))
-    c = c.withColumn("_last", F.max("_d").over(per_line))
-
-    pr = prefixed(products, "p_").withColumnRenamed("p_day", "day").withColumnRenamed("p_next_day", "next_day")
-
-    def measured(rows: DataFrame) -> DataFrame:
-        with_cost = state_on(rows, rows["l_productid"], rows["_d"], pr, "p_productid").drop("day", "next_day")
-        return line_measures(with_cost.select(
-            "*", F.col("l_orderqty").alias("orderqty"), F.col("l_unitprice").alias("unitprice"),
-            F.col("l_unitpricediscount").alias("unitpricediscount"),
-            F.col("p_standardcost").alias("standardcost"), F.col("h_freight").alias("freight"),
-            F.col("h_taxamt").alias("taxamt"), F.col("h_subtotal").alias("subtotal")))
-
-    inserted = measured(c.filter(F.col("_d") == F.col("_ins")))
-    latest = measured(c.filter(F.col("_d") == F.col("_last"))).select(
-        F.col("_line").alias("_u_line"), F.col("orderqty").alias("_u_qty"),
-        F.col("unitprice").alias("_u_price"), F.col("gross_revenue").alias("_u_gross"),
-        F.col("net_revenue").alias("_u_net"), F.col("total_cost").alias("_u_cost"),
-        F.col("gross_profit").alias("_u_profit"), F.col("margin").alias("_u_margin"),
-        F.col("_d").alias("_u_day"))
+    def states(table: str, key: str, prefix: str) -> DataFrame:
+        return prefixed(daily_states(src[table], key, first_run, last_run, runs=runs), prefix)
+
+    customers = _first_days(daily_states(src["customer_account"], "customerid", first_run, last_run, runs=runs),
+                            "customerid", "_c")
+    heads = states("order_header", "salesorderid", "h_")
+    heads = heads.join(customers, heads["h_customerid"] == customers["_c"], "left")
+    lines = states("order_detail", "salesorderdetailid", "l_").where("l_salesorderdetailid IS NOT NULL")
+    # A line state and a header state that overlap first meet on the day on which the later of them was first seen.
+    together = ((lines["l_salesorderid"] == heads["h_salesorderid"])
+                & (heads["h_next_day"].isNull() | (lines["l_day"] < heads["h_next_day"]))
+                & (lines["l_next_day"].isNull() | (heads["h_day"] < lines["l_next_day"])))
+    c = lines.join(heads, together).withColumn("_d", F.greatest("l_day", "h_day"))
+    products = states("product", "productid", "p_").withColumnsRenamed({"p_day": "day", "p_next_day": "next_day"})
+    c = state_on(c, c["l_productid"], c["_d"], products, "p_productid")
+
+    # The day that inserts a line and its last change day are found together, in one pass over its days.
+    per_line = Window.partitionBy("l_salesorderdetailid")
+    loadable = F.col("p_productid").isNotNull() & (F.col("_c_from") <= F.col("_d"))
+    changing = {"orderqty": "l_orderqty", "unitprice": "l_unitprice", "unitpricediscount": "l_unitpricediscount",
+                "standardcost": "p_standardcost"}
+    c = (c.withColumn("_state", F.struct("_d", *[F.col(column).alias(name) for name, column in changing.items()]))
+         .select("l_salesorderdetailid", "l_salesorderid", "l_productid", "l_specialofferid", "h_orderdate", "h_customerid",
+                 "h_salespersonid", "h_territoryid", "h_freight", "h_taxamt", "h_subtotal", "_state",
+                 F.when(loadable, F.col("_d")).alias("_loadable"))
+         .withColumns({"_ins": F.min("_loadable").over(per_line), "_last": F.max("_state").over(per_line)})
+         .where(F.col("_state._d") == F.col("_ins")))
+    inserted = line_measures(c.select(
+        "*", *[F.col(f"_state.{name}") for name in changing], F.col("h_freight").alias("freight"),
+        F.col("h_taxamt").alias("taxamt"), F.col("h_subtotal").alias("subtotal"))).withColumnsRenamed(
+            {"unitpricediscount": "_discount", "standardcost": "_cost"})
+    rows = profit_measures(inserted.withColumns({name: F.col(f"_last.{name}") for name in changing}))
 
     reps = salesperson_history(src["sales_person"], src["person"], src["sales_territory"],
                                first_run, last_run, runs)
@@ -207,8 +193,7 @@ def fact_history(src: dict[str, DataFrame], first_run: date, last_run: date,
                                                      last_run, runs=runs), "territoryid", "_t"))
     offer_from = F.broadcast(_first_days(daily_states(src["special_offer"], "specialofferid", first_run,
                                                       last_run, runs=runs), "specialofferid", "_o"))
-    j = (inserted.join(latest, inserted["_line"] == latest["_u_line"])
-         .join(rep_from, F.col("h_salespersonid") == F.col("_s"), "left")
+    j = (rows.join(rep_from, F.col("h_salespersonid") == F.col("_s"), "left")
          .join(terr_from, F.col("h_territoryid") == F.col("_t"), "left")
          .join(offer_from, F.col("l_specialofferid") == F.col("_o"), "left"))
 
@@ -216,18 +201,16 @@ def fact_history(src: dict[str, DataFrame], first_run: date, last_run: date,
         return F.when(F.col(since) <= F.col("_ins"), F.col(id_col))
 
     return j.select(
-        F.col("_line").alias("line_id"), F.col("l_salesorderid").alias("order_id"),
+        F.col("l_salesorderdetailid").alias("line_id"), F.col("l_salesorderid").alias("order_id"),
         F.to_date("h_orderdate").alias("order_date"), F.col("l_productid").alias("product_id"),
         F.col("h_customerid").alias("customer_id"),
         linked("h_salespersonid", "_s_from").alias("salesperson_id"),
         linked("h_territoryid", "_t_from").alias("territory_id"),
         linked("l_specialofferid", "_o_from").alias("promotion_id"),
-        F.col("_u_qty").alias("quantity"), F.col("_u_price").alias("unit_price"),
-        F.col("unitpricediscount").cast("decimal(19,4)").alias("discount_rate"),
-        F.col("standardcost").alias("standard_cost"),
-        F.col("_u_gross").alias("gross_revenue"), F.col("_u_net").alias("net_revenue"),
-        F.col("_u_cost").alias("total_cost"), F.col("_u_profit").alias("gross_profit"),
-        F.col("_u_margin").alias("margin"),
+        F.col("orderqty").alias("quantity"), F.col("unitprice").alias("unit_price"),
+        F.col("_discount").cast("decimal(19,4)").alias("discount_rate"),
+        F.col("_cost").alias("standard_cost"),
+        "gross_revenue", "net_revenue", "total_cost", "gross_profit", "margin",
         F.col("freight_allocated").alias("freight"), F.col("tax_allocated").alias("tax"),
         F.col("_ins").cast("timestamp_ntz").alias("loaded_at"),
-        F.col("_u_day").cast("timestamp_ntz").alias("updated_at"))
+        F.col("_last._d").cast("timestamp_ntz").alias("updated_at"))

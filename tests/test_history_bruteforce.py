@@ -192,3 +192,14 @@ def test_fact_history_of_two_runs_equals_the_incremental_refresh(spark):
     stored = jobs.incremental_warehouse_refresh(spark, location)
     assert derived.count() == stored.count()
     assert derived.exceptAll(stored.select(*derived.columns)).count() == 0
+
+
+def test_fact_history_reads_the_order_logs_once(spark):
+    """Both order logs grow with every sale, so years of runs must not read and shuffle them again and again."""
+    from starloom.plans.history import fact_history
+    from starloom.sources.landed import read_sources
+
+    replayed = fact_history(read_sources(spark, data_dir("sf0.001")), FIRST.date(), LAST.date())
+    scans = [line for line in replayed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in line]
+    assert sum("salesorderdetailid#" in line for line in scans) == 1
+    assert sum("subtotal#" in line for line in scans) == 1
