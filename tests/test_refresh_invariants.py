@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom import jobs
 from starloom.plans import facts, views
 from starloom.plans.refresh import refresh_warehouse, setup_warehouse
-from starloom.plans.repair import repair_fact
+from starloom.plans.repair import differing_rows, expected_fact, repair_fact
 from starloom.plans.rollback import contents_after
 from starloom.schemas import DIMENSIONS, SOURCE_TABLES, struct_type, warehouse_schema
 from starloom.sources.landed import read_sources
@@ -180,6 +180,19 @@ def test_a_repaired_fact_equals_a_full_load(spark, small):
     assert wh.read("load_state").collect() == state
 
 
+def test_a_repair_looks_up_only_lines_that_differ(spark, small):
+    wh = jobs.prepared_warehouse(spark, small)
+    src = read_sources(spark, small, visible_at=jobs.REPORT_TIME)
+    expected = expected_fact(src, {t: wh.read(t) for t in DIMENSIONS})
+    assert differing_rows(wh.read(FACT), expected).isEmpty()
+    # Made up for the test: one line is missing and one has another quantity.
+    first, second = [r["line_id"] for r in wh.read(FACT).orderBy("line_id").select("line_id").limit(2).collect()]
+    stored = wh.read(FACT).where(F.col("line_id") != first).withColumn(
+        "quantity", F.when(F.col("line_id") == second, F.col("quantity") + 1).otherwise(F.col("quantity")))
+    found = differing_rows(stored, expected).select("old.line_id", F.col("new.line_id").alias("new_id")).collect()
+    assert {tuple(r) for r in found} == {(None, first), (second, second)}
+
+
 def test_setup_counts(spark, small):
     rows = {r["table_name"]: (r["rows_created"], r["rows_loaded"]) for r in jobs.warehouse_setup(spark, small).collect()}
     loaded = jobs.prepared_warehouse(spark, small)
