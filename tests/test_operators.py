@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import calendar_columns
-from starloom.functions.exact import half_up_div
+from starloom.functions.exact import from_scaled, half_up_div
 from starloom.operators.constraints import ConstraintViolation, TableRules, enforce, violations
 from starloom.operators.merge import scd2_merge, upsert
 from starloom.plans import kpis
@@ -17,6 +17,13 @@ from starloom.plans.facts import line_measures
 from starloom.schemas import warehouse_schema
 
 
+def test_units_become_decimals_exactly_and_without_a_division(spark):
+    df = spark.createDataFrame([("99999999999999999999999999999999",), ("-15",), (None,)], "q string")
+    got = df.select(from_scaled(F.col("q").cast("decimal(38,0)"), 4).alias("v"))
+    assert [r["v"] for r in got.collect()] == [D("9999999999999999999999999999.9999"), D("-0.0015"), None]
+    assert " / " not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_half_up_division_rounds_halves_away_from_zero(spark):
     df = spark.createDataFrame([(5, 10), (-5, 10), (4, 10), (-4, 10), (15, -10), (7, 0)], "a long, b long")
     q = df.select(half_up_div(F.col("a").cast("decimal(38,0)"), F.col("b").cast("decimal(38,0)")).alias("q"))
