@@ -13,8 +13,8 @@ from starloom.functions.exact import from_scaled, half_up_div
 from starloom.operators.constraints import ConstraintViolation, TableRules, enforce, violations
 from starloom.operators.merge import scd2_merge, upsert
 from starloom.plans import kpis
-from starloom.plans.facts import line_measures
-from starloom.schemas import warehouse_schema
+from starloom.plans.facts import line_measures, order_lines
+from starloom.schemas import SOURCE_COLUMNS, struct_type, warehouse_schema
 
 
 def test_units_become_decimals_exactly_and_without_a_division(spark):
@@ -24,6 +24,24 @@ def test_units_become_decimals_exactly_and_without_a_division(spark):
     assert " / " not in got._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_are_shuffled_once_and_a_line_that_changed_its_order_counts_there_only(spark):
+    at = lambda day: datetime(2025, 1, day)
+    line = lambda order, number, quantity, day: (order, number, quantity, 7, 1, D("2.0000"), D("0.0000"), at(day))
+    header = lambda order: (order, at(1), 5, None, None, D("2.0000"), D("0.0000"), D("0.0000"), at(1))
+    for rows, want in (([line(1, 10, 1, 1), line(1, 10, 2, 2), line(2, 11, 3, 1)], [(1, 10, 2), (2, 11, 3)]),
+                       ([line(1, 10, 1, 1), line(2, 10, 2, 2), line(2, 11, 3, 1)], [(2, 10, 2), (2, 11, 3)]),
+                       ([line(1, 10, 1, 1), line(9, 10, 2, 2), line(2, 11, 3, 1)], [(2, 11, 3)]),
+                       ([line(1, 10, 1, 1), line(None, 10, 2, 2), line(2, 11, 3, 1)], [(2, 11, 3)]),
+                       ([line(1, None, 1, 1), line(2, None, 2, 2), line(2, 11, 3, 1)], [(2, None, 2), (2, 11, 3)])):
+        details = spark.createDataFrame(rows, struct_type(SOURCE_COLUMNS["order_detail"]))
+        headers = spark.createDataFrame([header(1), header(2)], struct_type(SOURCE_COLUMNS["order_header"]))
+        lines = order_lines(details, headers)
+        got = lines.select("salesorderid", "salesorderdetailid", "orderqty").orderBy("salesorderid", "salesorderdetailid")
+        assert [tuple(r) for r in got.collect()] == want
+        if want[0] == (1, 10, 2):
+            assert "hashpartitioning(salesorderdetailid" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_half_up_division_rounds_halves_away_from_zero(spark):
     df = spark.createDataFrame([(5, 10), (-5, 10), (4, 10), (-4, 10), (15, -10), (7, 0)], "a long, b long")
     q = df.select(half_up_div(F.col("a").cast("decimal(38,0)"), F.col("b").cast("decimal(38,0)")).alias("q"))
